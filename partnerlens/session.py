@@ -14,6 +14,7 @@ def build_session(
     shuffle_partitions: int | None = None,
     checkpoint_dir: str | None = None,
     extra: dict[str, str] | None = None,
+    driver_memory: str | None = "8g",
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
@@ -31,6 +32,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
+    if driver_memory:
+        conf["spark.driver.memory"] = driver_memory
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     if checkpoint_dir:
