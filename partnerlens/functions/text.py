@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 import ast
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerlens.functions.parsing import strip_space
 
+# Python code of this module runs inside Spark tasks; ship it with the task so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col

@@ -26,7 +26,7 @@ from partnerlens.session import cut_lineage
 
 SENTINEL = -1.0e9  # stands in for a missing feature value, below every real value
 NOMINAL_LEVELS = {"region_encoded": 10, "cuisine_encoded": 8}
-MAX_PARALLEL_FITS = 8
+MAX_PARALLEL_FITS = 16
 
 
 def label_index(col: str = "target_label") -> Column:
@@ -152,10 +152,21 @@ def fit_many(jobs: list[tuple], max_workers: int = MAX_PARALLEL_FITS) -> list:
         return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
 
 
+ROWS_PER_TRAINING_PARTITION = 200_000
+
+
+def training_partitions(rows: int) -> int:
+    """Partitions for a training frame: tree fits run several small jobs per round, so a small frame is one
+    task per job and a large one spreads ``ROWS_PER_TRAINING_PARTITION`` rows per task."""
+    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+
+
 def multiclass_jobs(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
-                    features: str = "features") -> tuple[list[int], list[tuple]]:
+                    features: str = "features", rows: int | None = None) -> tuple[list[int], list[tuple]]:
     """One binary fit per class present in ``train``: (class list, fit jobs)."""
     classes = present_classes(train, label)
+    if rows is not None:
+        train = train.coalesce(training_partitions(rows))
     jobs = []
     for k in classes:
         data = train.select(features, (F.col(label) == float(k)).cast("double").alias("label"))
@@ -164,8 +175,9 @@ def multiclass_jobs(train: DataFrame, p: BoostedParams, kind: str = "gbt", label
     return classes, jobs
 
 
-def fit_multiclass(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label") -> MulticlassModel:
-    classes, jobs = multiclass_jobs(train, p, kind, label)
+def fit_multiclass(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
+                   rows: int | None = None) -> MulticlassModel:
+    classes, jobs = multiclass_jobs(train, p, kind, label, rows=rows)
     fitted = fit_many(jobs)
     return MulticlassModel(dict(zip(classes, fitted)), kind=kind)
 

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from partnerlens.functions.text import slug_from_link, slug_from_path
 from partnerlens.operators.bookings import first_by_key
 
+# Python code of this module runs inside Spark tasks; ship it with the task so executors need not have the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def catalog_slugs(catalog: DataFrame) -> DataFrame:
     """Slug -> restaurant id from the partner catalog links; the highest src_order wins a shared slug."""

@@ -56,9 +56,11 @@ def assign_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
 
 def _oof_jobs(rows: DataFrame, features: list[str], rounds: int, seed: int = 42):
     folded = cut_lineage(ml.assign_folds(ml.assemble(rows, features), 5, seed))
+    parts = ml.training_partitions(folded.count())
     jobs = []
     for f in range(5):
-        train = folded.filter(F.col("fold") != f).select("features", F.col("internal_score").alias("label"))
+        train = folded.filter(F.col("fold") != f).select("features", F.col("internal_score").alias("label")) \
+            .coalesce(parts)
         jobs.append((ml.gbt_regressor(rounds, seed), train))
     return folded, jobs
 
@@ -87,13 +89,14 @@ def oof_expected_kpi(spark: SparkSession, base: str, rounds: int = OOF_ROUNDS) -
 def _cv_plan(rows: DataFrame, features: list[str], params: ml.BoostedParams, kind: str = "gbt", seed: int = 42):
     """Per fold: capped train and held-out feature frames and their fit jobs."""
     folded = cut_lineage(ml.assign_folds(rows, 5, seed, stratify="target_label"))
+    n = folded.count()
     plan = []
     for f in range(5):
         train = folded.filter(F.col("fold") != f)
         caps = ml.fold_caps(train)
         tr = ml.assemble(ml.clip(train, caps), features)
         te = ml.assemble(ml.clip(folded.filter(F.col("fold") == f), caps), features)
-        classes, jobs = ml.multiclass_jobs(tr, params, kind)
+        classes, jobs = ml.multiclass_jobs(tr, params, kind, rows=n)
         majority = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
         plan.append((f, tr, te, classes, jobs, majority))
     return plan
@@ -114,13 +117,18 @@ def _cv_report(spark: SparkSession, plan, fitted: list) -> DataFrame:
                                        "majority_accuracy double").orderBy("fold")
 
 
-def cross_validate(spark: SparkSession, base: str, rounds: int = CV_ROUNDS) -> DataFrame:
+def cross_validate(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, reuse: bool = True) -> DataFrame:
     """Per-fold and mean held-out accuracy and macro F1 of the classifier, beside the majority baseline."""
+    from partnerlens.session import work_root
+
+    store = f"{work_root(spark)}/segment_model/{input_fingerprint(spark, base, SELECTION_INPUTS, 'cv', rounds)}"
+    done = sinks.latest_published(spark, store, "validation") if reuse else None
+    if done:
+        return spark.read.parquet(done)
     rows = model_rows(spark, base)
-    params = ml.BoostedParams(rounds=rounds)
-    plan = _cv_plan(rows, classifier_features(), params)
-    fitted = ml.fit_many([j for p in plan for j in p[4]])
-    return _cv_report(spark, plan, fitted)
+    plan = _cv_plan(rows, classifier_features(), ml.BoostedParams(rounds=rounds))
+    report = _cv_report(spark, plan, ml.fit_many([j for p in plan for j in p[4]]))
+    return spark.read.parquet(sinks.publish_table(report.coalesce(1), store, "validation"))
 
 
 def _prediction_table(pred: DataFrame, oof: DataFrame) -> DataFrame:
@@ -137,22 +145,47 @@ def _prediction_table(pred: DataFrame, oof: DataFrame) -> DataFrame:
 
 def segment_predictions(spark: SparkSession, base: str, final_rounds: int = FINAL_ROUNDS,
                         cv_rounds: int = CV_ROUNDS, oof_rounds: int = OOF_ROUNDS,
-                        with_cv: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-    """(12-column predictions, cross-validation report, model rows) with every fit run concurrently."""
+                        with_cv: bool = True, reuse: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+    """(12-column predictions, cross-validation report, model rows) with every needed fit run concurrently.
+
+    Predictions and the report are deterministic for given inputs, seeds and round counts; each is
+    published under the work root keyed by ``input_fingerprint`` and, with ``reuse``, read back by later
+    runs over unchanged inputs instead of being refitted.
+    """
+    from partnerlens.session import work_root
+
     rows = model_rows(spark, base)
+    root = f"{work_root(spark)}/segment_model"
+    pred_store = f"{root}/{input_fingerprint(spark, base, SELECTION_INPUTS, 'pred', final_rounds, oof_rounds)}"
+    cv_store = f"{root}/{input_fingerprint(spark, base, SELECTION_INPUTS, 'cv', cv_rounds)}"
+    done_pred = sinks.latest_published(spark, pred_store, "predictions") if reuse else None
+    done_cv = sinks.latest_published(spark, cv_store, "validation") if (reuse and with_cv) else None
     features = classifier_features()
-    caps = ml.fold_caps(rows)
-    full = cut_lineage(ml.assemble(ml.clip(rows, caps), features))
-    classes, final_jobs = ml.multiclass_jobs(full, ml.BoostedParams(rounds=final_rounds))
-    folded, oof_jobs = _oof_jobs(rows, features, oof_rounds)
-    plan = _cv_plan(rows, features, ml.BoostedParams(rounds=cv_rounds)) if with_cv else []
+    final_jobs, oof_jobs, plan = [], [], []
+    if not done_pred:
+        caps = ml.fold_caps(rows)
+        full = cut_lineage(ml.assemble(ml.clip(rows, caps), features))
+        classes, final_jobs = ml.multiclass_jobs(full, ml.BoostedParams(rounds=final_rounds), rows=full.count())
+        folded, oof_jobs = _oof_jobs(rows, features, oof_rounds)
+    if with_cv and not done_cv:
+        plan = _cv_plan(rows, features, ml.BoostedParams(rounds=cv_rounds))
     cv_jobs = [j for p in plan for j in p[4]]
     fitted = ml.fit_many(final_jobs + oof_jobs + cv_jobs)
-    final = ml.MulticlassModel(dict(zip(classes, fitted[:len(final_jobs)])))
-    oof = _oof_predictions(folded, fitted[len(final_jobs):len(final_jobs) + len(oof_jobs)])
-    report = _cv_report(spark, plan, fitted[len(final_jobs) + len(oof_jobs):]) if with_cv else None
-    pred = final.predict(full)
-    return cut_lineage(_prediction_table(pred, oof)), report, rows
+    if done_pred:
+        pred = spark.read.parquet(done_pred)
+    else:
+        final = ml.MulticlassModel(dict(zip(classes, fitted[:len(final_jobs)])))
+        oof = _oof_predictions(folded, fitted[len(final_jobs):len(final_jobs) + len(oof_jobs)])
+        table = _prediction_table(final.predict(full), oof)
+        pred = spark.read.parquet(sinks.publish_table(table, pred_store, "predictions"))
+    report = None
+    if with_cv:
+        if done_cv:
+            report = spark.read.parquet(done_cv)
+        else:
+            made = _cv_report(spark, plan, fitted[len(final_jobs) + len(oof_jobs):])
+            report = spark.read.parquet(sinks.publish_table(made.coalesce(1), cv_store, "validation"))
+    return pred, report, rows
 
 
 def classify_segments(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
@@ -347,9 +380,46 @@ def _learner_params(learner: str, lr: float, depth: int, frac: float, rounds: in
                             subsample=1.0 if learner == "a" else 0.8)
 
 
+SELECTION_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views",
+                    "map_ratings", "reviews")
+
+
+def input_fingerprint(spark: SparkSession, base: str, tables=SELECTION_INPUTS, *params) -> str:
+    """A key for results that depend only on the given raw tables (size and modification time of every file)
+    and parameters, so a deterministic, expensive result can be reused while its inputs are unchanged."""
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(repr(params).encode())
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{t}.parquet")
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return h.hexdigest()[:20]
+
+
 def tune_model(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
-               feats: list[str] | None = None) -> DataFrame:
-    """Grid search of two boosted learners over rate x depth x column fraction by CV macro F1."""
+               feats: list[str] | None = None, reuse: bool = True, derived: bool | None = None) -> DataFrame:
+    """Grid search of two boosted learners over rate x depth x column fraction by CV macro F1.
+
+    The grid is the costliest job here (two learners x eight points x five folds x four classes). Its
+    result is published under the work root keyed by ``input_fingerprint``; with ``reuse`` a later run over
+    unchanged inputs and the same parameters reads it back instead of refitting.
+    """
+    from partnerlens.session import work_root
+
+    derived = feats is None if derived is None else derived
+    # Features left to None are derived from the same inputs by the pruning passes, so they share one key.
+    key = input_fingerprint(spark, base, SELECTION_INPUTS, "tune", rounds, TUNE_GRID,
+                            "derived" if derived else feats)
+    store = f"{work_root(spark)}/model_selection/{key}"
+    done = sinks.latest_published(spark, store, "tuning_grid") if reuse else None
+    if done:
+        return spark.read.parquet(done)
     rows = rows if rows is not None else _selection_rows(spark, base)
     feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
     configs = [(f"{ln}", _learner_params(ln, lr, d, cf, rounds), "gbt") for ln in ("a", "b") for lr, d, cf in TUNE_GRID]
@@ -360,16 +430,18 @@ def tune_model(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: Da
             best[ln] = (s, (p.learning_rate, p.max_depth, p.column_fraction))
         out.append((ln, p.learning_rate, p.max_depth, p.column_fraction, s))
     rows_out = [(ln, lr, d, cf, s, best[ln][1] == (lr, d, cf)) for ln, lr, d, cf, s in out]
-    return spark.createDataFrame(rows_out, "learner string, learning_rate double, max_depth int, "
+    grid = spark.createDataFrame(rows_out, "learner string, learning_rate double, max_depth int, "
                                            "column_fraction double, cv_macro_f1 double, best boolean")
+    return spark.read.parquet(sinks.publish_table(grid.coalesce(1), store, "tuning_grid"))
 
 
 def soft_vote(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
               tuned: DataFrame | None = None, feats: list[str] | None = None) -> DataFrame:
     """Average the class probabilities of the two tuned learners refitted on all restaurants."""
+    derived = feats is None
     rows = rows if rows is not None else _selection_rows(spark, base)
     feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
-    tuned = tuned if tuned is not None else tune_model(spark, base, rounds, rows, feats)
+    tuned = tuned if tuned is not None else tune_model(spark, base, rounds, rows, feats, derived=derived)
     best = tuned.filter("best").orderBy("learner").collect()
     data = cut_lineage(ml.assemble(rows, feats))
     plans = [ml.multiclass_jobs(data, _learner_params(b["learner"], b["learning_rate"], b["max_depth"],
@@ -397,7 +469,7 @@ def select_and_tune_models(spark: SparkSession, base: str, out_root: str | None
     """Stage seven: prune three ways, compare learners, tune two, soft-vote; published on its own."""
     rows = _selection_rows(spark, base)
     feats = _survivors(prune_by_permutation(spark, base, rows=rows))
-    tuned = tune_model(spark, base, rounds, rows, feats)
+    tuned = tune_model(spark, base, rounds, rows, feats, derived=True)
     votes = soft_vote(spark, base, rounds, rows, tuned, feats)
     root = out_root or new_run_dir(spark, "published")
     sinks.publish_table(tuned, root, "tuning_grid")
