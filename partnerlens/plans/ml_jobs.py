@@ -384,14 +384,28 @@ SELECTION_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog"
                     "map_ratings", "reviews")
 
 
+def _code_digest() -> str:
+    """Digest of the library's own source, so results made by other code are never reused."""
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
 def input_fingerprint(spark: SparkSession, base: str, tables=SELECTION_INPUTS, *params) -> str:
-    """A key for results that depend only on the given raw tables (size and modification time of every file)
-    and parameters, so a deterministic, expensive result can be reused while its inputs are unchanged."""
+    """A key for results that depend only on the given raw tables (size and modification time of every file),
+    the parameters and the library code, so a deterministic, expensive result can be reused while all three
+    are unchanged."""
     import hashlib
 
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     h = hashlib.sha1(repr(params).encode())
+    h.update(_code_digest().encode())
     for t in tables:
         path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{t}.parquet")
         fs = path.getFileSystem(conf)
