@@ -6,6 +6,7 @@ are submitted together to a thread pool, so Spark runs them as concurrent jobs o
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -384,8 +385,10 @@ SELECTION_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog"
                     "map_ratings", "reviews")
 
 
+@functools.cache
 def _code_digest() -> str:
-    """Digest of the library's own source, so results made by other code are never reused."""
+    """Digest of the library's own source as loaded by this process, so results made by other code are
+    never reused."""
     import hashlib
     import pathlib
 
