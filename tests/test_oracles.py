@@ -8,6 +8,7 @@ from partnerlens.operators import bookings as bk
 from partnerlens.operators import entities as ent
 from partnerlens.operators import influencers as inf
 from partnerlens.operators import profiling as prof
+from partnerlens.operators import reference_sql as ref
 from partnerlens.operators import reviews as rv
 from partnerlens.operators import web
 from partnerlens.plans import jobs
@@ -32,6 +33,23 @@ CASES = [
     (jobs.review_velocity, rv.REVIEW_VELOCITY_SQL, "restaurant_id"),
     (jobs.lorenz_curve, prof.LORENZ_CURVE_SQL, "restaurant_id"),
     (jobs.lead_time_distribution, prof.LEAD_TIME_DISTRIBUTION_SQL, "bin"),
+    (jobs.internal_score, ref.INTERNAL_SCORE_SQL, "restaurant_id"),
+    (jobs.top_partners, ref.TOP_PARTNERS_SQL, "rank"),
+    (jobs.revenue_concentration, ref.REVENUE_CONCENTRATION_SQL, "restaurants"),
+    (jobs.encode_region, ref.ENCODE_REGION_SQL, "restaurant_id"),
+    (jobs.encode_cuisine, ref.ENCODE_CUISINE_SQL, "restaurant_id"),
+    (jobs.region_counts, ref.REGION_COUNTS_SQL, "region_encoded"),
+    (jobs.momentum_score, ref.MOMENTUM_SCORE_SQL, "restaurant_id"),
+    (jobs.external_quality_score, ref.EXTERNAL_QUALITY_SCORE_SQL, "restaurant_id"),
+    (jobs.priority_score, ref.PRIORITY_SCORE_SQL, "restaurant_id"),
+    (jobs.validation_status, ref.VALIDATION_STATUS_SQL, "restaurant_id"),
+    (jobs.efficiency_ratios, ref.EFFICIENCY_RATIOS_SQL, "restaurant_id"),
+    (jobs.label_thresholds, ref.LABEL_THRESHOLDS_SQL, "internal_p25"),
+    (jobs.segment_labels, ref.SEGMENT_LABELS_SQL, "restaurant_id"),
+    (jobs.label_counts, ref.LABEL_COUNTS_SQL, "target_label"),
+    (jobs.portfolio_ranking, ref.PORTFOLIO_RANKING_SQL, "restaurant_id"),
+    (jobs.portfolio_view, ref.PORTFOLIO_VIEW_SQL, "restaurant_id"),
+    (jobs.winsorize_features, ref.WINSORIZE_FEATURES_SQL, "restaurant_id"),
 ]
 
 
