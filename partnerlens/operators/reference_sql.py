@@ -155,3 +155,97 @@ SELECT restaurant_id,
   CAST(CASE WHEN total_bookings > bc THEN bc ELSE total_bookings END AS DOUBLE) AS total_bookings_clipped,
   rc AS total_revenue_cap, wc AS web_views_cap, bc AS total_bookings_cap
 FROM m, caps"""
+
+# ---- queries over the serving view ------------------------------------------------------------------------
+
+_VIEW = f"view AS ({PORTFOLIO_VIEW_SQL})"
+
+
+def _over_view(select: str) -> str:
+    return f"WITH {_VIEW} {select}"
+
+
+SCORE_BANDS_SQL = _over_view("""SELECT restaurant_id, score,
+  CASE WHEN score > 70 THEN 'high' WHEN score > 40 THEN 'medium' ELSE 'low' END AS tier FROM view""")
+
+CATEGORY_SCORES_SQL = _over_view("""SELECT cuisine_name, COUNT(*) AS restaurants, AVG(score) AS mean_score,
+  CAST(row_number() OVER (ORDER BY AVG(score) DESC NULLS LAST, cuisine_name) AS INTEGER) AS position
+FROM view GROUP BY cuisine_name""")
+
+PORTFOLIO_KPIS_SQL = _over_view("""SELECT COUNT(*) AS total,
+  COUNT(*) FILTER (WHERE segment = 'Rising') AS rising, COUNT(*) FILTER (WHERE segment = 'Hidden Gem') AS hidden_gem,
+  COUNT(*) FILTER (WHERE segment = 'Stable') AS stable, COUNT(*) FILTER (WHERE segment = 'Declining') AS declining,
+  COUNT(*) FILTER (WHERE segment IN ('Rising', 'Hidden Gem')) AS actionable,
+  COALESCE(AVG(score), 0.0) AS mean_score, MAX(score) AS max_score,
+  (SELECT cuisine_name FROM view GROUP BY cuisine_name ORDER BY AVG(score) DESC NULLS LAST, cuisine_name LIMIT 1)
+    AS top_cuisine
+FROM view""")
+
+SEGMENT_SUMMARY_SQL = _over_view("""SELECT d.position, d.segment, COUNT(v.restaurant_id) AS restaurants,
+  CASE WHEN (SELECT COUNT(*) FROM view) > 0 THEN COUNT(v.restaurant_id) * 100.0 / (SELECT COUNT(*) FROM view)
+       ELSE 0.0 END AS share_pct,
+  AVG(v.score) AS mean_score
+FROM (VALUES (1, 'Rising'), (2, 'Hidden Gem'), (3, 'Stable'), (4, 'Declining')) d(position, segment)
+LEFT JOIN view v ON v.segment = d.segment GROUP BY d.position, d.segment""")
+
+SEGMENT_BREAKDOWN_SQL = _over_view("""
+SELECT 'cuisine' AS dimension, cuisine_name AS value, segment, COUNT(*) AS restaurants FROM view GROUP BY 2, 3
+UNION ALL
+SELECT 'region' AS dimension, region_name AS value, segment, COUNT(*) AS restaurants FROM view GROUP BY 2, 3""")
+
+PAGINATE_SQL = _over_view("""SELECT overall_rank, restaurant_id, display_name, segment, score,
+  CAST(p AS INTEGER) AS page, CAST(pages AS INTEGER) AS pages FROM view,
+  (SELECT greatest(1, CAST(ceil(COUNT(*) / 10.0) AS BIGINT)) AS pages,
+          least(greatest(3, 1), greatest(1, CAST(ceil(COUNT(*) / 10.0) AS BIGINT))) AS p FROM view) b
+WHERE overall_rank > (p - 1) * 10 AND overall_rank <= p * 10""")
+
+SEARCH_ENTITIES_SQL = _over_view("""SELECT CAST(row_number() OVER (ORDER BY score DESC, restaurant_id) AS INTEGER)
+  AS hit_rank, restaurant_id, display_name, score
+FROM view WHERE contains(lower(display_name), 'kitchen') ORDER BY score DESC, restaurant_id LIMIT 8""")
+
+FILTER_PORTFOLIO_SQL = _over_view(f"""SELECT restaurant_id, display_name, segment, score, region_name, cuisine_name,
+  row_number() OVER (ORDER BY score DESC, restaurant_id) AS filtered_rank FROM view
+WHERE segment IN ('Rising', 'Hidden Gem', 'Stable')
+  AND region_name IN ({", ".join(_q(v) for v in C.REGION_NAMES.values())})
+  AND cuisine_name IN ('Thai', 'Japanese', 'Seafood', 'Other') AND score >= 20""")
+
+OPPORTUNITY_POINTS_SQL = f"""WITH {_VIEW}, ps AS ({PRIORITY_SCORE_SQL})
+SELECT v.restaurant_id, ps.internal_score AS x, COALESCE(v.weighted_rating_score, 0.0) AS y, v.score, v.display_name,
+  v.segment FROM view v JOIN ps USING (restaurant_id)"""
+
+# ---- master-level queries ---------------------------------------------------------------------------------
+
+ENTITY_SPINE_SQL = f"WITH m AS ({MASTER_WITHOUT_LOCATION_SQL}) SELECT restaurant_id FROM m"
+
+ONE_HOT_ENCODE_SQL = f"""WITH m AS ({MASTER_WITHOUT_LOCATION_SQL}),
+c AS (SELECT restaurant_id, {region_case('places')} AS r, {cuisine_case('primary_cuisine', 'secondary_cuisines')} AS k FROM m)
+SELECT restaurant_id, {", ".join(f"CAST(r = {i} AS INTEGER) AS region_{i}" for i in range(1, 10))},
+  {", ".join(f"CAST(k = {i} AS INTEGER) AS cuisine_{i}" for i in range(1, 8))} FROM c"""
+
+
+def _opportunity_gap_sql() -> str:
+    from partnerlens.operators.reviews import REVIEW_VELOCITY_SQL
+    velocity = REVIEW_VELOCITY_SQL.replace("FROM listings l LEFT JOIN per USING (restaurant_id)",
+                                           "FROM master_rows l LEFT JOIN per USING (restaurant_id)")
+    gap = "(vel.reviews_l30d - (mr.total_bookings / CASE WHEN mr.days_in_advance = 0 THEN 1.0 " \
+          "ELSE mr.days_in_advance END) * 30 * 0.05)"
+    return f"""WITH master_rows AS ({MASTER_WITHOUT_LOCATION_SQL}), vel AS (SELECT * FROM ({velocity}))
+SELECT mr.restaurant_id, vel.reviews_l30d, {gap} AS internal_opportunity_gap,
+  {gap} * mr.avg_revenue_per_booking AS weighted_opportunity_gap
+FROM master_rows mr JOIN vel USING (restaurant_id)"""
+
+
+OPPORTUNITY_GAP_SQL = _opportunity_gap_sql()
+
+TRAFFIC_HISTOGRAM_SQL = """
+WITH t AS (SELECT CAST(COALESCE(SUM(screen_page_views), 0) AS DOUBLE) AS v FROM page_views
+           WHERE page_path IS NOT NULL GROUP BY page_path),
+c AS (SELECT quantile_cont(v, 0.95) AS p FROM t),
+k AS (SELECT v FROM t, c WHERE v < p),
+r AS (SELECT MIN(v) AS lo, MAX(v) AS hi FROM k),
+b AS (SELECT CASE WHEN hi = lo THEN 0 ELSE CAST(least(floor((v - lo) / ((hi - lo) / 50)), 49) AS INTEGER) END AS bin,
+        COUNT(*) AS n FROM k, r GROUP BY 1)
+SELECT CAST(s.range AS INTEGER) AS bin, lo + s.range * (hi - lo) / 50 AS lower, lo + (s.range + 1) * (hi - lo) / 50 AS upper,
+  CAST(COALESCE(b.n, 0) AS BIGINT) AS paths
+FROM range(50) s LEFT JOIN b ON b.bin = s.range, r
+"""

@@ -50,6 +50,19 @@ CASES = [
     (jobs.portfolio_ranking, ref.PORTFOLIO_RANKING_SQL, "restaurant_id"),
     (jobs.portfolio_view, ref.PORTFOLIO_VIEW_SQL, "restaurant_id"),
     (jobs.winsorize_features, ref.WINSORIZE_FEATURES_SQL, "restaurant_id"),
+    (jobs.score_bands, ref.SCORE_BANDS_SQL, "restaurant_id"),
+    (jobs.category_scores, ref.CATEGORY_SCORES_SQL, "cuisine_name"),
+    (jobs.portfolio_kpis, ref.PORTFOLIO_KPIS_SQL, "total"),
+    (jobs.segment_summary, ref.SEGMENT_SUMMARY_SQL, "position"),
+    (jobs.segment_breakdown, ref.SEGMENT_BREAKDOWN_SQL, ["dimension", "value", "segment"]),
+    (jobs.paginate, ref.PAGINATE_SQL, "overall_rank"),
+    (jobs.search_entities, ref.SEARCH_ENTITIES_SQL, "hit_rank"),
+    (jobs.filter_portfolio, ref.FILTER_PORTFOLIO_SQL, "restaurant_id"),
+    (jobs.opportunity_points, ref.OPPORTUNITY_POINTS_SQL, "restaurant_id"),
+    (jobs.entity_spine, ref.ENTITY_SPINE_SQL, "restaurant_id"),
+    (jobs.one_hot_encode, ref.ONE_HOT_ENCODE_SQL, "restaurant_id"),
+    (jobs.opportunity_gap, ref.OPPORTUNITY_GAP_SQL, "restaurant_id"),
+    (jobs.traffic_histogram, ref.TRAFFIC_HISTOGRAM_SQL, "bin"),
 ]
 
 
