@@ -249,3 +249,49 @@ SELECT CAST(s.range AS INTEGER) AS bin, lo + s.range * (hi - lo) / 50 AS lower,
   CAST(COALESCE(b.n, 0) AS BIGINT) AS paths
 FROM range(50) s LEFT JOIN b ON b.bin = s.range, r
 """
+
+# ---- name matching (every probe scored against every name: a brute-force reference) ----------------------
+
+
+def _ratio_sql(a: str, b: str) -> str:
+    return (f"CASE WHEN greatest(length({a}), length({b})) = 0 THEN 0.0 "
+            f"ELSE 100.0 * (1 - levenshtein({a}, {b}) / greatest(length({a}), length({b}))) END")
+
+
+def _sorted_sql(s: str) -> str:
+    return f"array_to_string(list_sort(list_filter(regexp_split_to_array({s}, '\\s+'), lambda w: w <> '')), ' ')"
+
+
+def _compact_sql(s: str) -> str:
+    return f"regexp_replace({s}, '[[:space:]]', '', 'g')"
+
+
+def _similarity_sql(a: str, b: str) -> str:
+    la, lb = f"lower({a})", f"lower({b})"
+    return (f"greatest({_ratio_sql(la, lb)}, {_ratio_sql(_sorted_sql(la), _sorted_sql(lb))}, "
+            f"{_ratio_sql(_compact_sql(la), _compact_sql(lb))})")
+
+
+_HASHTAGS = """tags AS (SELECT DISTINCT lower(split_part(substr(input, strpos(input, 'tag/') + 4), '?', 1)) AS hashtag
+                FROM videos WHERE strpos(input, 'tag/') > 0)"""
+
+FUZZY_NAME_MATCH_SQL = f"""WITH m AS ({MASTER_WITHOUT_LOCATION_SQL}),
+names AS (SELECT DISTINCT restaurant_name_en AS name FROM m WHERE restaurant_name_en IS NOT NULL),
+{_HASHTAGS},
+probes AS (SELECT hashtag, replace(replace(hashtag, 'restaurant', ''), 'bkk', '') AS probe FROM tags),
+scored AS (SELECT p.probe, n.name, {_similarity_sql('p.probe', 'n.name')} AS score
+           FROM (SELECT DISTINCT probe FROM probes) p, names n),
+best AS (SELECT probe, name, score FROM (
+           SELECT *, row_number() OVER (PARTITION BY probe ORDER BY score DESC, name) AS rn FROM scored) WHERE rn = 1)
+SELECT probes.hashtag, best.name AS matched_name, best.score FROM probes JOIN best USING (probe) WHERE best.score >= 60
+"""
+
+HASHTAG_ENGAGEMENT_SQL = f"""WITH fm AS ({FUZZY_NAME_MATCH_SQL}),
+per AS (SELECT lower(split_part(substr(input, strpos(input, 'tag/') + 4), '?', 1)) AS hashtag,
+          COALESCE(SUM(play_count), 0) AS plays, COALESCE(SUM(digg_count), 0) AS diggs,
+          COALESCE(SUM(share_count), 0) AS shares
+        FROM videos WHERE strpos(input, 'tag/') > 0 GROUP BY 1)
+SELECT fm.matched_name, CAST(SUM(plays) AS BIGINT) AS tiktok_views, CAST(SUM(diggs) AS BIGINT) AS tiktok_likes,
+  CAST(SUM(shares) AS BIGINT) AS tiktok_shares
+FROM per JOIN fm USING (hashtag) GROUP BY fm.matched_name
+"""

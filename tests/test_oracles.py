@@ -63,6 +63,8 @@ CASES = [
     (jobs.one_hot_encode, ref.ONE_HOT_ENCODE_SQL, "restaurant_id"),
     (jobs.opportunity_gap, ref.OPPORTUNITY_GAP_SQL, "restaurant_id"),
     (jobs.traffic_histogram, ref.TRAFFIC_HISTOGRAM_SQL, "bin"),
+    (jobs.fuzzy_name_match, ref.FUZZY_NAME_MATCH_SQL, "hashtag"),
+    (jobs.hashtag_engagement, ref.HASHTAG_ENGAGEMENT_SQL, "matched_name"),
 ]
 
 
