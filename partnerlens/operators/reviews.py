@@ -157,7 +157,7 @@ def review_velocity(listings: DataFrame, reviews: DataFrame, days: int = 30, lag
 
 
 # Reference SQL (DuckDB) for the stand-in per-restaurant sentiment summary.
-SENTIMENT_SUMMARY_SQL = """
+SENTIMENT_SUMMARY_SQL = r"""
 WITH r AS (SELECT review_id, restaurant_id, text_snippet FROM reviews
            WHERE text_snippet IS NOT NULL AND restaurant_id IS NOT NULL),
 t AS (SELECT review_id, unnest(regexp_extract_all(lower(text_snippet), '\p{L}+')) AS token FROM r),

@@ -18,7 +18,8 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are written for.
 
-    AQE stays on so shuffle partitions coalesce and skewed joins split at run time. The Spark UI is off.
+    AQE stays on so shuffle partitions coalesce and skewed joins split at run time; stream state is kept in
+    RocksDB. The Spark UI is off.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -31,6 +32,10 @@ def build_session(
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # keyed stream state (one entry per booking id) lives in RocksDB, not in executor heap memory
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if driver_memory:
         conf["spark.driver.memory"] = driver_memory

@@ -39,16 +39,17 @@ def _run(stream_writer, checkpoint: str) -> None:
 # ---- booking KPIs ----------------------------------------------------------------------------------------
 
 KEPT_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("src_order", T.LongType()),
-    T.StructField("restaurant_id", T.LongType()), T.StructField("revenue", T.DoubleType()),
-    T.StructField("guests", T.LongType()), T.StructField("no_show", T.LongType()),
-    T.StructField("temporary", T.LongType()),
+    T.StructField("id", T.LongType()), T.StructField("restaurant_id", T.LongType()),
+    T.StructField("revenue", T.DoubleType()), T.StructField("guests", T.LongType()),
+    T.StructField("no_show", T.LongType()), T.StructField("temporary", T.LongType()),
+    T.StructField("replaces", T.BooleanType()),
 ])
 SUMS_SCHEMA = T.StructType([
     T.StructField("restaurant_id", T.LongType()), T.StructField("total_revenue", T.DoubleType()),
     T.StructField("total_bookings", T.LongType()), T.StructField("total_guests", T.LongType()),
     T.StructField("total_no_shows", T.LongType()), T.StructField("total_temporary_bookings", T.LongType()),
 ])
+_METRICS = ["revenue", "guests", "no_show", "temporary"]
 
 
 def _contributions(rows: DataFrame) -> DataFrame:
@@ -60,36 +61,52 @@ def _contributions(rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("is_temporary"), F.lit(False)).cast("bigint").alias("temporary"))
 
 
-def apply_booking_batch(batch: DataFrame, epoch: int, root: str) -> None:
-    """Merge one batch of raw booking rows into the kept-row log and the per-restaurant sums.
+def kept_booking_winners(stream: DataFrame) -> DataFrame:
+    """Per booking id, the kept row (lowest src_order, earliest batch on ties) held in Spark's state store.
 
-    Per booking id the row with the lowest src_order wins, across all batches. When a batch brings a
-    better row for an id seen before, the old row's contribution is subtracted and the new one added.
+    Every row is tagged with its micro-batch time (``current_timestamp`` is fixed per batch and replayed
+    unchanged after a restart). In update mode a batch emits only the ids it touched, with the winner and
+    the first and latest batch in which the id appeared, so the work per batch follows the batch size.
     """
-    spark = batch.sparkSession
+    tagged = _contributions(exclude_entities(stream)).withColumn("batch_time", F.current_timestamp())
+    winner = F.min(F.struct("src_order", "batch_time", "restaurant_id", *_METRICS))
+    return tagged.groupBy("id").agg(winner.alias("w"), F.min("batch_time").alias("first_seen"),
+                                    F.max("batch_time").alias("last_seen"))
+
+
+def apply_booking_winners(winners: DataFrame, epoch: int, root: str) -> None:
+    """Fold one batch of touched booking ids into the per-restaurant sums, written as version ``epoch``.
+
+    The ids whose winner arrived in this batch are written first, as version ``epoch`` of the winner log;
+    that write is the only pass over the stream's stateful stage, and the sums are computed from it. An id
+    already seen in an earlier batch (a lower src_order arrived late) takes back the earlier winner's
+    contribution, read from older log versions, which are only scanned when such a replacement happens.
+    """
+    spark = winners.sparkSession
     kept_root, sums_root = f"{root}/kept", f"{root}/sums"
     if state.has_version(spark, sums_root, epoch):
         return
-    cand = _contributions(first_by_key(exclude_entities(batch), "id", ["src_order"]))
-    earlier = [v for v in state.complete_versions(spark, kept_root) if v < epoch]
-    kept = spark.read.parquet(kept_root).filter(F.col("v").isin(earlier)).select(*KEPT_SCHEMA.fieldNames()) \
-        if earlier else spark.createDataFrame([], KEPT_SCHEMA)
-    current = first_by_key(kept.join(cand.select("id"), "id", "left_semi"), "id", ["src_order"])
-    winners = first_by_key(current.unionByName(cand), "id", ["src_order"])
-    changed = winners.join(current.select("id", "src_order"), ["id", "src_order"], "left_anti")
-    replaced = current.join(changed.select("id"), "id", "left_semi")
-    metrics = ["revenue", "guests", "no_show", "temporary"]
-    deltas = changed.select("restaurant_id", *metrics, F.lit(1).cast("bigint").alias("bookings")).unionByName(
-        replaced.select("restaurant_id", *[(-F.col(m)).alias(m) for m in metrics],
-                        F.lit(-1).cast("bigint").alias("bookings")))
-    prev = state.read_latest(spark, sums_root, SUMS_SCHEMA)
+    arrived = winners.filter(F.col("w.batch_time") == F.col("last_seen")).select(
+        "id", *[F.col(f"w.{c}").alias(c) for c in ["restaurant_id", *_METRICS]],
+        (F.col("first_seen") < F.col("last_seen")).alias("replaces"))
+    state.write_version(arrived, kept_root, epoch)
+    changed = spark.read.schema(KEPT_SCHEMA).parquet(state.version_path(kept_root, epoch))
+    deltas = changed.select("restaurant_id", *_METRICS, F.lit(1).cast("bigint").alias("bookings"))
+    replaced = changed.filter("replaces").select("id")
+    if not replaced.isEmpty():
+        earlier = [v for v in state.complete_versions(spark, kept_root) if v < epoch]
+        log = spark.read.schema(T.StructType(KEPT_SCHEMA.fields + [T.StructField("v", T.LongType())])) \
+            .parquet(kept_root).filter(F.col("v").isin(earlier)).join(replaced, "id", "left_semi")
+        previous = first_by_key(log, "id", [F.col("v").desc()])
+        deltas = deltas.unionByName(previous.select(
+            "restaurant_id", *[(-F.col(m)).alias(m) for m in _METRICS], F.lit(-1).cast("bigint").alias("bookings")))
     delta_sums = deltas.filter(F.col("restaurant_id").isNotNull()).groupBy("restaurant_id").agg(
         F.sum("revenue").alias("total_revenue"), F.sum("bookings").alias("total_bookings"),
         F.sum("guests").alias("total_guests"), F.sum("no_show").alias("total_no_shows"),
         F.sum("temporary").alias("total_temporary_bookings"))
+    prev = state.read_latest(spark, sums_root, SUMS_SCHEMA)
     sums = prev.unionByName(delta_sums).groupBy("restaurant_id").agg(
         *[F.sum(c).alias(c) for c in SUMS_SCHEMA.fieldNames()[1:]])
-    state.write_version(changed.select(*KEPT_SCHEMA.fieldNames()), kept_root, epoch)
     state.write_version(sums, sums_root, epoch)
 
 
@@ -106,10 +123,12 @@ def run_booking_kpis_stream(spark: SparkSession, source: str, root: str, glob: s
                             max_files: int | None = None) -> DataFrame:
     """Process every booking file available under ``source`` and return the current per-restaurant KPIs.
 
-    ``root`` holds the stream checkpoint and state; reusing it resumes where the last run stopped.
+    ``root`` holds the stream checkpoint (with the keyed state), the winner log and the sums; reusing it
+    resumes where the last run stopped.
     """
-    stream = read_stream(spark, source, "bookings", glob, max_files)
-    writer = stream.writeStream.foreachBatch(lambda df, epoch: apply_booking_batch(df, epoch, root))
+    winners = kept_booking_winners(read_stream(spark, source, "bookings", glob, max_files))
+    writer = winners.writeStream.outputMode("update").foreachBatch(
+        lambda df, epoch: apply_booking_winners(df, epoch, root))
     _run(writer, f"{root}/checkpoint")
     return booking_kpis_from_sums(state.read_latest(spark, f"{root}/sums", SUMS_SCHEMA))
 

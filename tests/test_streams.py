@@ -32,6 +32,19 @@ def test_booking_stream_in_batches_with_restart_equals_batch(spark, sf001):
     assert_frames_equal(final.toPandas(), expected.toPandas(), "restaurant_id")
 
 
+def test_booking_stream_with_lower_src_order_arriving_later(spark, sf001):
+    """Batches arrive in reverse src_order, so later batches replace winners kept from earlier ones."""
+    src = tempfile.mkdtemp(prefix="bookings-rev-src-")
+    root = tempfile.mkdtemp(prefix="bookings-rev-state-")
+    bookings = read_table(spark, sf001, "bookings")
+    _split_into_files(spark, bookings, src, 3, F.col("src_order").desc())
+    final = streams.run_booking_kpis_stream(spark, src + "/part*", root, max_files=1)
+    expected = jobs.booking_kpis(spark, sf001)
+    assert_frames_equal(final.toPandas(), expected.toPandas(), "restaurant_id")
+    log = spark.read.parquet(f"{root}/kept")
+    assert log.filter("replaces").count() > 0
+
+
 def test_master_upsert_batches_equal_build_master(spark, sf001):
     root = tempfile.mkdtemp(prefix="master-store-")
     tables = {n: read_table(spark, sf001, n) for n in upserts.MASTER_INPUTS}
