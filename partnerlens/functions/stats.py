@@ -1,4 +1,7 @@
-"""Population statistics fed back to every row: min-max scaling and exact or approximate quantiles."""
+"""Population statistics fed back to every row: min-max scaling and sketch quantiles.
+
+Exact quantiles are a distributed rank, ``partnerlens.operators.ranking.exact_quantiles``.
+"""
 
 from __future__ import annotations
 
@@ -27,12 +30,6 @@ def min_max_scale(df: DataFrame, exprs: dict[str, Column], scale: float = 100.0)
     return joined.withColumns(scaled).drop(*drop)
 
 
-def exact_quantile(col: Column | str, p: float | list[float]) -> Column:
-    """Linearly interpolated quantile (position (n - 1) * p), nulls ignored."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.percentile(c, F.lit(p) if not isinstance(p, list) else F.array(*[F.lit(x) for x in p]))
-
-
 def approx_quantile(col: Column | str, p: float, accuracy: int = 10000) -> Column:
     """Quantile from a mergeable sketch with rank error at most 1 / accuracy of n; no interpolation."""
     c = F.col(col) if isinstance(col, str) else col

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
-from partnerlens.functions.stats import approx_quantile, exact_quantile
+from partnerlens.functions.stats import approx_quantile
+from partnerlens.operators.ranking import exact_quantiles
 
 
 def _rules_expr(text: F.Column, rules, default: int) -> F.Column:
@@ -72,23 +73,24 @@ THRESHOLD_COLUMNS = ("internal_p25", "internal_p40", "internal_p50", "internal_p
 
 
 def label_thresholds(df: DataFrame, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """The seven population quantiles behind the segment labels, as one row (one aggregate pass).
+    """The seven population quantiles behind the segment labels, as one row.
 
-    Exact quantiles interpolate; the approximate variant returns sketch values with bounded rank error.
+    Exact quantiles interpolate and are computed by a distributed rank (``exact_quantiles``); the
+    approximate variant returns sketch values with bounded rank error from one aggregate pass.
     """
     pos = F.when(F.col("composite_external_rating") > 0, F.col("composite_external_rating"))
-    def q(c: F.Column, p: float) -> F.Column:
-        return approx_quantile(c, p, accuracy).cast("double") if approximate else exact_quantile(c, p)
-
-    row = df.agg(
-        q(F.col("internal_score"), 0.25).alias("internal_p25"),
-        q(F.col("internal_score"), 0.40).alias("internal_p40"),
-        q(F.col("internal_score"), 0.50).alias("internal_p50"),
-        q(F.col("internal_score"), 0.60).alias("internal_p60"),
-        q(F.col("no_show_rate"), 0.75).alias("no_show_p75"),
-        q(F.col("avg_revenue_per_booking"), 0.25).alias("revenue_per_booking_p25"),
-        F.coalesce(q(pos, 0.75), F.lit(999.0)).alias("external_p75"),
-    )
+    wanted = {"internal_p25": ("internal", 0.25), "internal_p40": ("internal", 0.40),
+              "internal_p50": ("internal", 0.50), "internal_p60": ("internal", 0.60),
+              "no_show_p75": ("no_show", 0.75), "revenue_per_booking_p25": ("revenue_per_booking", 0.25),
+              "external_p75": ("external", 0.75)}
+    columns = {"internal": F.col("internal_score"), "no_show": F.col("no_show_rate"),
+               "revenue_per_booking": F.col("avg_revenue_per_booking"), "external": pos}
+    if approximate:
+        row = df.agg(*[approx_quantile(columns[k], p, accuracy).cast("double").alias(out)
+                       for out, (k, p) in wanted.items()])
+    else:
+        row = exact_quantiles(df, columns, wanted)
+    row = row.withColumn("external_p75", F.coalesce(F.col("external_p75"), F.lit(999.0)))
     return row.select(*[F.col(c).cast("double").alias(c) for c in THRESHOLD_COLUMNS])
 
 
@@ -114,7 +116,7 @@ def winsorize(df: DataFrame, cols=C.WINSOR_COLUMNS, q: float = 0.95, caps: DataF
               suffix: str = "_clipped") -> DataFrame:
     """Cap columns at their q-quantile (computed on ``df`` or given as a one-row ``caps`` table)."""
     if caps is None:
-        caps = df.agg(*[exact_quantile(F.col(c), q).cast("double").alias(f"{c}_cap") for c in cols])
+        caps = exact_quantiles(df, {c: F.col(c) for c in cols}, {f"{c}_cap": (c, q) for c in cols})
     j = df.crossJoin(F.broadcast(caps))
     return j.withColumns({
         f"{c}{suffix}": F.when(F.col(c) > F.col(f"{c}_cap"), F.col(f"{c}_cap")).otherwise(F.col(c)).cast("double")

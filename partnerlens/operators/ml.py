@@ -20,8 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
-from partnerlens.functions.stats import exact_quantile
-from partnerlens.operators.ranking import global_rank
+from partnerlens.operators.ranking import exact_quantiles, global_rank
 from partnerlens.session import cut_lineage
 
 SENTINEL = -1.0e9  # stands in for a missing feature value, below every real value
@@ -78,8 +77,8 @@ def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None
 
 
 def fold_caps(train: DataFrame, cols=C.WINSOR_COLUMNS, q: float = 0.95) -> dict[str, float | None]:
-    """The q-quantile of each column over the training rows (one aggregate; a few scalars to the driver)."""
-    row = train.agg(*[exact_quantile(F.col(c), q).cast("double").alias(c) for c in cols]).first()
+    """The q-quantile of each column over the training rows (a distributed rank; a few scalars to the driver)."""
+    row = exact_quantiles(train, {c: F.col(c) for c in cols}, {c: (c, q) for c in cols}).first()
     return {c: row[c] for c in cols}
 
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partnerlens.session import cut_lineage
+
 OrderSpec = Sequence[tuple[str, bool]]  # (column, descending)
 
 
@@ -109,3 +111,40 @@ def top_k(df: DataFrame, order: OrderSpec, k: int, rank_col: str = "rank") -> Da
     """The first ``k`` rows in ``order`` with ranks 1..k (a distributed take-ordered, then k rows ranked)."""
     head = df.orderBy(*_sort_cols(order)).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*_sort_cols(order))))
+
+
+def exact_quantiles(df: DataFrame, columns: dict[str, Column], wanted: dict[str, tuple[str, float]]) -> DataFrame:
+    """One row of exact, linearly interpolated quantiles (position (n - 1) * p, nulls ignored).
+
+    ``columns`` names the value expressions; ``wanted`` maps each output column to (column name, p).
+    Values are reduced to (value, count) pairs with partial aggregation and ranked with ``global_rank``
+    (bucketed at sampled boundaries), so no task holds all distinct values, unlike a single-buffer
+    percentile aggregate. The pairs are written once, so the input is computed a single time. The two values around each position are picked with conditional minimums over
+    the running counts; an input with no values gives null.
+    """
+    keys = list(columns)
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("__q"), columns[k].cast("double").alias("__x")) for i, k in enumerate(keys)
+    ])).alias("__p")).select("__p.*").filter(F.col("__x").isNotNull())
+    counts = cut_lineage(pairs.groupBy("__q", "__x").agg(F.count(F.lit(1)).alias("__c")), "quantiles")
+    ranked = global_rank(counts, [("__q", False), ("__x", False)], rank_col="__r", running_sums={"__cum": "__c"})
+    totals = counts.groupBy("__q").agg(F.sum("__c").alias("__n"))
+    earlier = Window.orderBy("__q").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.withColumn("__qoff", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    within = ranked.join(F.broadcast(totals), "__q").withColumn("__in", F.col("__cum") - F.col("__qoff"))
+    aggs = []
+    for j, (key, p) in enumerate(wanted.values()):
+        i = keys.index(key)
+        pos = (F.col("__n") - 1) * F.lit(p)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        mine = F.col("__q") == i
+        aggs += [F.max(F.when(mine, pos)).alias(f"__pos{j}"),
+                 F.min(F.when(mine & (F.col("__in") > lo), F.col("__x"))).alias(f"__lo{j}"),
+                 F.min(F.when(mine & (F.col("__in") > hi), F.col("__x"))).alias(f"__hi{j}")]
+    row = within.agg(*aggs)
+    result = []
+    for j, out in enumerate(wanted):
+        pos, v_lo, v_hi = F.col(f"__pos{j}"), F.col(f"__lo{j}"), F.col(f"__hi{j}")
+        lo, hi = F.floor(pos), F.ceil(pos)
+        result.append(F.when(lo == hi, v_lo).otherwise((hi - pos) * v_lo + (pos - lo) * v_hi).alias(out))
+    return row.select(*result)

@@ -76,7 +76,13 @@ def new_run_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_root(spark)}/{kind}/run-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder, so lost executors recompute nothing upstream."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, kind: str = "stages") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a fresh folder under the shared work root and read it back.
+
+    Lost executors then recompute nothing upstream, and later queries over the stage get column pruning
+    and pushed filters at the scan, which a checkpointed RDD does not offer. The table is complete once
+    Spark's commit has written ``_SUCCESS``.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partnerlens.functions.text import name_similarity
 from partnerlens.operators import external as ext
-from partnerlens.operators.ranking import global_rank
+from partnerlens.operators.ranking import exact_quantiles, global_rank
 from partnerlens.plans import jobs, stages
 from partnerlens.sources.tables import read_table
 
@@ -115,3 +117,22 @@ def test_booking_scan_prunes_columns_and_no_python_udf(spark, sf01):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     scan = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert scan and "status" not in scan[0] and "payment_flags" not in scan[0]
+
+
+@pytest.mark.parametrize("values", [
+    [5.0], [2.0, 2.0, 2.0], [None, 1.0, None, 3.0], [0.0, -1.5, 7.25, 7.25, 1e12, -3.0, 0.0, 4.0],
+    list(range(1, 1001)) + [None] * 10, [None, None],
+])
+def test_exact_quantiles_equal_numpy_linear(spark, values):
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values],
+                               T.StructType([T.StructField("v", T.DoubleType())]))
+    probs = [0.0, 0.1, 0.25, 0.4, 0.5, 0.75, 0.95, 1.0]
+    got = exact_quantiles(df, {"v": F.col("v")}, {f"q{i}": ("v", p) for i, p in enumerate(probs)}).collect()
+    assert len(got) == 1
+    present = np.array([v for v in values if v is not None], dtype=float)
+    for i, p in enumerate(probs):
+        actual = got[0][f"q{i}"]
+        if len(present) == 0:
+            assert actual is None
+        else:
+            assert actual == pytest.approx(float(np.quantile(present, p)), rel=1e-12, abs=1e-12)
