@@ -162,10 +162,9 @@ def training_partitions(rows: int) -> int:
 
 def multiclass_jobs(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
                     features: str = "features", rows: int | None = None) -> tuple[list[int], list[tuple]]:
-    """One binary fit per class present in ``train``: (class list, fit jobs)."""
+    """One binary fit per class present in ``train``: (class list, fit jobs), on partitions sized by rows."""
     classes = present_classes(train, label)
-    if rows is not None:
-        train = train.coalesce(training_partitions(rows))
+    train = train.coalesce(training_partitions(train.count() if rows is None else rows))
     jobs = []
     for k in classes:
         data = train.select(features, (F.col(label) == float(k)).cast("double").alias("label"))
