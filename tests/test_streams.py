@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from partnerlens.plans import jobs
@@ -32,14 +33,16 @@ def test_booking_stream_in_batches_with_restart_equals_batch(spark, sf001):
     assert_frames_equal(final.toPandas(), expected.toPandas(), "restaurant_id")
 
 
-def test_booking_stream_with_lower_src_order_arriving_later(spark, sf001):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_booking_stream_with_lower_src_order_arriving_later(spark, data_root, folder):
     """Batches arrive in reverse src_order, so later batches replace winners kept from earlier ones."""
+    base = f"{data_root}/{folder}"
     src = tempfile.mkdtemp(prefix="bookings-rev-src-")
     root = tempfile.mkdtemp(prefix="bookings-rev-state-")
-    bookings = read_table(spark, sf001, "bookings")
+    bookings = read_table(spark, base, "bookings")
     _split_into_files(spark, bookings, src, 3, F.col("src_order").desc())
     final = streams.run_booking_kpis_stream(spark, src + "/part*", root, max_files=1)
-    expected = jobs.booking_kpis(spark, sf001)
+    expected = jobs.booking_kpis(spark, base)
     assert_frames_equal(final.toPandas(), expected.toPandas(), "restaurant_id")
     log = spark.read.parquet(f"{root}/kept")
     assert log.filter("replaces").count() > 0
