@@ -1,13 +1,13 @@
 """Review jobs: lexicon polarity, per-restaurant sentiment, intent flags and review velocity.
 
-Review texts are tokenised with native regex functions and exploded to (review, position, token) rows;
-the lexicon (a small, fixed-size dimension) is broadcast into the token join, and scores are summed back
-per review with a hash aggregate. Very long texts simply produce more token rows, spread over tasks.
+Review texts are tokenised with native regex functions and scored within their own row: the lexicon (a
+small, fixed-size dimension) is broadcast as one map column, and array functions over each review's tokens
+apply the rules and sum the valences, so scoring needs no shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
@@ -34,25 +34,32 @@ NEGATIONS = ("not", "no", "never", "none", "nothing", "nowhere", "neither", "nor
 _LETTERS = r"\p{L}+"
 
 
-def _review_tokens(reviews: DataFrame) -> DataFrame:
-    """(review_id, restaurant_id, pos, token, raw) for every maximal run of letters of each review text."""
-    rows = reviews.filter(F.col("text_snippet").isNotNull()).select(
-        "review_id", "restaurant_id", F.regexp_extract_all("text_snippet", F.lit(f"({_LETTERS})"), 1).alias("__raw"))
-    return rows.select("review_id", "restaurant_id", F.posexplode("__raw").alias("pos", "raw")) \
-        .withColumn("token", F.lower("raw"))
+def _with_lexicon(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Attach the lexicon as one map column (lower-cased token -> summed valence), broadcast to every row.
+
+    The lexicon is a small dimension of fixed size; as a one-row map it is joined without a shuffle.
+    """
+    lex = lexicon.groupBy(F.lower("token").alias("k")).agg(F.sum("valence").alias("v")).agg(
+        F.map_from_entries(F.collect_list(F.struct("k", "v"))).alias("__lex"))
+    return texts.crossJoin(F.broadcast(lex))
+
+
+def _tokens(text: F.Column) -> F.Column:
+    """Every maximal run of letters of the text, in order."""
+    return F.regexp_extract_all(text, F.lit(f"({_LETTERS})"), 1)
 
 
 def lexicon_polarity(reviews: DataFrame, lexicon: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Polarity s / sqrt(s^2 + alpha) of each non-null review, s the summed valence of lexicon tokens.
 
-    Case does not matter; a review without lexicon hits scores 0 and still counts.
+    Case does not matter; a review without lexicon hits scores 0 and still counts. Each review is scored
+    within its own row (array functions over its tokens), so the job has no shuffle.
     """
-    base = reviews.filter(F.col("text_snippet").isNotNull()).select("review_id", "restaurant_id")
-    lex = F.broadcast(lexicon.select(F.lower("token").alias("token"), "valence"))
-    sums = _review_tokens(reviews).join(lex, "token").groupBy("review_id").agg(F.sum("valence").alias("__s"))
-    s = F.coalesce(F.col("__s"), F.lit(0.0))
-    return base.join(sums, "review_id", "left").select(
-        "review_id", "restaurant_id", (s / F.sqrt(s * s + F.lit(alpha))).alias("polarity"))
+    texts = reviews.filter(F.col("text_snippet").isNotNull()).select("review_id", "restaurant_id", "text_snippet")
+    j = _with_lexicon(texts, lexicon)
+    vals = F.transform(_tokens(F.col("text_snippet")), lambda t: F.try_element_at(F.col("__lex"), F.lower(t)))
+    s = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
+    return j.select("review_id", "restaurant_id", (s / F.sqrt(s * s + F.lit(alpha))).alias("polarity"))
 
 
 def score_reviews(reviews: DataFrame, lexicon: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -62,45 +69,41 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, alpha: float = ALPHA)
     mixed-case text is emphasised; a booster or dampener up to three words before shifts it; a negation up
     to three words before flips and damps it; words before a contrastive 'but' count half and words after
     it one and a half. Exclamation marks add emphasis to the total. The sum s is normalised to
-    s / sqrt(s^2 + alpha).
+    s / sqrt(s^2 + alpha). Each review is scored within its own row with array functions over its tokens,
+    so the job has no shuffle, and a very long text costs only its own row.
     """
     texts = reviews.filter(F.col("text_snippet").isNotNull()).select(
         "review_id", "restaurant_id", "text_snippet",
         F.least(F.size(F.split("text_snippet", "!", -1)) - 1, F.lit(4)).alias("__bangs"),
         (F.col("text_snippet") != F.upper("text_snippet")).alias("__mixed"))
-    toks = _review_tokens(texts.select("review_id", "restaurant_id", "text_snippet")) \
-        .join(texts.select("review_id", "__mixed"), "review_id")
-    lex = F.broadcast(lexicon.select(F.lower("token").alias("token"), "valence"))
-    toks = toks.join(lex, "token", "left")
-    w = Window.partitionBy("review_id").orderBy("pos")
-
-    def prev(n: int) -> F.Column:
-        return F.lag("token", n).over(w)
-
-    boosters = F.array(*[F.lit(b) for b in BOOSTERS])
-    dampeners = F.array(*[F.lit(d) for d in DAMPENERS])
-    negations = F.array(*[F.lit(n) for n in NEGATIONS])
-    scaled = None
-    negated = None
-    for n, weight in ((1, 1.0), (2, 0.95), (3, 0.9)):
-        p = prev(n)
-        shift = (F.when(F.array_contains(boosters, p), F.lit(BOOSTER_INCREMENT))
-                 .when(F.array_contains(dampeners, p), F.lit(-BOOSTER_INCREMENT)).otherwise(F.lit(0.0))) * weight
-        scaled = shift if scaled is None else scaled + F.coalesce(shift, F.lit(0.0))
-        neg = F.coalesce(F.array_contains(negations, p), F.lit(False))
-        negated = neg if negated is None else negated | neg
-    but_pos = F.min(F.when(F.col("token") == "but", F.col("pos"))).over(Window.partitionBy("review_id"))
-    v = F.col("valence")
-    caps = F.col("__mixed") & (F.col("raw") == F.upper("raw")) & (F.length("raw") > 1)
-    adj = v + F.when(caps, F.when(v > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)).otherwise(0.0)
-    adj = adj + F.when(v > 0, F.coalesce(scaled, F.lit(0.0))).otherwise(-F.coalesce(scaled, F.lit(0.0)))
-    adj = F.when(F.coalesce(negated, F.lit(False)), adj * F.lit(NEGATION_SCALAR)).otherwise(adj)
-    adj = F.when(but_pos.isNull(), adj).when(F.col("pos") < but_pos, adj * BUT_BEFORE) \
-        .when(F.col("pos") > but_pos, adj * BUT_AFTER).otherwise(adj)
-    valued = toks.withColumn("__adj", F.when(v.isNotNull(), adj))
-    sums = valued.groupBy("review_id").agg(F.sum("__adj").alias("__s"))
-    j = texts.join(sums, "review_id", "left")
-    s0 = F.coalesce(F.col("__s"), F.lit(0.0))
+    j = _with_lexicon(texts, lexicon).withColumn("__raw", _tokens(F.col("text_snippet")))
+    j = j.withColumn("__low", F.transform("__raw", F.lower))
+    # per token, once: its valence, the shift it gives later words and whether it negates them
+    j = j.withColumns({
+        "__val": F.transform("__low", lambda t: F.try_element_at(F.col("__lex"), t)),
+        "__shift": F.transform("__low", lambda t: F.when(t.isin(*BOOSTERS), F.lit(BOOSTER_INCREMENT))
+                               .when(t.isin(*DAMPENERS), F.lit(-BOOSTER_INCREMENT)).otherwise(F.lit(0.0))),
+        "__neg": F.transform("__low", lambda t: F.coalesce(t.isin(*NEGATIONS), F.lit(False))),
+        "__but": F.array_position("__low", F.lit("but")) - 1,
+    })
+
+    def adjusted(raw: F.Column, i: F.Column) -> F.Column:
+        v = F.get(F.col("__val"), i)
+        scaled = F.lit(0.0)
+        negated = F.lit(False)
+        for n, weight in ((1, 1.0), (2, 0.95), (3, 0.9)):
+            scaled = scaled + F.coalesce(F.get(F.col("__shift"), i - n), F.lit(0.0)) * weight
+            negated = negated | F.coalesce(F.get(F.col("__neg"), i - n), F.lit(False))
+        caps = F.col("__mixed") & (raw == F.upper(raw)) & (F.length(raw) > 1)
+        adj = v + F.when(caps, F.when(v > 0, CAPS_INCREMENT).otherwise(-CAPS_INCREMENT)).otherwise(0.0)
+        adj = adj + F.when(v > 0, scaled).otherwise(-scaled)
+        adj = F.when(negated, adj * F.lit(NEGATION_SCALAR)).otherwise(adj)
+        but = F.col("__but")
+        adj = F.when(but < 0, adj).when(i < but, adj * BUT_BEFORE).when(i > but, adj * BUT_AFTER).otherwise(adj)
+        return F.when(v.isNotNull(), adj)
+
+    adjs = F.transform("__raw", adjusted)
+    s0 = F.aggregate(adjs, F.lit(0.0), lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
     emph = F.col("__bangs") * F.lit(EXCLAMATION_INCREMENT)
     s = F.when(s0 > 0, s0 + emph).when(s0 < 0, s0 - emph).otherwise(s0)
     compound = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), s / F.sqrt(s * s + F.lit(alpha))))
