@@ -2,7 +2,7 @@
 
 Links are found without comparing pairs:
 
-1. Embedding. A fingerprint becomes the bit counts of its sixteen 4-bit segments. Each differing bit moves one count
+1. Embedding. A fingerprint becomes the bit counts of its 32 two-bit segments. Each differing bit moves one count
    by one, so the Manhattan distance of two such points never exceeds the number of differing bits.
 2. Grid range-join. Two grid points within distance two share a grid point within distance one of both. Each
    fingerprint visits its own cell and the direct neighbours; one that meets nobody has no link and leaves here.
@@ -28,7 +28,7 @@ from partnerlens.llm.components import connected_components
 from partnerlens.session import cut_lineage
 
 MAX_BITS = 2
-_SEGMENTS = 16
+_LOW = 0x5555555555555555  # the lower bit of every segment
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -53,15 +53,24 @@ def fingerprints(texts: Column, shingle: int = 3) -> Column:
     return per_text(setup, "bigint")(texts)
 
 
-def _cells(value: Column) -> tuple[Column, Column]:
-    """The grid cell of a fingerprint (sixteen 4-bit counts in one long) and its direct neighbours."""
-    cell = sum((F.shiftrightunsigned(value, k).bitwiseAND(F.lit(0x1111111111111111)) for k in range(1, 4)),
-               value.bitwiseAND(F.lit(0x1111111111111111)))
-    around = []
-    for k in range(0, 4 * _SEGMENTS, 4):
-        count = F.shiftrightunsigned(F.col("cell"), k).bitwiseAND(F.lit(15))
-        around += [F.when(count < 4, F.col("cell") + F.lit(1 << k)), F.when(count > 0, F.col("cell") - F.lit(1 << k))]
-    return cell, F.array(F.col("cell"), *around)
+def _bit(k: int) -> Column:
+    return F.lit(1 << k if k < 63 else -(1 << 63))
+
+
+def _cell(value: Column) -> Column:
+    """The grid cell of a fingerprint: per segment its count, written 00, 01 or 11 so that one bit is one step."""
+    above = F.shiftrightunsigned(value, 1)
+    any_set, both_set = value.bitwiseOR(above).bitwiseAND(F.lit(_LOW)), value.bitwiseAND(above).bitwiseAND(F.lit(_LOW))
+    return any_set.bitwiseOR(F.shiftleft(both_set, 1))
+
+
+def _around(cell: Column) -> Column:
+    """A cell and its direct neighbours; null where a count would leave 0 to 2."""
+    steps = []
+    for k in range(0, 64, 2):
+        steps += [F.when(F.getbit(cell, F.lit(k + 1)) == 0, cell.bitwiseXOR(_bit(k))),
+                  F.when(F.getbit(cell, F.lit(k)) == 1, cell.bitwiseXOR(_bit(k + 1)))]
+    return F.array(cell, *steps)
 
 
 def linked_fingerprints(values: DataFrame) -> DataFrame:
@@ -69,13 +78,12 @@ def linked_fingerprints(values: DataFrame) -> DataFrame:
 
     Chains of links join exactly the fingerprints that chains of such pairs join; not every pair is listed.
     """
-    cell, around = _cells(F.col("fp"))
-    visits = (values.select("fp", cell.alias("cell")).select("fp", F.explode(around).alias("cell"))
+    visits = (values.select("fp", _cell(F.col("fp")).alias("cell"))
+              .select("fp", F.explode(_around(F.col("cell"))).alias("cell"))
               .where("cell IS NOT NULL"))
     met = visits.groupBy("cell").agg(F.min("fp").alias("lo"), F.max("fp").alias("hi")).where("lo < hi").select("cell")
     near = visits.join(met, "cell", "left_semi").select("fp").distinct()
-    values_near = F.array(F.col("fp"), *[F.col("fp").bitwiseXOR(F.lit(1 << k if k < 63 else -(1 << 63)))
-                                         for k in range(64)])
+    values_near = F.array(F.col("fp"), *[F.col("fp").bitwiseXOR(_bit(k)) for k in range(64)])
     return (near.select("fp", F.explode(values_near).alias("point"))
             .groupBy("point").agg(F.collect_set("fp").alias("group")).where(F.size("group") > 1)
             .select(F.explode("group").alias("a"), F.array_min("group").alias("b")).where("a <> b").distinct())
