@@ -75,13 +75,14 @@ def likeness(a: list[str], b: list[str], at_least: float = 0.0) -> float:
 def _route(documents: DataFrame) -> DataFrame:
     """Texts dealt into ranges of doc_id; each range also gets the first text of the next one, marked as ``extra``.
 
-    Only the cut points and the first id of each range, one number per shuffle partition, reach the driver.
+    Only the cut points and the first id of each range, a few numbers per shuffle partition, reach the driver.
     """
     spark = documents.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))  # null ids come first
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key"))
-    cuts = rows.agg(F.percentile_approx("key", [i / parts for i in range(1, parts)] or [0.5], 10_000)).first()[0] or []
+    ranges = 8 * parts  # several to a partition, so chance does not load one of them with too many
+    cuts = rows.agg(F.percentile_approx("key", [i / ranges for i in range(1, ranges)], 10_000)).first()[0] or []
     cuts = sorted(set(cuts))
 
     def find() -> Callable:
