@@ -22,7 +22,7 @@ from partnerlens.llm.common import per_text
 
 SPACE = "▁"
 #: Words and token pairs remembered per task.
-CACHE = 300_000
+CACHE = 600_000
 _NEVER = float("-inf")
 
 
