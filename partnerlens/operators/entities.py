@@ -108,10 +108,13 @@ def build_master(bookings: DataFrame, listings: DataFrame, tags: DataFrame, rati
         "total_temporary_bookings": F.col("total_temporary_bookings").cast("bigint"),
         "unique_kols_used": F.col("unique_kols_used").cast("bigint"), "web_views": F.col("web_views").cast("bigint"),
     })
-    out = filled.withColumns({
+    # tags and ratings describe listed restaurants only
+    listed_only = [c for c in [*first_tags(tags).columns, "weighted_rating_score"] if c != "restaurant_id"]
+    location = F.when(F.col("__listed") == 1, _location(F.col("primary_location"), F.col("places")))
+    out = filled.withColumn("extracted_location", location).withColumns(
+        {c: F.when(F.col("__listed") == 1, F.col(c)) for c in listed_only}).withColumns({
         "restaurant_name_en": F.coalesce("name_en", "name"),
         "restaurant_name_th": F.col("name_th"),
-        "extracted_location": F.when(F.col("__listed") == 1, _location(F.col("primary_location"), F.col("places"))),
         "kol_engagement_rate": (F.col("kol_likes") + F.col("kol_comments")) / F.greatest(F.col("kol_views"), F.lit(1.0)),
     })
     return out.select(*MASTER_COLUMNS)

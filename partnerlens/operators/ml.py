@@ -138,7 +138,7 @@ def _binary(kind: str, p: BoostedParams):
                                       featureSubsetStrategy=str(p.column_fraction), subsamplingRate=p.subsample)
     return GBTClassifier(maxIter=p.rounds, stepSize=p.learning_rate, maxDepth=p.max_depth, seed=p.seed,
                          featureSubsetStrategy=str(p.column_fraction), subsamplingRate=p.subsample,
-                         checkpointInterval=-1)
+                         checkpointInterval=10)  # keeps the lineage of later rounds short
 
 
 def present_classes(train: DataFrame, label: str = "label") -> list[int]:

@@ -29,7 +29,8 @@ BOOSTERS = ("absolutely", "amazingly", "completely", "deeply", "especially", "ex
 DAMPENERS = ("barely", "hardly", "kinda", "less", "little", "marginally", "occasionally", "partly", "slightly",
              "somewhat")
 NEGATIONS = ("not", "no", "never", "none", "nothing", "nowhere", "neither", "nor", "cannot", "isnt", "wasnt",
-             "dont", "doesnt", "didnt", "wont", "cant", "couldnt", "shouldnt", "wouldnt", "aint", "without")
+             "dont", "doesnt", "didnt", "wont", "cant", "couldnt", "shouldnt", "wouldnt", "aint", "arent", "werent",
+             "havent", "hasnt", "hadnt", "mustnt", "without")
 
 _LETTERS = r"\p{L}+"
 
@@ -76,7 +77,10 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, alpha: float = ALPHA)
         "review_id", "restaurant_id", "text_snippet",
         F.least(F.size(F.split("text_snippet", "!", -1)) - 1, F.lit(4)).alias("__bangs"),
         (F.col("text_snippet") != F.upper("text_snippet")).alias("__mixed"))
-    j = _with_lexicon(texts, lexicon).withColumn("__raw", _tokens(F.col("text_snippet")))
+    # contractions stay whole here ("wasn't" negates), while a final 's is no part of its word
+    words = F.regexp_extract_all(F.regexp_replace("text_snippet", r"(?i)['\u2019]s(?!\p{L})", ""),
+                                 F.lit(r"(\p{L}+(?:['\u2019]\p{L}+)*)"), 1)
+    j = _with_lexicon(texts, lexicon).withColumn("__raw", F.transform(words, lambda w: F.regexp_replace(w, r"['\u2019]", "")))
     j = j.withColumn("__low", F.transform("__raw", F.lower))
     # per token, once: its valence, the shift it gives later words and whether it negates them
     j = j.withColumns({

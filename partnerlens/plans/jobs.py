@@ -8,7 +8,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlens.config import SPARSE_COLUMNS
 from partnerlens.operators import bookings as bk
 from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
@@ -312,7 +311,7 @@ def export_priority_list(spark: SparkSession, base: str, out_root: str | None =
     """The downloadable priority list, written as one quoted CSV file; returns the written rows."""
     rows = pf.priority_list(portfolio_view(spark, base))
     root = out_root or new_run_dir(spark, "exports")
-    path = sinks.write_single_csv(rows, root, "priority_list")
+    path = sinks.write_single_csv(rows, root, "priority_list", order="rank")
     return spark.read.schema("rank bigint, name string, segment string, score double, cuisine string, region string") \
         .option("header", True).option("escape", '"').option("multiLine", True).csv(path)
 
@@ -424,12 +423,13 @@ def social_score_portfolio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_portfolio(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
-    """Stage four: master, external signals and sentiment merged and scored; published."""
+    """Stage four: master, map ratings and sentiment merged and scored; published.
+
+    The signals matched by name cover too few restaurants to score on and are left to ``social_score_portfolio``.
+    """
     m = stages.master_table(spark, base)
-    signals = external_signals(spark, base, m).drop("restaurant_name_en", "gmaps_rating", "gmaps_reviews")
     sentiment = rv.sentiment_summary(rv.score_reviews(_t(spark, base, "reviews"), _t(spark, base, "lexicon")))
     rows = stages.with_sentiment(stages.with_map_signals(m, _t(spark, base, "map_ratings")), sentiment)
-    rows = rows.join(signals, "restaurant_id", "left").drop(*SPARSE_COLUMNS)
     scored = sc.score_all(rows)
     root = out_root or new_run_dir(spark, "published")
     return spark.read.parquet(sinks.publish_table(scored, root, "scored_portfolio"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from partnerlens.session import new_run_dir
+from partnerlens.sources.sinks import publish_table
 from partnerlens.sources.tables import read_table
 from partnerlens.streaming import streams, upserts
 
@@ -33,9 +34,13 @@ def review_intake_stream(spark: SparkSession, base: str, root: str | None = None
 
 
 def ingest_bookings(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """The typed booking table, written partitioned by reservation month and read back."""
+    """The typed booking table, written partitioned by reservation month and read back.
+
+    Row and unreadable-revenue counts are published beside it, under ``<target>_reports/unreadable_revenue``.
+    """
     target = target or new_run_dir(spark, "tables/bookings_typed")
-    typed, _report = upserts.ingest_bookings(read_table(spark, base, "bookings"), target)
+    typed, report = upserts.ingest_bookings(read_table(spark, base, "bookings"), target)
+    publish_table(report, f"{target}_reports", "unreadable_revenue")
     return typed.select("src_order", "id", "restaurant_id", "revenue_cents", "revenue_readable", "guests",
                         "no_show", "is_temporary", "date", "created_at", "status", "is_seat_lock", "channel",
                         "old_reservation_id", "new_reservation_id")
@@ -44,7 +49,8 @@ def ingest_bookings(spark: SparkSession, base: str, target: str | None = None) -
 def booking_current_state(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """One current row per booking after merging the delivered export by booking id."""
     root = root or new_run_dir(spark, "tables/booking_state")
-    upserts.merge_booking_batch(read_table(spark, base, "bookings"), f"{base}/bookings.parquet", root)
+    batch = read_table(spark, base, "bookings")
+    upserts.merge_booking_batch(batch, upserts.content_id({"bookings": batch}), root)
     return upserts.current_bookings(spark, root)
 
 
@@ -52,7 +58,7 @@ def master_upsert(spark: SparkSession, base: str, root: str | None = None) -> Da
     """The stored master after merging the delivered raw tables as one batch."""
     root = root or new_run_dir(spark, "tables/master_store")
     batch = {n: read_table(spark, base, n) for n in upserts.MASTER_INPUTS}
-    upserts.apply_master_batch(spark, batch, base, root)
+    upserts.apply_master_batch(spark, batch, upserts.content_id(batch), root)
     return upserts.stored_master(spark, root).select(
         "restaurant_id", "total_revenue", "total_bookings", "kol_views", "web_views", "kol_engagement_rate",
         "restaurant_name_en")

@@ -32,7 +32,8 @@ def publish_table(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).option("quoteAll", False).option("escape", '"').csv(target)
+        (writer.option("header", True).option("quoteAll", False).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(target))
     elif fmt == "json":
         writer.json(target)
     else:
@@ -57,9 +58,10 @@ def latest_published(spark: SparkSession, root: str, name: str) -> str | None:
     return best[1] if best else None
 
 
-def write_single_csv(df: DataFrame, root: str, name: str) -> str:
-    """Write one headered, standard-quoted CSV file (a header even when ``df`` is empty)."""
-    return publish_table(df.coalesce(1), root, name, fmt="csv")
+def write_single_csv(df: DataFrame, root: str, name: str, order: str | None = None) -> str:
+    """Write one headered, standard-quoted CSV file (a header even when ``df`` is empty), sorted by ``order``."""
+    one = df.coalesce(1)
+    return publish_table(one.sortWithinPartitions(order) if order else one, root, name, fmt="csv")
 
 
 def write_single_json(df: DataFrame, root: str, name: str) -> str:

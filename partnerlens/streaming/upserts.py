@@ -50,9 +50,28 @@ def _applied(spark: SparkSession, root: str) -> dict[str, int]:
     return {r["batch_id"]: r["version"] for r in _ledger(spark, root).collect()}
 
 
-def _next_version(spark: SparkSession, root: str) -> int:
+def _next_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> int:
+    """A version that no attempt has used, finished or not. Only the ledger makes a version count."""
+    used = [v for t in ("ledger", *tables) if (v := state.latest_version(spark, f"{root}/{t}")) is not None]
+    return max(used, default=-1) + 1
+
+
+def _stored(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    """A table as of the last batch in the ledger; what a stopped attempt left behind is not seen."""
     v = state.latest_version(spark, f"{root}/ledger")
-    return 0 if v is None else v + 1
+    if v is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(state.version_path(f"{root}/{table}", v))
+
+
+def content_id(tables: dict[str, DataFrame]) -> str:
+    """Identifies a delivery by its rows, wherever it lies and however it is partitioned."""
+    parts = []
+    for name, df in sorted(tables.items()):
+        row = df.select(F.xxhash64(*df.columns).alias("h")).agg(
+            F.count(F.lit(1)), F.bit_xor("h"), F.sum(F.pmod("h", F.lit(1_000_000_007)))).first()
+        parts.append(":".join([name, *map(str, row)]))
+    return "|".join(parts)
 
 
 def merge_booking_batch(batch: DataFrame, batch_id: str, root: str) -> bool:
@@ -61,14 +80,14 @@ def merge_booking_batch(batch: DataFrame, batch_id: str, root: str) -> bool:
     spark = batch.sparkSession
     if batch_id in _applied(spark, root):
         return False
-    version = _next_version(spark, root)
+    version = _next_version(spark, root, ("current",))
     row = F.struct("src_order", "restaurant_id", normalized_status("status").alias("status"), "revenue", "date",
                    "old_reservation_id", "new_reservation_id")
     delta = batch.groupBy("id").agg(F.max_by(row, F.col("src_order")).alias("r"), F.count(F.lit(1)).alias("n"))
     delta = delta.select("id", "r.restaurant_id", "r.status", "r.revenue", "r.date", "r.old_reservation_id",
                          "r.new_reservation_id", F.col("r.src_order").alias("latest_src_order"),
                          F.col("n").alias("rows_seen"))
-    prev = state.read_latest(spark, f"{root}/current", CURRENT_SCHEMA)
+    prev = _stored(spark, root, "current", CURRENT_SCHEMA)
     both = prev.unionByName(delta)
     best = F.struct("latest_src_order", "restaurant_id", "status", "revenue", "date", "old_reservation_id",
                     "new_reservation_id")
@@ -84,9 +103,7 @@ def merge_booking_batch(batch: DataFrame, batch_id: str, root: str) -> bool:
 
 def current_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The stored current state with edit detection: a canceled booking whose successor id exists."""
-    v = state.latest_version(spark, f"{root}/ledger")
-    cur = spark.read.schema(CURRENT_SCHEMA).parquet(state.version_path(f"{root}/current", v)) if v is not None \
-        else spark.createDataFrame([], CURRENT_SCHEMA)
+    cur = _stored(spark, root, "current", CURRENT_SCHEMA)
     ids = cur.select(F.col("id").alias("__succ"))
     linked = cur.filter((F.col("status") == "canceled") & F.col("new_reservation_id").isNotNull()) \
         .select("id", "new_reservation_id").join(ids, F.col("new_reservation_id") == F.col("__succ"), "left_semi") \
@@ -102,18 +119,20 @@ def current_bookings(spark: SparkSession, root: str) -> DataFrame:
 MASTER_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views")
 
 
-def _stored_inputs(spark: SparkSession, root: str, version: int | None) -> dict[str, DataFrame]:
+def _stored_inputs(spark: SparkSession, root: str, applied: set[int]) -> dict[str, DataFrame]:
+    """Raw rows of the given batches."""
     out = {}
     for name in MASTER_INPUTS:
         path = f"{root}/inputs/{name}"
-        versions = [v for v in state.complete_versions(spark, path) if version is not None and v <= version]
+        versions = [v for v in state.complete_versions(spark, path) if v in applied]
         out[name] = spark.read.parquet(path).filter(F.col("v").isin(versions)).select(*SCHEMAS[name].fieldNames()) \
             if versions else spark.createDataFrame([], SCHEMAS[name])
     return out
 
 
-def _touched_ids(batch: dict[str, DataFrame], all_inputs: dict[str, DataFrame]) -> DataFrame:
-    """Restaurants whose master row can change with this batch."""
+def _touched_ids(batch: dict[str, DataFrame], before: dict[str, DataFrame],
+                 all_inputs: dict[str, DataFrame]) -> DataFrame:
+    """Restaurants whose master row can change with this batch, those that lose a slug to another included."""
     from partnerlens.functions.parsing import whole_number_id
     from partnerlens.operators.web import catalog_slugs, path_totals
     from partnerlens.functions.text import slug_from_path
@@ -128,7 +147,7 @@ def _touched_ids(batch: dict[str, DataFrame], all_inputs: dict[str, DataFrame])
             ids.append(batch[dim].select("restaurant_id"))
     if batch.get("partner_catalog") is not None:
         ids.append(batch["partner_catalog"].select(F.col("id").alias("restaurant_id")))
-        ids.append(catalog_slugs(all_inputs["partner_catalog"]).select("restaurant_id"))
+        ids += [catalog_slugs(c["partner_catalog"]).select("restaurant_id") for c in (before, all_inputs)]
     if batch.get("posts") is not None:
         ids.append(batch["posts"].select(whole_number_id("restaurant_code").alias("restaurant_id")))
     if batch.get("page_views") is not None:
@@ -147,13 +166,14 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
     batch touches (their facts filtered by a semi join) and replace those rows in the stored table.
     Returns False when the batch was already applied.
     """
-    if batch_id in _applied(spark, root):
+    applied = _applied(spark, root)
+    if batch_id in applied:
         return False
-    version = _next_version(spark, root)
+    version = _next_version(spark, root, ("master", *(f"inputs/{name}" for name in MASTER_INPUTS)))
     for name, df in batch.items():
         state.write_version(df.select(*SCHEMAS[name].fieldNames()), f"{root}/inputs/{name}", version)
-    inputs = _stored_inputs(spark, root, version)
-    touched = _touched_ids(batch, inputs)
+    inputs = _stored_inputs(spark, root, {*applied.values(), version})
+    touched = _touched_ids(batch, _stored_inputs(spark, root, set(applied.values())), inputs)
     from partnerlens.functions.parsing import whole_number_id
     from partnerlens.operators.web import catalog_slugs
     from partnerlens.functions.text import slug_from_path
@@ -172,9 +192,7 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
         .join(slugs.select("slug"), "slug", "left_semi").drop("slug"),
     }
     fresh = build_master(*(focused[n] for n in MASTER_INPUTS)).join(touched, "restaurant_id", "left_semi")
-    prev_v = state.latest_version(spark, f"{root}/master")
-    prev = spark.read.parquet(state.version_path(f"{root}/master", prev_v)) if prev_v is not None \
-        else spark.createDataFrame([], fresh.schema)
+    prev = _stored(spark, root, "master", fresh.schema)
     merged = prev.join(touched, "restaurant_id", "left_anti").unionByName(fresh)
     state.write_version(merged.select(*MASTER_COLUMNS), f"{root}/master", version)
     ledger = _ledger(spark, root).unionByName(spark.createDataFrame([(batch_id, version)], LEDGER_SCHEMA))
@@ -183,5 +201,5 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
 
 
 def stored_master(spark: SparkSession, root: str) -> DataFrame:
-    v = state.latest_version(spark, f"{root}/master")
+    v = state.latest_version(spark, f"{root}/ledger")
     return spark.read.parquet(state.version_path(f"{root}/master", v))
