@@ -1,11 +1,14 @@
 """Shared stage tables: the master, the scored and labelled portfolio and the serving view.
 
-Each is materialised once per job to the session's checkpoint folder (reliable storage, lineage cut), so
-the many population statistics computed over it never re-run the joins and shuffles upstream.
+Each is published once per set of raw inputs under the session's work folder. Every later job over the same
+inputs, dashboard queries above all, reads it back instead of scanning and joining the raw tables again; changed
+inputs or code give new tables.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,8 @@ from partnerlens.operators import entities as ent
 from partnerlens.operators import features as feat
 from partnerlens.operators import portfolio as pf
 from partnerlens.operators import scoring as sc
-from partnerlens.session import cut_lineage
+from partnerlens.session import cut_lineage, work_root
+from partnerlens.sources import sinks
 from partnerlens.sources.tables import optional_table, read_table
 
 MASTER_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views")
@@ -23,10 +27,21 @@ def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
+def published(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The stage table ``name`` of these raw inputs, built and published if no job has done so yet."""
+    from partnerlens.plans.ml_jobs import input_fingerprint
+
+    root = f"{work_root(spark)}/stages/{input_fingerprint(spark, base, (*MASTER_INPUTS, 'map_ratings'))}"
+    path = sinks.latest_published(spark, root, name) or sinks.publish_table(build(), root, name)
+    return spark.read.parquet(path)
+
+
 def master_table(spark: SparkSession, base: str, materialise: bool = True) -> DataFrame:
     """The integrated master (29 columns, one row per restaurant)."""
-    m = ent.build_master(*(read(spark, base, n) for n in MASTER_INPUTS))
-    return cut_lineage(m) if materialise else m
+    def build() -> DataFrame:
+        return ent.build_master(*(read(spark, base, n) for n in MASTER_INPUTS))
+
+    return published(spark, base, "master", build) if materialise else build()
 
 
 def with_map_signals(master: DataFrame, map_ratings: DataFrame) -> DataFrame:
@@ -56,15 +71,20 @@ def label_rows(master_scored: DataFrame) -> DataFrame:
 def scored_portfolio(spark: SparkSession, base: str, sentiment: DataFrame | None = None,
                      master: DataFrame | None = None) -> DataFrame:
     """Master rows with map signals, all rule scores, ratios, codes and the rule label, materialised."""
-    m = master if master is not None else master_table(spark, base)
-    rows = with_sentiment(with_map_signals(m, read(spark, base, "map_ratings")), sentiment)
-    return cut_lineage(label_rows(sc.score_all(rows)))
+    def build() -> DataFrame:
+        m = master if master is not None else master_table(spark, base)
+        rows = with_sentiment(with_map_signals(m, read(spark, base, "map_ratings")), sentiment)
+        return label_rows(sc.score_all(rows))
+
+    own = sentiment is None and master is None
+    return published(spark, base, "scored", build) if own else cut_lineage(build())
 
 
 def serving_view(spark: SparkSession, base: str, scored: DataFrame | None = None) -> DataFrame:
     """The serving view of the dashboards, ranked and materialised once."""
-    s = scored if scored is not None else scored_portfolio(spark, base)
-    return cut_lineage(pf.portfolio_view(s))
+    if scored is not None:
+        return cut_lineage(pf.portfolio_view(scored))
+    return published(spark, base, "view", lambda: pf.portfolio_view(scored_portfolio(spark, base)))
 
 
 def optional(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from partnerlens.functions.text import name_similarity
 from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
+from partnerlens.plans import jobs
 from partnerlens.sources import sinks
 from partnerlens.streaming import state, upserts
 from tests.conftest import assert_frames_equal
@@ -79,6 +81,17 @@ def test_unlisted_restaurant_has_no_tags_or_rating(spark):
     assert row["restaurant_id"] == 5 and row["primary_cuisine"] is None and row["weighted_rating_score"] is None
 
 
+def test_dashboard_queries_share_one_published_view(spark, sf001, tmp_path):
+    base = shutil.copytree(sf001, tmp_path / "tables", copy_function=shutil.copyfile)
+    first = jobs.portfolio_view(spark, str(base))
+    again = jobs.portfolio_kpis(spark, str(base))
+    assert again.inputFiles() and set(again.inputFiles()) <= set(first.inputFiles())
+    listings = spark.read.parquet(f"{sf001}/listings.parquet")
+    extra = listings.limit(1).withColumn("restaurant_id", F.lit(987654321).cast("bigint"))
+    listings.unionByName(extra).toPandas().to_parquet(base / "listings.parquet")
+    assert jobs.portfolio_view(spark, str(base)).count() == first.count() + 1
+
+
 def test_csv_export_keeps_edge_spaces_and_order(spark, tmp_path):
     rows = [(i, f"  name {i} " if i % 2 else None) for i in range(40, 0, -1)]
     path = sinks.write_single_csv(spark.createDataFrame(rows, "rank bigint, name string").repartition(4), str(tmp_path), "list", order="rank")
