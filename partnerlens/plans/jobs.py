@@ -18,6 +18,7 @@ from partnerlens.operators import profiling as prof
 from partnerlens.operators import ranking
 from partnerlens.operators import reviews as rv
 from partnerlens.operators import scoring as sc
+from partnerlens.operators import trends
 from partnerlens.operators import web
 from partnerlens.plans import stages
 from partnerlens.session import new_run_dir
@@ -492,3 +493,26 @@ def profile_inputs(spark: SparkSession, base: str, out_root: str | None = None)
         path = sinks.publish_table(df, root, name)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "profile string, path string, rows bigint")
+
+
+# ---- reports over time ------------------------------------------------------------------------------------
+
+def monthly_momentum(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly bookings per restaurant against the same season a year earlier, ranked by growth."""
+    return trends.monthly_momentum(_t(spark, base, "bookings"))
+
+
+def traffic_booking_lag(spark: SparkSession, base: str) -> DataFrame:
+    """Whether bookings follow page views, per restaurant, and after how many weeks."""
+    return trends.traffic_booking_lag(_t(spark, base, "bookings"), _t(spark, base, "page_views"),
+                                      _t(spark, base, "partner_catalog"))
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each month's diners who book again at the same restaurant."""
+    return trends.cohort_retention(_t(spark, base, "bookings"), _t(spark, base, "booking_diners"))
+
+
+def segment_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Restaurants that moved between segments from one prediction snapshot to the next."""
+    return trends.segment_drift(_t(spark, base, "prediction_snapshots"))

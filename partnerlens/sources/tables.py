@@ -48,6 +48,12 @@ SCHEMAS: dict[str, T.StructType] = {
         ("src_order", _L),
     ),
     "lexicon": _schema(("token", _S), ("valence", _D)),
+    "booking_diners": _schema(("booking_id", _L), ("diner_id", _L)),
+    "prediction_snapshots": _schema(
+        ("prediction_id", _L), ("snapshot_date", _TS), ("restaurant_id", _L), ("target_label", _S),
+        ("ml_predicted_segment", _S), ("prob_declining", _D), ("prob_stable", _D), ("prob_rising", _D),
+        ("prob_hidden_gem", _D), ("ml_priority_score", _D),
+    ),
 }
 
 # Text columns that tag rows fill with 'Unknown'.

@@ -10,6 +10,7 @@ from partnerlens.operators import influencers as inf
 from partnerlens.operators import profiling as prof
 from partnerlens.operators import reference_sql as ref
 from partnerlens.operators import reviews as rv
+from partnerlens.operators import trends
 from partnerlens.operators import web
 from partnerlens.plans import jobs
 from tests.conftest import assert_frames_equal, duck
@@ -65,6 +66,10 @@ CASES = [
     (jobs.traffic_histogram, ref.TRAFFIC_HISTOGRAM_SQL, "bin"),
     (jobs.fuzzy_name_match, ref.FUZZY_NAME_MATCH_SQL, "hashtag"),
     (jobs.hashtag_engagement, ref.HASHTAG_ENGAGEMENT_SQL, "matched_name"),
+    (jobs.monthly_momentum, trends.MONTHLY_MOMENTUM_SQL, ["restaurant_id", "month"]),
+    (jobs.traffic_booking_lag, trends.TRAFFIC_BOOKING_LAG_SQL, ["restaurant_id", "lag_weeks"]),
+    (jobs.cohort_retention, trends.COHORT_RETENTION_SQL, ["restaurant_id", "cohort_month"]),
+    (jobs.segment_drift, trends.SEGMENT_DRIFT_SQL, ["from_segment", "to_segment"]),
 ]
 
 
