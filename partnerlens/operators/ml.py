@@ -4,7 +4,7 @@ Training data stays a distributed DataFrame; only fitted models and small metric
 matrix of at most classes x classes cells) reach the driver. MLlib's GBT is binary, so a four-class model
 is one binary model per present class (fitted concurrently from a thread pool, which Spark schedules as
 independent jobs); each margin m becomes 1 / (1 + exp(-2m)) and the four are normalised to sum to 1. A
-class absent from the training rows gets probability 0.
+class absent from the training rows gets probability 0. Forests handle all classes in one model.
 """
 
 from __future__ import annotations
@@ -16,16 +16,17 @@ from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
 from partnerlens.operators.ranking import exact_quantiles, global_rank
-from partnerlens.session import cut_lineage
+from partnerlens.session import cut_lineage, new_run_dir
 
 SENTINEL = -1.0e9  # stands in for a missing feature value, below every real value
 NOMINAL_LEVELS = {"region_encoded": 10, "cuisine_encoded": 8}
 MAX_PARALLEL_FITS = 16
+ALL_CLASSES = -1  # key of a model that tells all classes apart by itself
 
 
 def label_index(col: str = "target_label") -> Column:
@@ -125,6 +126,11 @@ class MulticlassModel:
             parts.append(vector_to_array(F.col(f"__p{k}"))[1])
             out = out.drop(f"__pred{k}", f"__raw{k}")
         raw = F.array(*parts)
+        if ALL_CLASSES in self.models:
+            forest = self.models[ALL_CLASSES].copy().setFeaturesCol(features).setPredictionCol("__pred0")
+            out = forest.setRawPredictionCol("__raw0").setProbabilityCol("__p0").transform(out).drop("__pred0", "__raw0")
+            known = vector_to_array(F.col("__p0"))  # ends with the highest class seen in training
+            raw = F.array(*[F.coalesce(F.get(known, F.lit(k)), F.lit(0.0)) for k in range(self.n_classes)])
         total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
         probs = F.transform(raw, lambda x: F.when(total > 0, x / total).otherwise(F.lit(1.0 / self.n_classes)))
         out = out.withColumn("__probs", probs)
@@ -162,9 +168,13 @@ def training_partitions(rows: int) -> int:
 
 def multiclass_jobs(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
                     features: str = "features", rows: int | None = None) -> tuple[list[int], list[tuple]]:
-    """One binary fit per class present in ``train``: (class list, fit jobs), on partitions sized by rows."""
-    classes = present_classes(train, label)
+    """The fits of one model, on partitions sized by rows: (class list, fit jobs), one per class present in ``train``
+    for boosted trees and a single one for a forest."""
     train = train.coalesce(training_partitions(train.count() if rows is None else rows))
+    if kind == "forest":
+        est = _binary(kind, p).setFeaturesCol(features).setLabelCol("label")
+        return [ALL_CLASSES], [(est, train.select(features, F.col(label).cast("double").alias("label")))]
+    classes = present_classes(train, label)
     jobs = []
     for k in classes:
         data = train.select(features, (F.col(label) == float(k)).cast("double").alias("label"))
@@ -180,6 +190,20 @@ def fit_multiclass(train: DataFrame, p: BoostedParams, kind: str = "gbt", label:
     return MulticlassModel(dict(zip(classes, fitted)), kind=kind)
 
 
+def split_gains(spark: SparkSession, model, n_features: int) -> list[float]:
+    """Total split gain per feature: over all splits of all trees, the fall in impurity times the rows split.
+
+    The fitted trees are stored as a table of nodes and summed there.
+    """
+    path = new_run_dir(spark, "models")
+    model.save(path)
+    node = F.col("nodeData")
+    rows = (spark.read.parquet(f"{path}/data").where(node["leftChild"] >= 0)
+            .groupBy(node["split"]["featureIndex"].alias("feature")).agg(F.sum(node["gain"] * node["rawCount"]).alias("gain")))
+    gains = {r["feature"]: r["gain"] for r in rows.collect()}
+    return [gains.get(i, 0.0) for i in range(n_features)]
+
+
 def confusion(pred: DataFrame, label: str = "label", prediction: str = "__pred") -> dict[tuple[int, int], int]:
     """Confusion counts: at most classes x classes cells."""
     rows = pred.groupBy(F.col(label).cast("int").alias("l"), F.col(prediction).cast("int").alias("p")).count().collect()

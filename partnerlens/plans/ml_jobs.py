@@ -287,13 +287,13 @@ def _survivors(df: DataFrame) -> list[str]:
 
 def prune_by_gain(spark: SparkSession, base: str, rounds: int = GAIN_ROUNDS, q: float = GAIN_QUANTILE,
                   rows: DataFrame | None = None) -> DataFrame:
-    """Second pass: drop features whose split-gain importance (averaged over the one-vs-rest models) is at
+    """Second pass: drop features whose total split gain (averaged over the one-vs-rest models) is at
     or below the q-quantile of all gains; region and cuisine codes are always kept."""
     rows = rows if rows is not None else _selection_rows(spark, base)
     feats = _survivors(prune_correlated(spark, base, rows=rows)) + list(C.CATEGORICAL_FEATURES)
     data = cut_lineage(ml.assemble(rows, feats))
     model = ml.fit_multiclass(data, ml.BoostedParams(rounds=rounds))
-    imps = np.mean([m.featureImportances.toArray() for m in model.models.values()], axis=0)
+    imps = np.mean([ml.split_gains(spark, m, len(feats)) for m in model.models.values()], axis=0)
     threshold = float(np.quantile(imps, q)) if len(imps) else 0.0
     out = [(f, float(g), bool(g > threshold or f in C.CATEGORICAL_FEATURES)) for f, g in zip(feats, imps)]
     return spark.createDataFrame(out, "feature string, gain double, kept boolean")
@@ -355,10 +355,11 @@ def _cv_macro_f1(rows: DataFrame, feats: list[str], configs: list[tuple[str, ml.
     return out
 
 
-def compare_models(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None) -> DataFrame:
+def compare_models(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
+                   feats: list[str] | None = None) -> DataFrame:
     """Mean five-fold macro F1 of a forest and three boosted-tree variants (one on one-hot input)."""
     rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = _survivors(prune_by_permutation(spark, base, rows=rows))
+    feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
     hot_rows = feat.one_hot(rows)
     hot_feats = [f for f in feats if f not in C.CATEGORICAL_FEATURES] + \
         [f"region_{i}" for i in range(1, 10)] + [f"cuisine_{i}" for i in range(1, 8)]
@@ -460,7 +461,7 @@ def soft_vote(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: Dat
     feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
     tuned = tuned if tuned is not None else tune_model(spark, base, rounds, rows, feats, derived=derived)
     best = tuned.filter("best").orderBy("learner").collect()
-    data = cut_lineage(ml.assemble(rows, feats))
+    data = cut_lineage(ml.assemble(ml.clip(rows, ml.fold_caps(rows)), feats))
     plans = [ml.multiclass_jobs(data, _learner_params(b["learner"], b["learning_rate"], b["max_depth"],
                                                       b["column_fraction"], rounds)) for b in best]
     fitted = ml.fit_many([j for _c, jobs in plans for j in jobs])
@@ -489,6 +490,7 @@ def select_and_tune_models(spark: SparkSession, base: str, out_root: str | None
     tuned = tune_model(spark, base, rounds, rows, feats, derived=True)
     votes = soft_vote(spark, base, rounds, rows, tuned, feats)
     root = out_root or new_run_dir(spark, "published")
+    sinks.publish_table(compare_models(spark, base, rounds, rows, feats), root, "learner_comparison")
     sinks.publish_table(tuned, root, "tuning_grid")
     return spark.read.parquet(sinks.publish_table(votes, root, "soft_vote_predictions"))
 
@@ -512,7 +514,7 @@ def build_ml_features(spark: SparkSession, base: str, out_root: str | None = Non
             "facilities", "primary_place", "places", "hashtags", "restaurant_name_en", "restaurant_name_th",
             "extracted_location", "total_revenue", "total_bookings", "total_guests", "total_no_shows",
             "total_temporary_bookings", "avg_revenue_per_booking", "no_show_rate", "internal_score",
-            "validation_status"]
+            "validation_status", "velocity_ratio", "reviews_yoy_30d"]
     out = rows.drop(*drop)
     root = out_root or new_run_dir(spark, "published")
     return spark.read.parquet(sinks.publish_table(out, root, "ml_features"))

@@ -141,35 +141,31 @@ TRAFFIC_SCHEMA = T.StructType([
 ])
 
 
-def _upsert(updates: DataFrame, epoch: int, root: str, keys: list[str], schema: T.StructType) -> None:
-    spark = updates.sparkSession
+def _traffic_batch(batch: DataFrame, epoch: int, root: str) -> None:
+    """Add one batch's daily sums to the stored table. A batch replayed after a restart is already in it."""
+    spark = batch.sparkSession
     if state.has_version(spark, root, epoch):
         return
-    prev = state.read_latest(spark, root, schema)
-    merged = prev.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*schema.fieldNames()))
+    keys = ["restaurant_id", "day"]
+    delta = batch.groupBy(*keys).agg(F.coalesce(F.sum("screen_page_views"), F.lit(0)).cast("bigint").alias("web_views"),
+                                     F.coalesce(F.sum("purchase_revenue"), F.lit(0.0)).alias("web_revenue"))
+    merged = state.read_latest(spark, root, TRAFFIC_SCHEMA).unionByName(delta).groupBy(*keys).agg(
+        F.sum("web_views").alias("web_views"), F.sum("web_revenue").alias("web_revenue"))
     state.write_version(merged, root, epoch)
 
 
 def run_page_traffic_stream(spark: SparkSession, source: str, catalog: DataFrame, root: str,
-                            glob: str | None = None, lateness: str = "31 days",
-                            max_files: int | None = None) -> DataFrame:
+                            glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Daily views and purchase revenue per restaurant from the analytics feed read as a stream.
 
-    The static slug lookup joins each micro-batch; the windowed aggregate keeps state for ``lateness``
-    behind the newest day seen, so rows up to that late still count, and older state is dropped.
+    The static slug lookup joins each micro-batch, whose daily sums are added to the stored ones, so rows count
+    however late they arrive.
     """
-    slugs = catalog_slugs(catalog)
     stream = read_stream(spark, source, "page_views", glob, max_files)
     hits = stream.withColumn("slug", slug_from_path("page_path")).filter(
-        F.col("slug").isNotNull() & (F.col("slug") != "")).join(slugs, "slug")
-    dated = hits.withColumn("day", F.to_date("view_date")).withColumn("__event", F.col("day").cast("timestamp"))
-    agg = (dated.withWatermark("__event", lateness)
-           .groupBy("restaurant_id", "day", "__event")
-           .agg(F.coalesce(F.sum("screen_page_views"), F.lit(0)).cast("bigint").alias("web_views"),
-                F.coalesce(F.sum("purchase_revenue"), F.lit(0.0)).alias("web_revenue"))
-           .select("restaurant_id", "day", "web_views", "web_revenue"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(
-        lambda df, epoch: _upsert(df, epoch, f"{root}/daily", ["restaurant_id", "day"], TRAFFIC_SCHEMA))
+        F.col("slug").isNotNull() & (F.col("slug") != "")).join(catalog_slugs(catalog), "slug")
+    dated = hits.select("restaurant_id", F.to_date("view_date").alias("day"), "screen_page_views", "purchase_revenue")
+    writer = dated.writeStream.foreachBatch(lambda df, epoch: _traffic_batch(df, epoch, f"{root}/daily"))
     _run(writer, f"{root}/checkpoint")
     return state.read_latest(spark, f"{root}/daily", TRAFFIC_SCHEMA)
 

@@ -62,3 +62,21 @@ def test_absent_class_gets_zero_probability(spark):
     model = ml.fit_multiclass(data, ml.BoostedParams(rounds=2, max_depth=2, column_fraction=1.0))
     probs = model.predict(data).select("__probs").toPandas()["__probs"]
     assert all(p[2] == 0 and p[3] == 0 for p in probs)
+
+
+def test_forest_is_one_model_for_all_classes(spark):
+    data = spark.createDataFrame([(float(i % 3), Vectors.dense([float(i % 3), 1.0])) for i in range(60)],
+                                 ["label", "features"])
+    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=5, max_depth=3, column_fraction=1.0), kind="forest")
+    pred = model.predict(data).select("__probs", "__pred", "label").toPandas()
+    assert len(model.models) == 1
+    assert (pred["__pred"] == pred["label"]).all()
+    assert all(len(p) == 4 and p[3] == 0 and np.isclose(sum(p), 1) for p in pred["__probs"])
+
+
+def test_split_gain_weighs_the_rows_that_a_split_parts(spark):
+    """One split separates the classes: the labels' variance (as -1 and 1) falls from 1 to 0 over all 80 rows."""
+    data = spark.createDataFrame([(float(i % 2), Vectors.dense([1.0, float(i % 2)])) for i in range(80)],
+                                 ["label", "features"])
+    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=1, max_depth=1, column_fraction=1.0)).models[1]
+    assert np.allclose(ml.split_gains(spark, model, 2), [0.0, 80.0])

@@ -80,3 +80,16 @@ def test_review_intake_quarantine(spark, sf001):
     bad = streams.quarantined_reviews(spark, root)
     assert bad.count() > 0 and set(r[0] for r in bad.select("reason").distinct().collect()) <= {
         "null restaurant_id", "unparsed review_date"}
+
+
+def test_page_traffic_counts_rows_however_late_and_resumes_after_a_stop(spark, sf001):
+    """The newest days come first, so every later batch is weeks late."""
+    src = tempfile.mkdtemp(prefix="views-src-")
+    root = tempfile.mkdtemp(prefix="views-state-")
+    catalog = read_table(spark, sf001, "partner_catalog")
+    _split_into_files(spark, read_table(spark, sf001, "page_views"), src, 4, F.col("view_date").desc())
+    streams.run_page_traffic_stream(spark, src + "/part00[12]", catalog, root)
+    daily = streams.run_page_traffic_stream(spark, src + "/part*", catalog, root, max_files=1)
+    assert daily.count() == daily.select("restaurant_id", "day").distinct().count()
+    totals = daily.groupBy("restaurant_id").agg(F.sum("web_views").alias("web_views"), F.sum("web_revenue").alias("web_revenue"))
+    assert_frames_equal(totals.toPandas(), jobs.web_traffic(spark, sf001).toPandas(), "restaurant_id")
