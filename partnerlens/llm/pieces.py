@@ -109,14 +109,15 @@ class PieceEncoder:
                 j += 1
 
     def learn(self, words: Iterable[str]) -> None:
-        """Encode words and remember their ids.
+        """Encode words, given without the space before them, and remember their ids.
 
         ``last`` and ``size`` hold, for each prefix of a word, its last token and that token's length. They depend on
         the prefix alone, so in sorted order a word starts from what it shares with the one before.
         """
         start, unknown, alone = self.START, self.START + 1, self.letters
         before, last, size = "", [start], [0]
-        for word in sorted(words):
+        for key in sorted(words):
+            word = SPACE + key
             shared, most = 0, min(len(word), len(before))
             while shared < most and word[shared] == before[shared]:
                 shared += 1
@@ -146,20 +147,28 @@ class PieceEncoder:
                 else:
                     out.append(last[end] if last[end] >= 0 else self.ids[word[end - 1]])
                 end -= size[end]
-            self.words[word] = tuple(out[::-1])
+            self.words[key] = tuple(out[::-1])
             before = word
 
     def encode_all(self, texts: Iterable[str | None]) -> list[list[int]]:
         """Token ids of each text, without begin or end marks; empty and null texts have none."""
-        split = [_WORDS.findall(SPACE + t.replace(" ", SPACE)) if t else [] for t in texts]
+        split = [split_words(t) for t in texts]
         if len(self.words) >= CACHE:
             self.words.clear()
         self.learn(set(chain.from_iterable(split)).difference(self.words))
         return [list(chain.from_iterable(map(self.words.__getitem__, words))) for words in split]
 
 
-#: No piece holds a space after another character, so words are encoded one by one.
-_WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: No piece holds a space after another character, so words are encoded one by one, each with the spaces before it.
+_WORDS = re.compile(f"{SPACE}({SPACE}*[^{SPACE}]+|{SPACE}*)")
+
+
+def split_words(text: str | None) -> list[str]:
+    """Words of a text, each without the one space that stands before every word; further spaces stay, as marks."""
+    if not text:
+        return []
+    words = text.split(" ")
+    return _WORDS.findall(SPACE + text.replace(" ", SPACE)) if "" in words or SPACE in text else words
 
 
 def read_model(spark: SparkSession, path: str) -> bytes:
