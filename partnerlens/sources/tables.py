@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _L, _I, _S, _D, _B = T.LongType(), T.IntegerType(), T.StringType(), T.DoubleType(), T.BooleanType()
@@ -61,6 +62,20 @@ TAG_TEXT_COLUMNS = ("primary_cuisine", "secondary_cuisines", "primary_dining_sty
                     "facilities", "primary_place", "places", "hashtags")
 
 
+#: Cells that stand for a missing value in CSV exports, besides empty ones.
+MISSING_CELLS = ("N/A", "NA", "n/a", "nan", "NaN", "null", "NULL", "None", "#N/A")
+
+
+def _typed_cell(field: T.StructField) -> Column:
+    """A text cell as its declared type; null where it is missing or cannot be read. Lists are JSON or Python text."""
+    cell = F.when(~F.col(field.name).isin(*MISSING_CELLS), F.col(field.name))
+    if isinstance(field.dataType, T.ArrayType):
+        cell = F.from_json(F.regexp_replace(F.lower(cell), "none", "null"), field.dataType)
+    elif not isinstance(field.dataType, T.StringType):
+        cell = cell.try_cast(field.dataType)
+    return cell.alias(field.name)
+
+
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
@@ -80,14 +95,7 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
         raw = (spark.read.schema(text_schema)
                .option("header", True).option("escape", '"').option("multiLine", True)
                .option("nullValue", "").csv(path))
-        from pyspark.sql import functions as F
-        cols = []
-        for f in schema.fields:
-            if isinstance(f.dataType, T.StringType):
-                cols.append(F.col(f.name))
-            else:
-                cols.append(F.expr(f"try_cast(`{f.name}` AS {f.dataType.simpleString()})").alias(f.name))
-        return raw.select(*cols)
+        return raw.select(*map(_typed_cell, schema.fields))
     raise ValueError(f"unsupported format {fmt}")
 
 
