@@ -28,8 +28,11 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Take passages out of a text that stand earlier in the corpus; ``n_chars`` follows the text."""
-    cleaned = line_dedup.dedup_lines(docs)
+    """Take passages out of a text that stand earlier in the corpus; ``n_chars`` follows the text.
+
+    Documents of which nothing is left go, as all they say stands elsewhere.
+    """
+    cleaned = line_dedup.dedup_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

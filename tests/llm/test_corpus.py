@@ -25,14 +25,14 @@ def plain_dedup(rows):
     first, out = {}, {}
     for known, i, text in order:
         lines, gone = text.split("\n"), set()
-        for at in range(len(lines) - 2):
-            window = tuple(lines[at:at + 3])
-            if not "".join(window).strip(" "):
+        for at, width in [(at, width) for at in range(len(lines)) for width in (1, 2, 3) if at + width <= len(lines)]:
+            window = tuple(lines[at:at + width])
+            if not "".join(window).strip(" ") or width < 3 and len(" ".join(window).split()) <= 50:
                 continue
             if window in first:
                 where = first[window]
-                start = max(at, where[1] + 3) if where[0] == (known, i, text) else at
-                gone.update(range(start, at + 3))
+                start = max(at, where[1] + width) if where[0] == (known, i, text) else at
+                gone.update(range(start, at + width))
             else:
                 first[window] = ((known, i, text), at)
         out[i if known else None, text] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
@@ -48,6 +48,8 @@ def test_line_dedup_equals_a_plain_pass(spark):
     rng = random.Random(4)
     rows = [(i, "\n".join(rng.choices("abcd", k=rng.randint(0, 14))), "a") for i in range(60)]
     rows += [(100, "a\na\na\na\na", "a"), (101, "\n\n\n\n", "a"), (101, "q\nr\ns\nt", "a"), (102, "q\nr\ns\nt", "a"), *ODD]
+    long = [" ".join(rng.choices("abcd", k=k)) for k in (30, 30, 50, 51, 80)]
+    rows += [(200 + i, "\n".join(rng.choices([*long, "", "a"], k=rng.randint(1, 5))), "a") for i in range(60)]
     got = line_dedup.dedup_lines(documents(spark, rows)).select("row.doc_id", F.col("row.text").alias("old"), "text").collect()
     expected = plain_dedup([(i, t) for i, t, _ in rows])
     assert len(got) == len(rows)
@@ -57,6 +59,17 @@ def test_line_dedup_equals_a_plain_pass(spark):
     assert kept >= {line for _, t, _ in rows if t for line in t.split("\n") if line}
 
 
+def test_passages_on_one_or_two_lines_repeat(spark):
+    half, whole = " ".join(f"w{i}" for i in range(30)), " ".join(f"v{i}" for i in range(51))
+    short = " ".join(f"u{i}" for i in range(50))
+    texts = [whole, f"{half}\n{half} end", short, whole, f"intro\n{half}\n{half} end", f"intro\n{whole}", short, f"{half}\nother"]
+    docs = documents(spark, [(i, t, "a") for i, t in enumerate(texts)])
+    got = {r["id"]: r["text"] for r in line_dedup.dedup_lines(docs).select("row.doc_id", "text").toDF("id", "text").collect()}
+    assert [got[i] for i in range(8)] == [*texts[:3], "", "intro", "intro", short, f"{half}\nother"]
+    left = corpus_pipeline.drop_repeated_passages(spark, docs, "").select("doc_id").collect()
+    assert {r["doc_id"] for r in left} == set(range(8)) - {3}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(20, 60)] + [(3, 3), (8, 9), (9, 8), (None, 5)]
     got = {r["node"]: r["root"] for r in components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
