@@ -1,8 +1,9 @@
 """SpotSigs fingerprints: short chains of content words that follow very common words.
 
-Common words are anchors. The next content words after an anchor, common ones skipped, form a signature together with
-it. Running prose has many anchors and boilerplate few, so the set of signatures describes what a text says. Two
-fingerprints are as alike as their sets overlap (Jaccard). Sets whose lengths fall in partitions too far apart cannot
+Common words are anchors, and so is a fixed share of all other words, chosen by their hash. The next content words after
+an anchor, anchors skipped, form a signature together with it. Running prose has many anchors and boilerplate few, so
+the set of signatures describes what a text says; the words chosen by hash give lists and texts in other languages
+signatures too. One rule holds for every text, so a passage has the same signatures wherever it stands. Two fingerprints are as alike as their sets overlap (Jaccard). Sets whose lengths fall in partitions too far apart cannot
 reach a threshold and are not compared, and a comparison ends once the rest can no longer reach it.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from hashlib import sha256
-from itertools import repeat
 from math import log
 from zlib import crc32
 
@@ -29,21 +29,21 @@ ANCHORS = frozenset("""
     como con del el es las los no para por se su una y
 """.split())
 CHAIN = 2
-#: With fewer anchors than this every word is one, so lists and junk have fingerprints too.
-MIN_ANCHORS = 3
+#: One in so many other words is an anchor as well.
+HASHED_SHARE = 4
 _HEX = 8
 
 
 def signatures(text: str | None, anchors: frozenset[str] = ANCHORS, chain: int = CHAIN) -> list[str]:
     """Sorted distinct signature hashes of a text. A text without words has none."""
     words = (text or "").lower().split()
+    anchors = anchors.union(w for w in set(words) if crc32(w.encode("utf-8", "replace")) % HASHED_SHARE == 0)
     spots = [i for i, word in enumerate(words) if word in anchors]
     content = [word for word in words if word not in anchors]
-    if len(spots) < MIN_ANCHORS or not content:
-        content, spots, skipped = words, range(len(words)), repeat(-1)
-    else:
-        skipped = range(len(spots))  # anchors up to a spot do not count as content
-    chains = {(words[i], *content[i - k:i - k + chain]) for i, k in zip(spots, skipped)}
+    # anchors up to a spot do not count as content
+    chains = {(words[i], *content[i - k:i - k + chain]) for k, i in enumerate(spots)}
+    if content:
+        chains.add(("", *content[:chain]))  # the start of a text is an anchor, so the shortest have a signature
     return sorted({"%08x" % crc32(" ".join(c).encode("utf-8", "replace")) for c in chains})
 
 

@@ -145,6 +145,16 @@ def test_next_document_and_fingerprints(spark):
     assert len(only) == 1 and only[0]["near_next"] == 1.0
 
 
+def test_a_list_and_its_half_followed_by_prose_are_alike():
+    rng = random.Random(7)
+    for _ in range(100):
+        listed = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+        prose = [rng.choice(["the", "of", "and"]) if rng.random() < .3 else f"v{rng.randrange(10**6)}" for _ in range(200)]
+        own, edited, other = (spotsigs.signatures(" ".join(w)) for w in (listed, listed[:200] + prose, prose))
+        assert 0.15 < spotsigs.likeness(own, edited) < 0.5 and spotsigs.likeness(own, other) < 0.05
+    assert all(spotsigs.signatures(t) for t in ("one", "the", "a b", "the of the")) and not spotsigs.signatures(" \n")
+
+
 def test_pruned_likeness_equals_jaccard():
     rng = random.Random(8)
     for _ in range(2000):
