@@ -3,10 +3,12 @@
 A test item may differ from its copy in a document by an error budget of k edits. Cut into k + 1 pieces, at least one
 piece survives unchanged, so an automaton over all pieces finds every candidate place in one pass over a text. Each
 candidate is then checked with Myers' bit-parallel edit distance, which handles a whole item per text character.
+Short items allow no edits and must stand as whole words.
 """
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 
@@ -18,8 +20,10 @@ from partnerlens.llm.common import per_text
 
 #: Edits allowed per character of an item.
 ERROR_RATE = 0.05
-#: Items shorter than this turn up by chance and prove nothing.
+#: Items shorter than this are found as exact copies at word boundaries only: with edits they turn up by chance.
 MIN_CHARS = 25
+#: Characters that go on with a word. Thai, Lao, Burmese, Khmer, Japanese and Chinese put no spaces between words.
+_IN_WORD = re.compile("[^\\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\U00020000-\U0003ffff]")
 #: Items travel with the tasks' code; larger benchmarks are searched in blocks of about this many characters.
 BLOCK_CHARS = 20_000_000
 
@@ -70,9 +74,9 @@ class ItemIndex:
         self.items, pieces = [], defaultdict(list)
         for item_id, text in items:
             text = normalise(text)
-            if len(text) < MIN_CHARS:
+            if not text:
                 continue
-            budget = int(len(text) * error_rate)
+            budget = int(len(text) * error_rate) if len(text) >= MIN_CHARS else 0
             masks: dict[str, int] = defaultdict(int)
             for i, c in enumerate(text):
                 masks[c] |= 1 << i
@@ -90,7 +94,7 @@ class ItemIndex:
     def search(self, text: str | None) -> list[dict]:
         """Every item found in a text, each at its best place (the first of equally good ones)."""
         text = normalise(text)
-        if self.empty or len(text) < MIN_CHARS // 2:
+        if self.empty or not text:
             return []
         starts = defaultdict(set)
         for last, places in self.automaton.iter(text):
@@ -99,6 +103,11 @@ class ItemIndex:
         found = []
         for k, places in starts.items():
             item_id, item, masks, budget = self.items[k]
+            if len(item) < MIN_CHARS:
+                whole = [s for s in places if not _IN_WORD.match(text[s - 1:s]) and not _IN_WORD.match(text, s + len(item))]
+                if whole:
+                    found.append((item_id, 0, len(item), min(whole), min(whole) + len(item)))
+                continue
             exact = text.find(item) if any(text.startswith(item, s) for s in places if s >= 0) else -1
             if exact >= 0:
                 found.append((item_id, 0, len(item), exact, exact + len(item)))
@@ -128,10 +137,11 @@ def items_found(texts: Column, benchmark: DataFrame, error_rate: float = ERROR_R
     """The benchmark items in each text, with distance, similarity and place.
 
     Places count characters of the normalised text; where edits changed the length, ``first`` is off by as many. Null
-    and empty texts hold nothing. Null items and items under 25 characters are not searched, repeated ones once. A
+    and empty texts hold nothing. Null and blank items are not searched, repeated ones once. Items under 25 characters
+    count only as exact copies at word boundaries, so an item of one common word is found wherever the word is used. A
     benchmark of more than ``block_chars`` characters is searched block by block.
     """
-    items = benchmark.where(F.length("text") >= MIN_CHARS).select("item_id", "text").distinct()
+    items = benchmark.where(F.length("text") > 0).select("item_id", "text").distinct()
     size = items.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
     blocks = max(1, -(-size // block_chars))
     found = []
