@@ -1,8 +1,9 @@
 """Secret scan: where credentials stand in a text, and which of them belong to one owner only.
 
 Patterns find candidate values. Each value is hashed, and the hashes are counted over the whole corpus by distinct
-repositories and owners: a value that several owners carry is a copied example, a value that one owner alone holds
-looks live. Everything is DataFrame code; the secrets themselves are never written, only their SHA-256.
+repositories and owners: a value that several owners carry, or that stands in many repositories of one, is a copied
+example; a value that one owner alone holds in a few places looks live. Everything is DataFrame code; the secrets
+themselves are never written, only their SHA-256.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ PATTERNS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 18),
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
+#: A value in more repositories than this is a copied example, even if all belong to one owner.
+LIVE_REPOSITORIES = 10
 
 
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
@@ -48,9 +51,10 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
                  patterns: tuple = PATTERNS) -> DataFrame:
     """Per document: ``spans`` array<struct<start, ord, kind, end, hash, owners, repositories, live>>, by start.
 
-    Offsets are code points, ends exclusive. ``live`` marks a value that one owner alone holds and that mixes letters
-    and digits. Null texts have no spans. A null owner or repository counts as one of its own. Repeated rows each get
-    their spans but count once as a repository. Columns besides doc_id, text, owner and repository are ignored.
+    Offsets are code points, ends exclusive. ``live`` marks a value that one owner alone holds, in at most
+    ``LIVE_REPOSITORIES`` repositories, and that mixes letters and digits. Null texts have no spans. A null owner or
+    repository counts as one of its own. Repeated rows each get their spans but count once as a repository. Columns
+    besides doc_id, text, owner and repository are ignored.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     rows = documents.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id"),
@@ -65,10 +69,11 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
     frequency = (each.groupBy(F.col("span.hash").alias("hash"), "owner", "repository").agg(F.lit(1).alias("one"))
                  .groupBy("hash", "owner").agg(F.count("one").alias("n"))
                  .groupBy("hash").agg(F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories")))
+    one_holder = (F.col("owners") == 1) & (F.col("repositories") <= LIVE_REPOSITORIES)
     judged = (each.select("row", "span", F.col("span.hash").alias("hash")).join(frequency, "hash")
               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
                   "span.start", "span.ord", "span.kind", "span.end", "hash", "owners", "repositories",
-                  ((F.col("owners") == 1) & F.col("span.mixed")).alias("live")))).alias("judged")))
+                  (one_holder & F.col("span.mixed")).alias("live")))).alias("judged")))
     none = F.expr("CAST(array() AS array<struct<start:int,ord:int,kind:string,end:int,hash:string,owners:bigint,"
                   "repositories:bigint,live:boolean>>)")
     return found.select("row", "doc_id").join(judged, "row", "left").select(
@@ -78,7 +83,7 @@ def scan_secrets(documents: DataFrame, owner: str = "source", repository: str =
 def summarise_secrets(scanned: DataFrame) -> DataFrame:
     """One row per scanned document: counts by kind, live and copied values, and the spans as text.
 
-    A value that one owner alone holds adds a span of kind ``live`` beside the one that found it.
+    A live value adds a span of kind ``live`` beside the one that found it.
     """
     def text_of(span: Column, kind: Column) -> Column:
         return F.concat_ws(":", kind, span["start"].cast("string"), span["end"].cast("string"))
