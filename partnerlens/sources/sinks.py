@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from partnerlens.session import cut_lineage
+
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -59,8 +61,11 @@ def latest_published(spark: SparkSession, root: str, name: str) -> str | None:
 
 
 def write_single_csv(df: DataFrame, root: str, name: str, order: str | None = None) -> str:
-    """Write one headered, standard-quoted CSV file (a header even when ``df`` is empty), sorted by ``order``."""
-    one = df.coalesce(1)
+    """Write one headered, standard-quoted CSV file (a header even when ``df`` is empty), sorted by ``order``.
+
+    The rows are computed in parallel and written first; only their copy into the one file is a single task.
+    """
+    one = cut_lineage(df, "exports").coalesce(1)
     return publish_table(one.sortWithinPartitions(order) if order else one, root, name, fmt="csv")
 
 

@@ -97,3 +97,12 @@ def test_csv_export_keeps_edge_spaces_and_order(spark, tmp_path):
     path = sinks.write_single_csv(spark.createDataFrame(rows, "rank bigint, name string").repartition(4), str(tmp_path), "list", order="rank")
     got = spark.read.schema("rank bigint, name string").option("header", True).option("escape", '"').csv(path).collect()
     assert [tuple(r) for r in got] == sorted(rows)
+
+
+def test_csv_export_computes_its_rows_in_parallel(spark, tmp_path):
+    rows = spark.range(0, 40, 1, 4).select(F.col("id").alias("rank"), F.spark_partition_id().alias("task"))
+    path = sinks.write_single_csv(rows, str(tmp_path), "list", order="rank")
+    got = spark.read.option("header", True).csv(path).collect()
+    assert [int(r["rank"]) for r in got] == list(range(40)) and {r["task"] for r in got} == {"0", "1", "2", "3"}
+    empty = sinks.write_single_csv(rows.limit(0), str(tmp_path), "empty", order="rank")
+    assert [r["value"] for r in spark.read.text(empty).collect()] == ["rank,task"]
