@@ -1,32 +1,25 @@
-"""Segment models on MLlib: folds, winsorizing, multiclass boosted trees, metrics and feature selection.
+"""What the segment models share: folds, caps, MLlib forests, metrics and feature selection.
 
 Training data stays a distributed DataFrame; only fitted models and small metric tables (a confusion
-matrix of at most classes x classes cells) reach the driver. MLlib's GBT is binary, so a four-class model
-is one binary model per present class (fitted concurrently from a thread pool, which Spark schedules as
-independent jobs); each margin m becomes 1 / (1 + exp(-2m)) and the four are normalised to sum to 1. A
-class absent from the training rows gets probability 0. Forests handle all classes in one model.
+matrix of at most classes x classes cells) reach the driver.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
 from partnerlens.operators.ranking import exact_quantiles, global_rank
-from partnerlens.session import cut_lineage, new_run_dir
 
 SENTINEL = -1.0e9  # stands in for a missing feature value, below every real value
-NOMINAL_LEVELS = {"region_encoded": 10, "cuisine_encoded": 8}
+NOMINAL_LEVELS = {"region_encoded": 11, "cuisine_encoded": 9}  # as codes or as bins, which start one higher
 MAX_PARALLEL_FITS = 16
-ALL_CLASSES = -1  # key of a model that tells all classes apart by itself
 
 
 def label_index(col: str = "target_label") -> Column:
@@ -77,10 +70,16 @@ def assign_folds(df: DataFrame, k: int = 5, seed: int = 42, stratify: str | None
         "__strat", "__h", "__pos", "__off")
 
 
-def fold_caps(train: DataFrame, cols=C.WINSOR_COLUMNS, q: float = 0.95) -> dict[str, float | None]:
-    """The q-quantile of each column over the training rows (a distributed rank; a few scalars to the driver)."""
-    row = exact_quantiles(train, {c: F.col(c) for c in cols}, {c: (c, q) for c in cols}).first()
-    return {c: row[c] for c in cols}
+def fold_caps(rows: DataFrame, cols: Sequence[str], folds: Sequence[int], q: float = 0.95,
+              fold_col: str = "fold") -> dict[int | None, dict[str, float | None]]:
+    """The q-quantile of each column over the rows outside each fold, and over all rows (key None)."""
+    values, wanted = {}, {}
+    for fold in (None, *folds):
+        for c in cols:
+            values[f"{c}|{fold}"] = F.col(c) if fold is None else F.when(F.col(fold_col) != fold, F.col(c))
+            wanted[f"{c}|{fold}"] = (f"{c}|{fold}", q)
+    found = exact_quantiles(rows, values, wanted).first()
+    return {fold: {c: found[f"{c}|{fold}"] for c in cols} for fold in (None, *folds)}
 
 
 def clip(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
@@ -92,116 +91,11 @@ def clip(df: DataFrame, caps: dict[str, float | None]) -> DataFrame:
     return df.withColumns(out) if out else df
 
 
-@dataclass
-class BoostedParams:
-    rounds: int = 150
-    learning_rate: float = 0.05
-    max_depth: int = 5
-    column_fraction: float = 0.8
-    subsample: float = 1.0
-    seed: int = 42
-
-
-@dataclass
-class MulticlassModel:
-    models: dict[int, object] = field(default_factory=dict)  # class index -> fitted binary model
-    n_classes: int = len(C.SEGMENTS)
-    kind: str = "gbt"
-
-    def predict(self, df: DataFrame, features: str = "features", prefix: str = "prob_") -> DataFrame:
-        """Add a normalised probability array ``__probs`` and the argmax ``__pred`` (ties to lower index)."""
-        out = df
-        parts = []
-        for k in range(self.n_classes):
-            model = self.models.get(k)
-            if model is None:
-                parts.append(F.lit(0.0))
-                continue
-            m = model.copy()
-            m.setFeaturesCol(features)
-            m.setPredictionCol(f"__pred{k}")
-            m.setRawPredictionCol(f"__raw{k}")
-            m.setProbabilityCol(f"__p{k}")
-            out = m.transform(out)
-            parts.append(vector_to_array(F.col(f"__p{k}"))[1])
-            out = out.drop(f"__pred{k}", f"__raw{k}")
-        raw = F.array(*parts)
-        if ALL_CLASSES in self.models:
-            forest = self.models[ALL_CLASSES].copy().setFeaturesCol(features).setPredictionCol("__pred0")
-            out = forest.setRawPredictionCol("__raw0").setProbabilityCol("__p0").transform(out).drop("__pred0", "__raw0")
-            known = vector_to_array(F.col("__p0"))  # ends with the highest class seen in training
-            raw = F.array(*[F.coalesce(F.get(known, F.lit(k)), F.lit(0.0)) for k in range(self.n_classes)])
-        total = F.aggregate(raw, F.lit(0.0), lambda a, x: a + x)
-        probs = F.transform(raw, lambda x: F.when(total > 0, x / total).otherwise(F.lit(1.0 / self.n_classes)))
-        out = out.withColumn("__probs", probs)
-        out = out.drop(*[f"__p{k}" for k in range(self.n_classes)])
-        return out.withColumn("__pred", (F.array_position("__probs", F.array_max("__probs")) - 1).cast("int"))
-
-
-def _binary(kind: str, p: BoostedParams):
-    if kind == "forest":
-        return RandomForestClassifier(numTrees=p.rounds, maxDepth=p.max_depth, seed=p.seed,
-                                      featureSubsetStrategy=str(p.column_fraction), subsamplingRate=p.subsample)
-    return GBTClassifier(maxIter=p.rounds, stepSize=p.learning_rate, maxDepth=p.max_depth, seed=p.seed,
-                         featureSubsetStrategy=str(p.column_fraction), subsamplingRate=p.subsample,
-                         checkpointInterval=10)  # keeps the lineage of later rounds short
-
-
-def present_classes(train: DataFrame, label: str = "label") -> list[int]:
-    return sorted(int(r[0]) for r in train.select(label).distinct().collect())
-
-
-def fit_many(jobs: list[tuple], max_workers: int = MAX_PARALLEL_FITS) -> list:
-    """Run (estimator, DataFrame) fits concurrently; Spark schedules them as independent jobs."""
-    with ThreadPoolExecutor(max_workers=max_workers) as pool:
-        return list(pool.map(lambda job: job[0].fit(job[1]), jobs))
-
-
-ROWS_PER_TRAINING_PARTITION = 200_000
-
-
-def training_partitions(rows: int) -> int:
-    """Partitions for a training frame: tree fits run several small jobs per round, so a small frame is one
-    task per job and a large one spreads ``ROWS_PER_TRAINING_PARTITION`` rows per task."""
-    return max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-
-
-def multiclass_jobs(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
-                    features: str = "features", rows: int | None = None) -> tuple[list[int], list[tuple]]:
-    """The fits of one model, on partitions sized by rows: (class list, fit jobs), one per class present in ``train``
-    for boosted trees and a single one for a forest."""
-    train = train.coalesce(training_partitions(train.count() if rows is None else rows))
-    if kind == "forest":
-        est = _binary(kind, p).setFeaturesCol(features).setLabelCol("label")
-        return [ALL_CLASSES], [(est, train.select(features, F.col(label).cast("double").alias("label")))]
-    classes = present_classes(train, label)
-    jobs = []
-    for k in classes:
-        data = train.select(features, (F.col(label) == float(k)).cast("double").alias("label"))
-        est = _binary(kind, p).setFeaturesCol(features).setLabelCol("label")
-        jobs.append((est, data))
-    return classes, jobs
-
-
-def fit_multiclass(train: DataFrame, p: BoostedParams, kind: str = "gbt", label: str = "label",
-                   rows: int | None = None) -> MulticlassModel:
-    classes, jobs = multiclass_jobs(train, p, kind, label, rows=rows)
-    fitted = fit_many(jobs)
-    return MulticlassModel(dict(zip(classes, fitted)), kind=kind)
-
-
-def split_gains(spark: SparkSession, model, n_features: int) -> list[float]:
-    """Total split gain per feature: over all splits of all trees, the fall in impurity times the rows split.
-
-    The fitted trees are stored as a table of nodes and summed there.
-    """
-    path = new_run_dir(spark, "models")
-    model.save(path)
-    node = F.col("nodeData")
-    rows = (spark.read.parquet(f"{path}/data").where(node["leftChild"] >= 0)
-            .groupBy(node["split"]["featureIndex"].alias("feature")).agg(F.sum(node["gain"] * node["rawCount"]).alias("gain")))
-    gains = {r["feature"]: r["gain"] for r in rows.collect()}
-    return [gains.get(i, 0.0) for i in range(n_features)]
+def fit_forests(frames: list[DataFrame], trees: int, max_depth: int = 8, seed: int = 42) -> list:
+    """One random forest over all classes per training frame (``features``, ``label``), fitted side by side."""
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=max_depth, seed=seed, featureSubsetStrategy="all")
+    with ThreadPoolExecutor(max_workers=MAX_PARALLEL_FITS) as pool:
+        return list(pool.map(lambda f: forest.fit(f.select("features", F.col("label").cast("double").alias("label"))), frames))
 
 
 def confusion(pred: DataFrame, label: str = "label", prediction: str = "__pred") -> dict[tuple[int, int], int]:
@@ -226,19 +120,3 @@ def metrics_from_confusion(cm: dict[tuple[int, int], int], n_classes: int = len(
     seen = [x for x in per if x[4] > 0 or x[5] > 0]
     macro_f1 = sum(x[3] for x in seen) / len(seen) if seen else 0.0
     return {"per_class": per, "accuracy": correct / total if total else 0.0, "macro_f1": macro_f1, "total": total}
-
-
-def gbt_regressor(rounds: int = 100, seed: int = 42, max_depth: int = 5, learning_rate: float = 0.1):
-    return GBTRegressor(maxIter=rounds, seed=seed, maxDepth=max_depth, stepSize=learning_rate,
-                        checkpointInterval=-1)
-
-
-def spearman_inputs(df: DataFrame, cols: list[str], key: str = "restaurant_id") -> DataFrame:
-    """Average ranks (ties share the mean position) of each column over the given rows."""
-    base = cut_lineage(df.select(key, *cols))
-    out = base
-    for c in cols:
-        ranked = global_rank(base.select(key, c).filter(F.col(c).isNotNull()), [(c, False), (key, False)], "__pos")
-        avg = ranked.groupBy(c).agg(F.avg("__pos").alias(f"__rank_{c}"))
-        out = out.join(avg, c, "left")
-    return out

@@ -430,8 +430,7 @@ def score_portfolio(spark: SparkSession, base: str, out_root: str | None = None)
     """
     m = stages.master_table(spark, base)
     sentiment = rv.sentiment_summary(rv.score_reviews(_t(spark, base, "reviews"), _t(spark, base, "lexicon")))
-    rows = stages.with_sentiment(stages.with_map_signals(m, _t(spark, base, "map_ratings")), sentiment)
-    scored = sc.score_all(rows)
+    scored = stages.score_rows(m, _t(spark, base, "map_ratings"), sentiment)
     root = out_root or new_run_dir(spark, "published")
     return spark.read.parquet(sinks.publish_table(scored, root, "scored_portfolio"))
 

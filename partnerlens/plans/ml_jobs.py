@@ -1,53 +1,54 @@
-"""Model jobs: segment classifier, validation, action list and the model-selection branch.
+"""Model jobs: segment classifier, validation, action list and model selection.
 
-All fits of one job (cross-validation folds, one-vs-rest classes, out-of-fold regressors, the final fit)
-are submitted together to a thread pool, so Spark runs them as concurrent jobs over the cached features.
+Predictions, the validation report and each step of model selection are published once per set of raw inputs and
+parameters, and read back by every job that needs them.
 """
 
 from __future__ import annotations
 
-import functools
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
 from partnerlens.operators import features as feat
-from partnerlens.operators import ml
+from partnerlens.operators import ml, selection
 from partnerlens.operators import reviews as rv
-from partnerlens.operators import scoring as sc
+from partnerlens.operators import segment_model as sm
 from partnerlens.operators.ranking import global_rank
 from partnerlens.plans import stages
 from partnerlens.session import cut_lineage, new_run_dir
 from partnerlens.sources import sinks
 from partnerlens.sources.tables import read_table
 
-CV_ROUNDS = 100
+ROUNDS = 100
 FINAL_ROUNDS = 150
-OOF_ROUNDS = 100
-GAIN_ROUNDS = 50
-FOREST_TREES = 50
-PERMUTATION_REPEATS = 5
-CORRELATION_LIMIT = 0.85
-GAIN_QUANTILE = 0.10
-TUNE_GRID = [(lr, d, cf) for lr in (0.01, 0.1) for d in (4, 10) for cf in (0.6, 0.9)]
+FEATURES = [*C.CLASSIFIER_FEATURES, *C.INTENT_FLAGS]
+VALIDATION = "fold int, held_out bigint, accuracy double, macro_f1 double, majority_accuracy double"
 
+#: Columns of the scored portfolio that stage five drops: free text, and figures that give the label away.
+DROPPED = ("name", "primary_cuisine", "secondary_cuisines", "primary_dining_style", "secondary_dining_styles",
+           "facilities", "primary_place", "places", "hashtags", "restaurant_name_en", "restaurant_name_th",
+           "extracted_location", "total_revenue", "total_bookings", "total_guests", "total_no_shows",
+           "total_temporary_bookings", "avg_revenue_per_booking", "no_show_rate", "internal_score", "validation_status",
+           "velocity_ratio", "reviews_yoy_30d")
+
+
+def _once(spark: SparkSession, base: str, name: str, build, *params) -> DataFrame:
+    return stages.published(spark, base, name, build, stages.MODEL_INPUTS, *params)
 
-def model_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Master rows with map signals, scores, codes, rule label, review intent flags and class index."""
-    scored = stages.scored_portfolio(spark, base)
-    intents = rv.review_intents(scored.select("restaurant_id"), read_table(spark, base, "reviews"))
-    rows = scored.join(intents, "restaurant_id", "left").withColumn("label", ml.label_index("target_label"))
-    return cut_lineage(rows)
 
+def model_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Master rows with map signals, scores, codes, rule label and review intent flags."""
+    def build() -> DataFrame:
+        scored = stages.scored_portfolio(spark, base)
+        intents = rv.review_intents(scored.select("restaurant_id"), read_table(spark, base, "reviews"))
+        return scored.join(intents, "restaurant_id", "left")
 
-def classifier_features() -> list[str]:
-    return list(C.CLASSIFIER_FEATURES) + list(C.INTENT_FLAGS)
+    return _once(spark, base, "model_rows", build)
 
 
-# ---- folds and out-of-fold regression --------------------------------------------------------------------
+# ---- classifier --------------------------------------------------------------------------------------------
 
 def assign_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Class-balanced folds of the labelled master rows."""
@@ -55,153 +56,45 @@ def assign_folds(spark: SparkSession, base: str, k: int = 5, seed: int = 42) ->
     return ml.assign_folds(labels, k, seed, stratify="target_label").select("restaurant_id", "target_label", "fold")
 
 
-def _oof_jobs(rows: DataFrame, features: list[str], rounds: int, seed: int = 42):
-    folded = cut_lineage(ml.assign_folds(ml.assemble(rows, features), 5, seed))
-    parts = ml.training_partitions(folded.count())
-    jobs = []
-    for f in range(5):
-        train = folded.filter(F.col("fold") != f).select("features", F.col("internal_score").alias("label")) \
-            .coalesce(parts)
-        jobs.append((ml.gbt_regressor(rounds, seed), train))
-    return folded, jobs
+def oof_expected_kpi(spark: SparkSession, base: str, rounds: int = ROUNDS) -> DataFrame:
+    """Out-of-fold expected internal score per restaurant (each row predicted by a model not trained on it)."""
+    training = sm.training_table(model_rows(spark, base), FEATURES)
+    return sm.expected_kpi(training, training.fit(sm.regressors(FEATURES, rounds)), 0)
+
 
+def _segment_models(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    """Predictions and validation report of the segment classifier, fitted together."""
+    fitted: list = []
 
-def _oof_predictions(folded: DataFrame, models: list) -> DataFrame:
-    parts = []
-    for f, model in enumerate(models):
-        held = folded.filter(F.col("fold") == f)
-        parts.append(model.transform(held).select("restaurant_id", "fold", "internal_score",
-                                                  F.col("prediction").alias("expected_kpi")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("residual_kpi", F.col("internal_score") - F.col("expected_kpi"))
+    def classified() -> tuple[DataFrame, list[tuple]]:
+        if not fitted:
+            fitted.append(sm.classify(model_rows(spark, base), FEATURES, FINAL_ROUNDS, ROUNDS, ROUNDS))
+        return fitted[0]
 
+    params = (FINAL_ROUNDS, ROUNDS)
+    predictions = _once(spark, base, "segment_predictions", lambda: classified()[0], *params)
+    report = _once(spark, base, "classifier_validation",
+                   lambda: spark.createDataFrame(classified()[1], VALIDATION).coalesce(1), *params)
+    return predictions, report
 
-def oof_expected_kpi(spark: SparkSession, base: str, rounds: int = OOF_ROUNDS) -> DataFrame:
-    """Out-of-fold expected internal score per restaurant (each row predicted by a model not trained on it)."""
-    rows = model_rows(spark, base)
-    folded, jobs = _oof_jobs(rows, classifier_features(), rounds)
-    return _oof_predictions(folded, ml.fit_many(jobs))
-
-
-# ---- cross-validation and the classifier -----------------------------------------------------------------
-
-def _cv_plan(rows: DataFrame, features: list[str], params: ml.BoostedParams, kind: str = "gbt", seed: int = 42):
-    """Per fold: capped train and held-out feature frames and their fit jobs."""
-    folded = cut_lineage(ml.assign_folds(rows, 5, seed, stratify="target_label"))
-    n = folded.count()
-    plan = []
-    for f in range(5):
-        train = folded.filter(F.col("fold") != f)
-        caps = ml.fold_caps(train)
-        tr = ml.assemble(ml.clip(train, caps), features)
-        te = ml.assemble(ml.clip(folded.filter(F.col("fold") == f), caps), features)
-        classes, jobs = ml.multiclass_jobs(tr, params, kind, rows=n)
-        majority = train.groupBy("label").count().orderBy(F.col("count").desc(), F.col("label")).first()["label"]
-        plan.append((f, tr, te, classes, jobs, majority))
-    return plan
-
-
-def _cv_report(spark: SparkSession, plan, fitted: list) -> DataFrame:
-    rows, i = [], 0
-    for f, _tr, te, classes, jobs, majority in plan:
-        model = ml.MulticlassModel(dict(zip(classes, fitted[i:i + len(jobs)])))
-        i += len(jobs)
-        pred = model.predict(te)
-        m = ml.metrics_from_confusion(ml.confusion(pred))
-        maj = te.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0]
-        rows.append((f + 1, m["total"], m["accuracy"], m["macro_f1"], float(maj or 0.0)))
-    means = tuple(float(np.mean([r[j] for r in rows])) for j in (2, 3, 4))
-    rows.append((0, sum(r[1] for r in rows), *means))
-    return spark.createDataFrame(rows, "fold int, held_out bigint, accuracy double, macro_f1 double, "
-                                       "majority_accuracy double").orderBy("fold")
-
-
-def cross_validate(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, reuse: bool = True) -> DataFrame:
+
+def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     """Per-fold and mean held-out accuracy and macro F1 of the classifier, beside the majority baseline."""
-    from partnerlens.session import work_root
-
-    store = f"{work_root(spark)}/segment_model/{input_fingerprint(spark, base, SELECTION_INPUTS, 'cv', rounds)}"
-    done = sinks.latest_published(spark, store, "validation") if reuse else None
-    if done:
-        return spark.read.parquet(done)
-    rows = model_rows(spark, base)
-    plan = _cv_plan(rows, classifier_features(), ml.BoostedParams(rounds=rounds))
-    report = _cv_report(spark, plan, ml.fit_many([j for p in plan for j in p[4]]))
-    return spark.read.parquet(sinks.publish_table(report.coalesce(1), store, "validation"))
-
-
-def _prediction_table(pred: DataFrame, oof: DataFrame) -> DataFrame:
-    probs = F.col("__probs")
-    out = pred.join(oof.select("restaurant_id", "expected_kpi", "residual_kpi"), "restaurant_id", "left")
-    return out.select(
-        "restaurant_id", "target_label", ml.class_name(F.col("__pred")).alias("ML_Predicted_Segment"),
-        probs[0].alias("prob_declining"), probs[1].alias("prob_stable"), probs[2].alias("prob_rising"),
-        probs[3].alias("prob_hidden_gem"),
-        ((F.lit(C.ML_RISING_WEIGHT) * probs[2] + F.lit(C.ML_HIDDEN_GEM_WEIGHT) * probs[3]) * 100.0)
-        .alias("ml_priority_score"),
-        "expected_kpi", "residual_kpi", "momentum_score", "external_quality_score")
-
-
-def segment_predictions(spark: SparkSession, base: str, final_rounds: int = FINAL_ROUNDS,
-                        cv_rounds: int = CV_ROUNDS, oof_rounds: int = OOF_ROUNDS,
-                        with_cv: bool = True, reuse: bool = True) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-    """(12-column predictions, cross-validation report, model rows) with every needed fit run concurrently.
-
-    Predictions and the report are deterministic for given inputs, seeds and round counts; each is
-    published under the work root keyed by ``input_fingerprint`` and, with ``reuse``, read back by later
-    runs over unchanged inputs instead of being refitted.
-    """
-    from partnerlens.session import work_root
-
-    rows = model_rows(spark, base)
-    root = f"{work_root(spark)}/segment_model"
-    pred_store = f"{root}/{input_fingerprint(spark, base, SELECTION_INPUTS, 'pred', final_rounds, oof_rounds)}"
-    cv_store = f"{root}/{input_fingerprint(spark, base, SELECTION_INPUTS, 'cv', cv_rounds)}"
-    done_pred = sinks.latest_published(spark, pred_store, "predictions") if reuse else None
-    done_cv = sinks.latest_published(spark, cv_store, "validation") if (reuse and with_cv) else None
-    features = classifier_features()
-    final_jobs, oof_jobs, plan = [], [], []
-    if not done_pred:
-        caps = ml.fold_caps(rows)
-        full = cut_lineage(ml.assemble(ml.clip(rows, caps), features))
-        classes, final_jobs = ml.multiclass_jobs(full, ml.BoostedParams(rounds=final_rounds), rows=full.count())
-        folded, oof_jobs = _oof_jobs(rows, features, oof_rounds)
-    if with_cv and not done_cv:
-        plan = _cv_plan(rows, features, ml.BoostedParams(rounds=cv_rounds))
-    cv_jobs = [j for p in plan for j in p[4]]
-    fitted = ml.fit_many(final_jobs + oof_jobs + cv_jobs)
-    if done_pred:
-        pred = spark.read.parquet(done_pred)
-    else:
-        final = ml.MulticlassModel(dict(zip(classes, fitted[:len(final_jobs)])))
-        oof = _oof_predictions(folded, fitted[len(final_jobs):len(final_jobs) + len(oof_jobs)])
-        table = _prediction_table(final.predict(full), oof)
-        pred = spark.read.parquet(sinks.publish_table(table, pred_store, "predictions"))
-    report = None
-    if with_cv:
-        if done_cv:
-            report = spark.read.parquet(done_cv)
-        else:
-            made = _cv_report(spark, plan, fitted[len(final_jobs) + len(oof_jobs):])
-            report = spark.read.parquet(sinks.publish_table(made.coalesce(1), cv_store, "validation"))
-    return pred, report, rows
+    return _segment_models(spark, base)[1].orderBy("fold")
 
 
 def classify_segments(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Stage six: fit on all restaurants, score them, publish predictions and the validation report."""
-    pred, report, _rows = segment_predictions(spark, base)
+    predictions, report = _segment_models(spark, base)
     root = out_root or new_run_dir(spark, "published")
     sinks.publish_table(report, root, "classifier_validation")
-    return spark.read.parquet(sinks.publish_table(pred, root, "segment_predictions"))
+    return spark.read.parquet(sinks.publish_table(predictions, root, "segment_predictions"))
 
 
 def classification_report(spark: SparkSession, base: str) -> DataFrame:
     """Precision, recall, F1 and support per class, accuracy, macro and weighted means."""
-    pred, _r, _rows = segment_predictions(spark, base, with_cv=False)
-    idx = pred.select(ml.label_index("target_label").alias("label"),
-                      ml.label_index("ML_Predicted_Segment").cast("int").alias("__pred"))
+    idx = _segment_models(spark, base)[0].select(ml.label_index("target_label").alias("label"),
+                                                 ml.label_index("ML_Predicted_Segment").cast("int").alias("__pred"))
     m = ml.metrics_from_confusion(ml.confusion(idx))
     total = m["total"]
     rows = [(C.SEGMENTS[k], p, r, f, int(s)) for k, p, r, f, s, _ in m["per_class"]]
@@ -214,307 +107,99 @@ def classification_report(spark: SparkSession, base: str) -> DataFrame:
     return spark.createDataFrame(rows, "class string, precision double, recall double, f1 double, support bigint")
 
 
+def ranked_predictions(predictions: DataFrame, context: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All predictions with their overall rank, and the ranked action list of Rising and Hidden Gem restaurants."""
+    metrics = ["booking_conversion_rate", "web_views", "gmaps_rating", "gmaps_reviews", "weighted_rating_score",
+               "region_encoded", "cuisine_encoded"]
+    full = predictions.join(context.select("restaurant_id", *metrics), "restaurant_id", "left")
+    order = [("ml_priority_score", True), ("restaurant_id", False)]
+    actionable = full.where(F.col("ML_Predicted_Segment").isin(*C.ACTIONABLE_SEGMENTS))
+    columns = ["restaurant_id", "target_label", "ML_Predicted_Segment", "prob_declining", "prob_stable", "prob_rising",
+               "prob_hidden_gem", "ml_priority_score", "expected_kpi", "residual_kpi", "momentum_score",
+               "external_quality_score", *metrics]
+    return (global_rank(full, order, "overall_rank").select("overall_rank", *columns),
+            global_rank(actionable, order, "priority_rank").select("priority_rank", *columns))
+
+
 def retention_action_list(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Stage eight: predicted Rising and Hidden Gem restaurants ranked by ML priority score."""
-    pred, _r, rows = segment_predictions(spark, base, with_cv=False)
-    context = rows.select("restaurant_id", "booking_conversion_rate", "web_views", "gmaps_rating", "gmaps_reviews",
-                          "weighted_rating_score", "region_encoded", "cuisine_encoded")
-    full = pred.join(context, "restaurant_id", "left")
-    order = [("ml_priority_score", True), ("restaurant_id", False)]
+    everyone, actions = ranked_predictions(_segment_models(spark, base)[0], model_rows(spark, base))
     root = out_root or new_run_dir(spark, "published")
-    sinks.publish_table(global_rank(full, order, "overall_rank"), root, "dashboard_predictions")
-    kept = full.filter(F.col("ML_Predicted_Segment").isin(*C.ACTIONABLE_SEGMENTS))
-    ranked = global_rank(kept, order, "priority_rank")
-    cols = ["priority_rank", "restaurant_id", "target_label", "ML_Predicted_Segment", "prob_declining",
-            "prob_stable", "prob_rising", "prob_hidden_gem", "ml_priority_score", "expected_kpi", "residual_kpi",
-            "momentum_score", "external_quality_score", "booking_conversion_rate", "web_views", "gmaps_rating",
-            "gmaps_reviews", "weighted_rating_score", "region_encoded", "cuisine_encoded"]
-    return spark.read.parquet(sinks.publish_table(ranked.select(*cols), root, "retention_action_list"))
-
-
-# ---- model selection -------------------------------------------------------------------------------------
-
-def _correlations(rows: DataFrame, cols: list[str]) -> dict[tuple[str, str], float | None]:
-    """Spearman rho of every pair over its pairwise-complete rows (average ranks, then Pearson)."""
-    nulls = rows.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols]).first()
-    nullable = {c for c in cols if nulls[c] > 0}
-    groups: dict[frozenset, list[tuple[str, str]]] = {}
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            groups.setdefault(frozenset({a, b} & nullable), []).append((a, b))
-    out = {}
-    for required, pairs in groups.items():
-        subset = rows
-        for c in required:
-            subset = subset.filter(F.col(c).isNotNull())
-        involved = sorted({c for p in pairs for c in p})
-        ranked = ml.spearman_inputs(subset, involved)
-        aggs = []
-        for a, b in pairs:
-            ra, rb = F.col(f"__rank_{a}"), F.col(f"__rank_{b}")
-            aggs += [F.corr(ra, rb).alias(f"{a}|{b}"), F.stddev_pop(ra).alias(f"{a}|{b}|sa"),
-                     F.stddev_pop(rb).alias(f"{a}|{b}|sb")]
-        r = ranked.agg(*aggs).first()
-        for a, b in pairs:
-            rho = r[f"{a}|{b}"]
-            defined = rho is not None and not math.isnan(rho) and (r[f"{a}|{b}|sa"] or 0) > 0 and (r[f"{a}|{b}|sb"] or 0) > 0
-            out[(a, b)] = float(rho) if defined else None
-    return out
-
-
-def _selection_rows(spark: SparkSession, base: str) -> DataFrame:
-    return model_rows(spark, base)
-
-
-def prune_correlated(spark: SparkSession, base: str, limit: float = CORRELATION_LIMIT,
-                     rows: DataFrame | None = None) -> DataFrame:
-    """First pass: drop a feature whose |Spearman rho| with any earlier feature exceeds the limit."""
-    rows = rows if rows is not None else stages.with_map_signals(stages.master_table(spark, base),
-                                                                 read_table(spark, base, "map_ratings"))
-    cols = list(C.CORRELATION_FEATURES)
-    rho = _correlations(rows, cols)
-    out = []
-    for j, b in enumerate(cols):
-        vals = [abs(rho[(a, b)]) for a in cols[:j] if rho[(a, b)] is not None]
-        best = max(vals) if vals else None
-        out.append((j + 1, b, best, not any(v > limit for v in vals)))
-    return spark.createDataFrame(out, "position int, feature string, max_abs_rho_earlier double, kept boolean")
-
-
-def _survivors(df: DataFrame) -> list[str]:
-    return [r["feature"] for r in df.filter("kept").collect()]
-
-
-def prune_by_gain(spark: SparkSession, base: str, rounds: int = GAIN_ROUNDS, q: float = GAIN_QUANTILE,
-                  rows: DataFrame | None = None) -> DataFrame:
-    """Second pass: drop features whose total split gain (averaged over the one-vs-rest models) is at
-    or below the q-quantile of all gains; region and cuisine codes are always kept."""
-    rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = _survivors(prune_correlated(spark, base, rows=rows)) + list(C.CATEGORICAL_FEATURES)
-    data = cut_lineage(ml.assemble(rows, feats))
-    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=rounds))
-    imps = np.mean([ml.split_gains(spark, m, len(feats)) for m in model.models.values()], axis=0)
-    threshold = float(np.quantile(imps, q)) if len(imps) else 0.0
-    out = [(f, float(g), bool(g > threshold or f in C.CATEGORICAL_FEATURES)) for f, g in zip(feats, imps)]
-    return spark.createDataFrame(out, "feature string, gain double, kept boolean")
-
-
-def _macro_f1_by_variant(pred: DataFrame) -> dict[str, float]:
-    rows = pred.groupBy("__variant", F.col("label").cast("int").alias("l"), F.col("__pred").alias("p")).count().collect()
-    cms: dict[str, dict] = {}
-    for r in rows:
-        cms.setdefault(r["__variant"], {})[(r["l"], r["p"])] = r["count"]
-    return {v: ml.metrics_from_confusion(cm)["macro_f1"] for v, cm in cms.items()}
-
-
-def prune_by_permutation(spark: SparkSession, base: str, trees: int = FOREST_TREES,
-                         repeats: int = PERMUTATION_REPEATS, rows: DataFrame | None = None,
-                         seed: int = 42) -> DataFrame:
-    """Third pass: importance = mean fall in training macro F1 of a forest when one feature is shuffled."""
-    rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = _survivors(prune_by_gain(spark, base, rows=rows))
-    base_rows = rows.select("restaurant_id", "label", *feats)
-    model = ml.fit_multiclass(ml.assemble(base_rows, feats), ml.BoostedParams(rounds=trees, max_depth=8,
-                                                                              column_fraction=1.0), kind="forest")
-    order = global_rank(base_rows.select("restaurant_id"), [("restaurant_id", False)], "__q")
-    variants = [base_rows.withColumn("__variant", F.lit("base"))]
-    for r in range(repeats):
-        perm = global_rank(base_rows.withColumn("__h", F.xxhash64(F.lit(seed), F.lit(r), "restaurant_id")),
-                           [("__h", False), ("restaurant_id", False)], "__q")
-        donor = perm.select("__q", *[F.col(c).alias(f"__s_{c}") for c in feats])
-        shuffled = base_rows.join(order, "restaurant_id").join(donor, "__q")
-        for c in feats:
-            variants.append(shuffled.select("restaurant_id", "label", *[
-                (F.col(f"__s_{x}") if x == c else F.col(x)).alias(x) for x in feats]).withColumn(
-                "__variant", F.lit(f"{c}|{r}")))
-    allv = variants[0]
-    for v in variants[1:]:
-        allv = allv.unionByName(v)
-    scores = _macro_f1_by_variant(model.predict(ml.assemble(allv, feats)))
-    base_f1 = scores["base"]
-    out = []
-    for c in feats:
-        imp = float(np.mean([base_f1 - scores[f"{c}|{r}"] for r in range(repeats)]))
-        out.append((c, imp, bool(imp > 0 or c in C.CATEGORICAL_FEATURES)))
-    return spark.createDataFrame(out, "feature string, importance double, kept boolean")
-
-
-def _cv_macro_f1(rows: DataFrame, feats: list[str], configs: list[tuple[str, ml.BoostedParams, str]],
-                 seed: int = 42) -> list[float]:
-    """Mean held-out macro F1 over the same five stratified folds for each (name, params, kind) config."""
-    plans = [_cv_plan(rows, feats, p, kind, seed) for _n, p, kind in configs]
-    fitted = ml.fit_many([j for plan in plans for p in plan for j in p[4]])
-    out, i = [], 0
-    for plan in plans:
-        f1s = []
-        for _f, _tr, te, classes, jobs, _maj in plan:
-            model = ml.MulticlassModel(dict(zip(classes, fitted[i:i + len(jobs)])))
-            i += len(jobs)
-            f1s.append(ml.metrics_from_confusion(ml.confusion(model.predict(te)))["macro_f1"])
-        out.append(float(np.mean(f1s)))
-    return out
-
-
-def compare_models(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
-                   feats: list[str] | None = None) -> DataFrame:
-    """Mean five-fold macro F1 of a forest and three boosted-tree variants (one on one-hot input)."""
-    rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
-    hot_rows = feat.one_hot(rows)
-    hot_feats = [f for f in feats if f not in C.CATEGORICAL_FEATURES] + \
-        [f"region_{i}" for i in range(1, 10)] + [f"cuisine_{i}" for i in range(1, 8)]
-    configs = [
-        ("random_forest", ml.BoostedParams(rounds=rounds, max_depth=8, column_fraction=1.0), "forest"),
-        ("boosted_shallow", ml.BoostedParams(rounds=rounds, learning_rate=0.1, max_depth=3), "gbt"),
-        ("boosted_deep", ml.BoostedParams(rounds=rounds, learning_rate=0.05, max_depth=6), "gbt"),
-    ]
-    scores = _cv_macro_f1(rows, feats, configs)
-    hot = _cv_macro_f1(hot_rows, hot_feats, [("boosted_one_hot", ml.BoostedParams(rounds=rounds, learning_rate=0.1,
-                                                                                  max_depth=4), "gbt")])
-    names = [c[0] for c in configs] + ["boosted_one_hot"]
-    return spark.createDataFrame(list(zip(names, scores + hot, [False, False, False, True])),
-                                 "learner string, cv_macro_f1 double, one_hot_input boolean")
-
-
-def _learner_params(learner: str, lr: float, depth: int, frac: float, rounds: int) -> ml.BoostedParams:
-    # 'a' boosts on all rows; 'b' also samples 80% of rows per round (stochastic boosting).
-    return ml.BoostedParams(rounds=rounds, learning_rate=lr, max_depth=depth, column_fraction=frac,
-                            subsample=1.0 if learner == "a" else 0.8)
-
-
-SELECTION_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views",
-                    "map_ratings", "reviews")
-
-
-@functools.cache
-def _code_digest() -> str:
-    """Digest of the library's own source as loaded by this process, so results made by other code are
-    never reused."""
-    import hashlib
-    import pathlib
-
-    root = pathlib.Path(__file__).resolve().parent.parent
-    h = hashlib.sha1()
-    for path in sorted(root.rglob("*.py")):
-        h.update(path.read_bytes())
-    return h.hexdigest()
-
-
-def input_fingerprint(spark: SparkSession, base: str, tables=SELECTION_INPUTS, *params) -> str:
-    """A key for results that depend only on the given raw tables (size and modification time of every file),
-    the parameters and the library code, so a deterministic, expensive result can be reused while all three
-    are unchanged."""
-    import hashlib
-
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1(repr(params).encode())
-    h.update(_code_digest().encode())
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{t}.parquet")
-        fs = path.getFileSystem(conf)
-        files = fs.listFiles(path, True)
-        while files.hasNext():
-            st = files.next()
-            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
-    return h.hexdigest()[:20]
-
-
-def tune_model(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
-               feats: list[str] | None = None, reuse: bool = True, derived: bool | None = None) -> DataFrame:
-    """Grid search of two boosted learners over rate x depth x column fraction by CV macro F1.
-
-    The grid is the costliest job here (two learners x eight points x five folds x four classes). Its
-    result is published under the work root keyed by ``input_fingerprint``; with ``reuse`` a later run over
-    unchanged inputs and the same parameters reads it back instead of refitting.
-    """
-    from partnerlens.session import work_root
-
-    derived = feats is None if derived is None else derived
-    # Features left to None are derived from the same inputs by the pruning passes, so they share one key.
-    key = input_fingerprint(spark, base, SELECTION_INPUTS, "tune", rounds, TUNE_GRID,
-                            "derived" if derived else feats)
-    store = f"{work_root(spark)}/model_selection/{key}"
-    done = sinks.latest_published(spark, store, "tuning_grid") if reuse else None
-    if done:
-        return spark.read.parquet(done)
-    rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
-    configs = [(f"{ln}", _learner_params(ln, lr, d, cf, rounds), "gbt") for ln in ("a", "b") for lr, d, cf in TUNE_GRID]
-    scores = _cv_macro_f1(rows, feats, configs)
-    out, best = [], {}
-    for (ln, p, _k), s in zip(configs, scores):
-        if ln not in best or s > best[ln][0]:
-            best[ln] = (s, (p.learning_rate, p.max_depth, p.column_fraction))
-        out.append((ln, p.learning_rate, p.max_depth, p.column_fraction, s))
-    rows_out = [(ln, lr, d, cf, s, best[ln][1] == (lr, d, cf)) for ln, lr, d, cf, s in out]
-    grid = spark.createDataFrame(rows_out, "learner string, learning_rate double, max_depth int, "
-                                           "column_fraction double, cv_macro_f1 double, best boolean")
-    return spark.read.parquet(sinks.publish_table(grid.coalesce(1), store, "tuning_grid"))
-
-
-def soft_vote(spark: SparkSession, base: str, rounds: int = CV_ROUNDS, rows: DataFrame | None = None,
-              tuned: DataFrame | None = None, feats: list[str] | None = None) -> DataFrame:
-    """Average the class probabilities of the two tuned learners refitted on all restaurants."""
-    derived = feats is None
-    rows = rows if rows is not None else _selection_rows(spark, base)
-    feats = feats if feats is not None else _survivors(prune_by_permutation(spark, base, rows=rows))
-    tuned = tuned if tuned is not None else tune_model(spark, base, rounds, rows, feats, derived=derived)
-    best = tuned.filter("best").orderBy("learner").collect()
-    data = cut_lineage(ml.assemble(ml.clip(rows, ml.fold_caps(rows)), feats))
-    plans = [ml.multiclass_jobs(data, _learner_params(b["learner"], b["learning_rate"], b["max_depth"],
-                                                      b["column_fraction"], rounds)) for b in best]
-    fitted = ml.fit_many([j for _c, jobs in plans for j in jobs])
-    probs, i = [], 0
-    for k, (classes, jobs) in enumerate(plans):
-        model = ml.MulticlassModel(dict(zip(classes, fitted[i:i + len(jobs)])))
-        i += len(jobs)
-        probs.append(model.predict(data).select("restaurant_id", F.col("__probs").alias(f"__p{k}")))
-    j = rows.select("restaurant_id", "target_label")
-    for p in probs:
-        j = j.join(p, "restaurant_id")
-    avg = F.zip_with("__p0", "__p1", lambda a, b: (a + b) / 2.0) if len(probs) == 2 else F.col("__p0")
-    out = j.withColumn("__avg", avg)
-    pos = F.array_position("__avg", F.array_max("__avg")) - 1
-    return out.select("restaurant_id", "target_label", F.col("__avg")[0].alias("prob_declining"),
-                      F.col("__avg")[1].alias("prob_stable"), F.col("__avg")[2].alias("prob_rising"),
-                      F.col("__avg")[3].alias("prob_hidden_gem"), ml.class_name(pos).alias("predicted_segment"),
-                      F.array_max("__avg").alias("probability_score"))
-
-
-def select_and_tune_models(spark: SparkSession, base: str, out_root: str | None = None,
-                           rounds: int = CV_ROUNDS) -> DataFrame:
+    sinks.publish_table(everyone, root, "dashboard_predictions")
+    return spark.read.parquet(sinks.publish_table(actions, root, "retention_action_list"))
+
+
+# ---- model selection -----------------------------------------------------------------------------------------
+
+def prune_correlated(spark: SparkSession, base: str) -> DataFrame:
+    """First pass: drop a feature that ranks restaurants almost like an earlier one."""
+    rows = stages.scored_portfolio(spark, base)
+    return _once(spark, base, "prune_correlated", lambda: selection.prune_correlated(rows).coalesce(1)).orderBy("position")
+
+
+def prune_by_gain(spark: SparkSession, base: str) -> DataFrame:
+    """Second pass: drop features that hardly help a small boosted model."""
+    def build() -> DataFrame:
+        features = selection.kept(prune_correlated(spark, base)) + list(C.CATEGORICAL_FEATURES)
+        return selection.prune_by_gain(model_rows(spark, base), features).coalesce(1)
+
+    return _once(spark, base, "prune_by_gain", build)
+
+
+def prune_by_permutation(spark: SparkSession, base: str) -> DataFrame:
+    """Third pass: drop features that a forest does not miss when they are shuffled."""
+    def build() -> DataFrame:
+        return selection.prune_by_permutation(model_rows(spark, base), selection.kept(prune_by_gain(spark, base))).coalesce(1)
+
+    return _once(spark, base, "prune_by_permutation", build)
+
+
+def compare_models(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out macro F1 of a forest and three boosted-tree variants on the features that survived pruning."""
+    features = selection.kept(prune_by_permutation(spark, base))
+    return _once(spark, base, "learner_comparison",
+                 lambda: selection.compare_models(model_rows(spark, base), features, ROUNDS).coalesce(1), ROUNDS)
+
+
+def tune_model(spark: SparkSession, base: str) -> DataFrame:
+    """Grid search of two boosted learners over rate, depth and column fraction."""
+    features = selection.kept(prune_by_permutation(spark, base))
+    return _once(spark, base, "tuning_grid",
+                 lambda: selection.tune_model(model_rows(spark, base), features, ROUNDS).coalesce(1), ROUNDS)
+
+
+def soft_vote(spark: SparkSession, base: str) -> DataFrame:
+    """Class probabilities averaged over the two tuned learners, refitted on all restaurants."""
+    features = selection.kept(prune_by_permutation(spark, base))
+    return _once(spark, base, "soft_vote_predictions", lambda: selection.soft_vote(
+        model_rows(spark, base), features, tune_model(spark, base), ROUNDS), ROUNDS)
+
+
+def select_and_tune_models(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Stage seven: prune three ways, compare learners, tune two, soft-vote; published on its own."""
-    rows = _selection_rows(spark, base)
-    feats = _survivors(prune_by_permutation(spark, base, rows=rows))
-    tuned = tune_model(spark, base, rounds, rows, feats, derived=True)
-    votes = soft_vote(spark, base, rounds, rows, tuned, feats)
-    root = out_root or new_run_dir(spark, "published")
-    sinks.publish_table(compare_models(spark, base, rounds, rows, feats), root, "learner_comparison")
-    sinks.publish_table(tuned, root, "tuning_grid")
-    return spark.read.parquet(sinks.publish_table(votes, root, "soft_vote_predictions"))
-
-
-def build_ml_features(spark: SparkSession, base: str, out_root: str | None = None,
-                      rounds: int = OOF_ROUNDS) -> DataFrame:
-    """Stage five: codes, ratios, review intents and velocity, opportunity gaps, rule labels and out-of-fold
-    expected performance over the scored portfolio (with review sentiment), less text and leaking columns."""
-    m = stages.master_table(spark, base)
-    reviews, lexicon = read_table(spark, base, "reviews"), read_table(spark, base, "lexicon")
-    sentiment = rv.sentiment_summary(rv.score_reviews(reviews, lexicon))
-    scored = stages.scored_portfolio(spark, base, sentiment=sentiment, master=m)
-    intents = rv.review_intents(scored.select("restaurant_id"), reviews)
-    velocity = rv.review_velocity(scored.select("restaurant_id"), reviews)
-    rows = scored.join(intents, "restaurant_id", "left").join(velocity, "restaurant_id", "left")
-    rows = feat.opportunity_gap(rows)
-    folded, jobs = _oof_jobs(rows, classifier_features(), rounds)
-    oof = _oof_predictions(folded, ml.fit_many(jobs)).select("restaurant_id", "expected_kpi", "residual_kpi")
-    rows = rows.join(oof, "restaurant_id", "left")
-    drop = ["name", "primary_cuisine", "secondary_cuisines", "primary_dining_style", "secondary_dining_styles",
-            "facilities", "primary_place", "places", "hashtags", "restaurant_name_en", "restaurant_name_th",
-            "extracted_location", "total_revenue", "total_bookings", "total_guests", "total_no_shows",
-            "total_temporary_bookings", "avg_revenue_per_booking", "no_show_rate", "internal_score",
-            "validation_status", "velocity_ratio", "reviews_yoy_30d"]
-    out = rows.drop(*drop)
     root = out_root or new_run_dir(spark, "published")
-    return spark.read.parquet(sinks.publish_table(out, root, "ml_features"))
+    sinks.publish_table(compare_models(spark, base), root, "learner_comparison")
+    sinks.publish_table(tune_model(spark, base), root, "tuning_grid")
+    return spark.read.parquet(sinks.publish_table(soft_vote(spark, base), root, "soft_vote_predictions"))
+
+
+# ---- features --------------------------------------------------------------------------------------------------
+
+def ml_features(scored: DataFrame, reviews: DataFrame, rounds: int = ROUNDS) -> DataFrame:
+    """Codes, ratios, review intents and velocity, opportunity gaps, rule labels and out-of-fold expected performance of
+    the scored portfolio, less text and leaking columns."""
+    rows = stages.label_rows(cut_lineage(scored))
+    ids = rows.select("restaurant_id")
+    rows = cut_lineage(feat.opportunity_gap(rows.join(rv.review_intents(ids, reviews), "restaurant_id", "left")
+                                            .join(rv.review_velocity(ids, reviews), "restaurant_id", "left")))
+    training = sm.training_table(rows, FEATURES)
+    expected = sm.expected_kpi(training, training.fit(sm.regressors(FEATURES, rounds)), 0)
+    return rows.join(expected.select("restaurant_id", "expected_kpi", "residual_kpi"), "restaurant_id").drop(*DROPPED)
+
+
+def build_ml_features(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Stage five over the scored portfolio with review sentiment, published."""
+    reviews = read_table(spark, base, "reviews")
+    sentiment = rv.sentiment_summary(rv.score_reviews(reviews, read_table(spark, base, "lexicon")))
+    rows = ml_features(stages.score_rows(stages.master_table(spark, base), read_table(spark, base, "map_ratings"), sentiment), reviews)
+    return spark.read.parquet(sinks.publish_table(rows, out_root or new_run_dir(spark, "published"), "ml_features"))

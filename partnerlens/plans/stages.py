@@ -7,6 +7,9 @@ inputs or code give new tables.
 
 from __future__ import annotations
 
+import functools
+import hashlib
+import pathlib
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,20 +21,52 @@ from partnerlens.operators import portfolio as pf
 from partnerlens.operators import scoring as sc
 from partnerlens.session import cut_lineage, work_root
 from partnerlens.sources import sinks
-from partnerlens.sources.tables import optional_table, read_table
+from partnerlens.sources.tables import OPTIONAL_TABLES, read_table, table_path
 
 MASTER_INPUTS = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views")
+SCORED_INPUTS = (*MASTER_INPUTS, "map_ratings")
+MODEL_INPUTS = (*SCORED_INPUTS, "reviews")
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def published(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The stage table ``name`` of these raw inputs, built and published if no job has done so yet."""
-    from partnerlens.plans.ml_jobs import input_fingerprint
-
-    root = f"{work_root(spark)}/stages/{input_fingerprint(spark, base, (*MASTER_INPUTS, 'map_ratings'))}"
+@functools.cache
+def _code_digest() -> str:
+    """Digest of the library's own source as loaded by this process, so results made by other code are
+    never reused."""
+    root = pathlib.Path(__file__).resolve().parent.parent
+    h = hashlib.sha1()
+    for path in sorted(root.rglob("*.py")):
+        h.update(path.read_bytes())
+    return h.hexdigest()
+
+
+def input_fingerprint(spark: SparkSession, base: str, tables: tuple[str, ...], *params) -> str:
+    """A key for results that depend only on the given raw tables (size and modification time of every file),
+    the parameters and the library code, so a deterministic, expensive result can be reused while all three
+    are unchanged."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    h = hashlib.sha1(repr(params).encode())
+    h.update(_code_digest().encode())
+    for t in tables:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(base, t))
+        fs = path.getFileSystem(conf)
+        if t in OPTIONAL_TABLES and not fs.exists(path):
+            continue
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            h.update(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}".encode())
+    return h.hexdigest()[:20]
+
+
+def published(spark: SparkSession, base: str, name: str, build: Callable[[], DataFrame],
+              inputs: tuple[str, ...] = SCORED_INPUTS, *params) -> DataFrame:
+    """The stage table ``name`` of these raw inputs and parameters, built and published if no job has done so yet."""
+    root = f"{work_root(spark)}/stages/{input_fingerprint(spark, base, inputs, *params)}"
     path = sinks.latest_published(spark, root, name) or sinks.publish_table(build(), root, name)
     return spark.read.parquet(path)
 
@@ -68,16 +103,15 @@ def label_rows(master_scored: DataFrame) -> DataFrame:
     return feat.segment_labels(rows, feat.label_thresholds(rows))
 
 
-def scored_portfolio(spark: SparkSession, base: str, sentiment: DataFrame | None = None,
-                     master: DataFrame | None = None) -> DataFrame:
-    """Master rows with map signals, all rule scores, ratios, codes and the rule label, materialised."""
-    def build() -> DataFrame:
-        m = master if master is not None else master_table(spark, base)
-        rows = with_sentiment(with_map_signals(m, read(spark, base, "map_ratings")), sentiment)
-        return label_rows(sc.score_all(rows))
+def score_rows(master: DataFrame, map_ratings: DataFrame, sentiment: DataFrame | None = None) -> DataFrame:
+    """Master rows with map signals, review sentiment and all rule scores."""
+    return sc.score_all(with_sentiment(with_map_signals(master, map_ratings), sentiment))
 
-    own = sentiment is None and master is None
-    return published(spark, base, "scored", build) if own else cut_lineage(build())
+
+def scored_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    """Master rows with map signals, all rule scores, ratios, codes and the rule label, materialised."""
+    return published(spark, base, "scored", lambda: label_rows(
+        score_rows(master_table(spark, base), read(spark, base, "map_ratings"))))
 
 
 def serving_view(spark: SparkSession, base: str, scored: DataFrame | None = None) -> DataFrame:
@@ -86,6 +120,3 @@ def serving_view(spark: SparkSession, base: str, scored: DataFrame | None = None
         return cut_lineage(pf.portfolio_view(scored))
     return published(spark, base, "view", lambda: pf.portfolio_view(scored_portfolio(spark, base)))
 
-
-def optional(spark: SparkSession, base: str, name: str) -> DataFrame:
-    return optional_table(spark, base, name)

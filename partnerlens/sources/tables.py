@@ -57,6 +57,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+#: Scrapes that a marketplace may not have.
+OPTIONAL_TABLES = frozenset({"map_ratings", "videos", "search_results", "reviews"})
+
 # Text columns that tag rows fill with 'Unknown'.
 TAG_TEXT_COLUMNS = ("primary_cuisine", "secondary_cuisines", "primary_dining_style", "secondary_dining_styles",
                     "facilities", "primary_place", "places", "hashtags")
@@ -80,14 +83,24 @@ def table_path(base: str, name: str, fmt: str = "parquet") -> str:
     return f"{base.rstrip('/')}/{name}.{fmt}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(found)
+
+
 def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Scan one raw export with its declared schema.
 
+    An absent optional table reads as an empty one, so every job runs without it and keeps its columns. Only absence is
+    tolerated: a table that exists but cannot be read still fails the job.
+
     Parquet is the default. CSV exports are read headered, with quoted fields, every column as text, and
     then cast leniently to the declared types (``try_cast``), so one bad cell never fails the scan.
     """
     schema = SCHEMAS[name]
     path = table_path(base, name, fmt)
+    if name in OPTIONAL_TABLES and not _exists(spark, path):
+        return empty_table(spark, name)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
@@ -101,20 +114,3 @@ def read_table(spark: SparkSession, base: str, name: str, fmt: str = "parquet")
 
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name])
-
-
-def optional_table(spark: SparkSession, base: str | None, name: str, fmt: str = "parquet") -> DataFrame:
-    """Scan an optional input; an absent table becomes an empty typed DataFrame, so output schemas stay fixed.
-
-    Only absence is tolerated: a table that exists but cannot be read still fails the job.
-    """
-    if base is None:
-        return empty_table(spark, name)
-    path = table_path(base, name, fmt)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return empty_table(spark, name)
-    return read_table(spark, base, name, fmt)
-

@@ -164,13 +164,6 @@ def test_labels_without_external_data_and_threshold_ties(spark):
     assert labels[1] == "Stable"  # 20 is exactly p25, so the strict test fails
 
 
-def test_class_probability_argmax_and_score(spark):
-    df = spark.createDataFrame([([0.1, 0.1, 0.4, 0.4],)], "p array<double>")
-    pos = df.select((F.array_position("p", F.array_max("p")) - 1).alias("k"),
-                    ((0.6 * F.col("p")[2] + 0.4 * F.col("p")[3]) * 100).alias("s")).first()
-    assert pos["k"] == 2 and math.isclose(pos["s"], 40.0)
-
-
 def test_revenue_concentration_of_four(spark):
     kpis = spark.createDataFrame([(i, float(i * 10)) for i in range(1, 5)], "restaurant_id bigint, total_revenue double")
     r = prof.revenue_concentration(kpis).first()
@@ -185,14 +178,6 @@ def test_pagination_past_the_end(spark):
     assert got == [21, 22, 23]
 
 
-def test_correlation_pruning_drops_both_chain_members():
-    # A-B and B-C above the limit, A-C below: B is dropped for A, and C for B even though B is dropped.
-    rho = {("A", "B"): 0.9, ("A", "C"): 0.5, ("B", "C"): 0.9}
-    cols = ["A", "B", "C"]
-    kept = [not any(abs(rho[(a, b)]) > 0.85 for a in cols[:j]) for j, b in enumerate(cols)]
-    assert kept == [True, False, False]
-
-
 def test_metrics_zero_denominators():
     m = ml.metrics_from_confusion({(1, 1): 3, (1, 2): 1})
     per = {k: (p, r, f, s) for k, p, r, f, s, _ in m["per_class"]}

@@ -1,22 +1,89 @@
-"""Model invariants with small round counts: folds, leakage, caps, probabilities and a planted signal."""
+"""Segment models with small round counts: folds, leakage, caps, probabilities, equal trees however they are grown."""
 
 from __future__ import annotations
 
+import itertools
+from dataclasses import replace
+
 import numpy as np
+import pandas as pd
 import pytest
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from partnerlens.operators import ml
+from partnerlens import config as C
+from partnerlens.operators import boosting, ml, selection
+from partnerlens.operators import segment_model as sm
 from partnerlens.plans import ml_jobs
 
+FEATURES = ["a", "b", "c", "code"]
+
 
 @pytest.fixture(scope="module")
 def rows(spark, sf001):
     return ml_jobs.model_rows(spark, sf001)
 
 
-def test_stratified_folds_are_balanced_and_repeatable(spark, rows):
+@pytest.fixture(scope="module")
+def planted(spark):
+    """400 rows whose class follows from two features; made up for the test."""
+    rng = np.random.default_rng(1)
+    data = pd.DataFrame(rng.normal(size=(400, 3)).round(2), columns=["a", "b", "c"])
+    data["code"] = rng.integers(0, 5, 400)
+    data["label"] = np.digitize(data["a"] + (data["code"] == 2), [-0.6, 0.0, 0.6]).astype(float)
+    data["number"] = 10 * data["b"] + data["c"]
+    data["id"], data["fold"] = np.arange(400), np.arange(400) % 5
+    data.loc[::50, "c"] = np.nan
+    frame = spark.createDataFrame(data)
+    return boosting.binned_table(frame, boosting.fit_bins(frame, FEATURES, ["code"]), FEATURES,
+                                 ["id", "fold", "label", "number"], "id")
+
+
+def trees_of(fitted, model):
+    return [tuple(r) for r in fitted.trees.where(F.col("model") == model).drop("model").orderBy("round").collect()]
+
+
+def test_trees_do_not_depend_on_company_or_on_how_rows_are_spread(planted):
+    base = boosting.Boosting(tuple(FEATURES), rounds=3, max_depth=3)
+    models = [replace(base, leave_out=("fold", 1)), replace(base, row_fraction=0.7, caps=(("a", 20),)),
+              replace(base, rounds=2, target="number", classes=0)]
+    codes = frozenset({"code"})
+    together = boosting.fit(planted, models, codes)
+    by_level = boosting.fit(planted.repartition(4), models, codes, rows_in_one_task=10)
+    for i, model in enumerate(models):
+        alone = trees_of(boosting.fit(planted, [model], codes), 0)
+        assert len(alone) == model.rounds and max(len(t[1]) for t in alone) > 3
+        assert trees_of(together, i) == alone == trees_of(by_level, i)
+
+
+def test_stored_scores_catch_up_with_late_trees(planted, monkeypatch):
+    monkeypatch.setattr(boosting, "ROUNDS_PER_WRITE", 1)
+    model = boosting.Boosting(("a", "b"), rounds=3, max_depth=2)
+    assert trees_of(boosting.fit(planted, [model]), 0) == trees_of(boosting.fit(planted, [model], rows_in_one_task=1), 0)
+
+
+def test_planted_classes_are_learned_by_rows_never_seen(planted):
+    models = [boosting.Boosting(tuple(FEATURES), 30, 0.2, leave_out=("fold", f)) for f in range(5)]
+    scored = boosting.fit(planted, models, frozenset({"code"})).score(planted, ["id", "fold", "label"]).toPandas()
+    assert sorted(scored["id"]) == list(range(400)) and (scored["fold"] == scored["model"]).all()
+    assert np.allclose(scored["scores"].map(sum), 1.0, atol=1e-9)
+    assert (scored["scores"].map(np.argmax) == scored["label"]).mean() > 0.85
+
+
+def test_a_number_is_predicted_and_its_feature_gains_most(planted):
+    fitted = boosting.fit(planted, [boosting.Boosting(tuple(FEATURES), 40, 0.2, target="number", classes=0)], frozenset({"code"}))
+    scored = fitted.score(planted, ["number"]).toPandas()
+    assert np.corrcoef(scored["scores"].str[0], scored["number"])[0, 1] > 0.95
+    gains = fitted.gains()
+    assert max(gains, key=gains.get) == "b"
+
+
+def test_absent_class_gets_zero_probability(planted):
+    two = planted.where("label < 2")
+    scored = boosting.fit(two, [boosting.Boosting(("a", "b"), 3)]).score(two, ["id"]).toPandas()
+    assert all(p[2] == 0 and p[3] == 0 for p in scored["scores"])
+
+
+def test_stratified_folds_are_balanced_and_repeatable(rows):
     a = ml.assign_folds(rows.select("restaurant_id", "target_label"), 5, 42, stratify="target_label").toPandas()
     b = ml.assign_folds(rows.select("restaurant_id", "target_label").repartition(7), 5, 42,
                         stratify="target_label").toPandas()
@@ -26,57 +93,103 @@ def test_stratified_folds_are_balanced_and_repeatable(spark, rows):
     assert (merged["fold_x"] == merged["fold_y"]).all()
 
 
-def test_out_of_fold_rows_never_predicted_by_own_fold(spark, rows):
-    folded, jobs = ml_jobs._oof_jobs(rows, ml_jobs.classifier_features(), rounds=2)
-    models = ml.fit_many(jobs)
-    pred = ml_jobs._oof_predictions(folded, models).toPandas()
-    assert pred["restaurant_id"].is_unique and len(pred) == rows.count()
-    assert np.allclose(pred["expected_kpi"] + pred["residual_kpi"], pred["internal_score"])
-    counts = pred.groupby("fold").size()
-    assert counts.max() - counts.min() <= 1
-
-
 def test_caps_come_from_training_rows_only(spark):
-    df = spark.createDataFrame([(float(i), float(i), float(i), i % 2) for i in range(100)],
-                               "total_revenue double, web_views double, total_bookings double, fold int")
-    caps = ml.fold_caps(df.filter("fold = 0"))
-    train = sorted(float(i) for i in range(0, 100, 2))
-    assert np.isclose(caps["web_views"], np.quantile(train, 0.95))
-
-
-def test_probabilities_sum_to_one_and_planted_signal_is_learned(spark):
-    rng = np.random.default_rng(1)
-    x = rng.normal(size=(400, 3))
-    y = np.digitize(x[:, 0], [-0.6, 0.0, 0.6]).astype(float)  # four classes decided by the first feature
-    data = spark.createDataFrame([(float(y[i]), Vectors.dense(x[i])) for i in range(400)], ["label", "features"])
-    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=5, max_depth=3, column_fraction=1.0))
-    pred = model.predict(data).select(F.col("__probs").alias("p"), "__pred", "label").toPandas()
-    sums = pred["p"].map(sum)
-    assert np.allclose(sums, 1.0, atol=1e-9)
-    assert (pred["__pred"] == pred["label"]).mean() > 0.8
-
-
-def test_absent_class_gets_zero_probability(spark):
-    data = spark.createDataFrame([(float(i % 2), Vectors.dense([float(i % 2), 1.0])) for i in range(40)],
-                                 ["label", "features"])
-    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=2, max_depth=2, column_fraction=1.0))
-    probs = model.predict(data).select("__probs").toPandas()["__probs"]
-    assert all(p[2] == 0 and p[3] == 0 for p in probs)
-
-
-def test_forest_is_one_model_for_all_classes(spark):
-    data = spark.createDataFrame([(float(i % 3), Vectors.dense([float(i % 3), 1.0])) for i in range(60)],
-                                 ["label", "features"])
-    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=5, max_depth=3, column_fraction=1.0), kind="forest")
-    pred = model.predict(data).select("__probs", "__pred", "label").toPandas()
-    assert len(model.models) == 1
-    assert (pred["__pred"] == pred["label"]).all()
-    assert all(len(p) == 4 and p[3] == 0 and np.isclose(sum(p), 1) for p in pred["__probs"])
-
-
-def test_split_gain_weighs_the_rows_that_a_split_parts(spark):
-    """One split separates the classes: the labels' variance (as -1 and 1) falls from 1 to 0 over all 80 rows."""
-    data = spark.createDataFrame([(float(i % 2), Vectors.dense([1.0, float(i % 2)])) for i in range(80)],
-                                 ["label", "features"])
-    model = ml.fit_multiclass(data, ml.BoostedParams(rounds=1, max_depth=1, column_fraction=1.0)).models[1]
-    assert np.allclose(ml.split_gains(spark, model, 2), [0.0, 80.0])
+    df = spark.createDataFrame([(float(i), i % 2) for i in range(100)], "web_views double, fold int")
+    caps = ml.fold_caps(df, ["web_views"], [0, 1])
+    assert np.isclose(caps[1]["web_views"], np.quantile(range(0, 100, 2), 0.95))
+    assert np.isclose(caps[None]["web_views"], np.quantile(range(100), 0.95))
+
+
+def test_prediction_table_and_validation_report(rows):
+    table, report = sm.classify(rows, ml_jobs.FEATURES, rounds=4, validation_rounds=2, kpi_rounds=2)
+    got = table.join(rows.select("restaurant_id", "internal_score"), "restaurant_id").toPandas()
+    assert got["restaurant_id"].is_unique and len(got) == rows.count()
+    shares = got[["prob_declining", "prob_stable", "prob_rising", "prob_hidden_gem"]].to_numpy()
+    assert np.allclose(shares.sum(axis=1), 1, atol=1e-9)
+    assert [C.SEGMENTS[k] for k in shares.argmax(axis=1)] == list(got["ML_Predicted_Segment"])
+    assert np.allclose(got["ml_priority_score"], 60 * shares[:, 2] + 40 * shares[:, 3])
+    assert np.allclose(got["expected_kpi"] + got["residual_kpi"], got["internal_score"])
+    assert [r[0] for r in report] == [0, 1, 2, 3, 4, 5] and report[0][1] == len(got)
+    assert np.allclose(report[0][2:], np.mean([r[2:] for r in report[1:]], axis=0))
+
+
+def test_validation_report_names_the_training_majority():
+    folds = [{(1, 1): 6, (0, 1): 4}, {(0, 0): 9}, {(1, 0): 2, (0, 0): 1}]
+    report = sm.validation_report(folds)
+    assert [round(r[4], 6) for r in report[1:]] == [0.4, 0.0, round(1 / 3, 6)]
+
+
+def test_action_list_holds_actionable_segments_in_order(spark, rows):
+    some = rows.limit(6).select("restaurant_id").toPandas()["restaurant_id"].tolist()
+    segments = ["Rising", "Stable", "Hidden Gem", "Rising", "Declining", "Rising"]
+    scores = [20.0, 10.0, 50.0, 20.0, 0.0, 60.0]
+    made = spark.createDataFrame([(i, "Stable", s, 0.0, 0.0, 0.0, 0.0, p, 0.0, 0.0, 0.0, 0.0) for i, s, p in zip(
+        some, segments, scores)], "restaurant_id long, target_label string, ML_Predicted_Segment string, prob_declining double,"
+        " prob_stable double, prob_rising double, prob_hidden_gem double, ml_priority_score double, expected_kpi double,"
+        " residual_kpi double, momentum_score double, external_quality_score double")
+    everyone, actions = ml_jobs.ranked_predictions(made, rows)
+    tied = sorted([some[0], some[3]])
+    assert [r["restaurant_id"] for r in actions.orderBy("priority_rank").collect()] == [some[5], some[2], *tied]
+    assert sorted(r["overall_rank"] for r in everyone.collect()) == [1, 2, 3, 4, 5, 6]
+
+
+# ---- model selection -----------------------------------------------------------------------------------------
+
+def test_rank_correlations_equal_pandas(spark):
+    rng = np.random.default_rng(3)
+    data = pd.DataFrame({"restaurant_id": np.arange(300), "x": rng.integers(0, 5, 300).astype(float), "z": 1.0})
+    data["y"] = data["x"] * 2 + rng.normal(size=300)
+    data["w"] = np.where(rng.random(300) < 0.3, np.nan, -data["y"])
+    cols = ["x", "y", "w", "z"]
+    typed = ", ".join(["restaurant_id long", *[f"{c} double" for c in data.columns[1:]]])
+    plain = data.astype(object).where(data.notna(), None)
+    found = selection.correlations(spark.createDataFrame(plain.values.tolist(), typed), cols)
+    for a, b in itertools.combinations(cols, 2):
+        both = data[[a, b]].dropna().rank()
+        expected = None if "z" in (a, b) else both[a].corr(both[b])
+        assert found[a, b] == (expected if expected is None else pytest.approx(expected, abs=1e-9)), (a, b)
+
+
+def test_correlation_pruning_compares_with_dropped_features_too(spark, monkeypatch):
+    rho = {("A", "B"): 0.9, ("A", "C"): 0.5, ("B", "C"): 0.9}
+    monkeypatch.setattr(selection, "correlations", lambda rows, cols: rho)
+    monkeypatch.setattr(C, "CORRELATION_FEATURES", ("A", "B", "C"))
+    found = selection.prune_correlated(spark.range(1)).orderBy("position").collect()
+    assert [r["kept"] for r in found] == [True, False, False]
+
+
+def test_shuffling_uses_every_row_once_per_repeat(spark):
+    rows = spark.createDataFrame([(i, 0.0, float(i)) for i in range(50)], "restaurant_id long, label double, v double")
+    got = selection.shuffled_copies(rows, ["v"], 3).toPandas()
+    assert (got["x"].str[0] == got["restaurant_id"]).all()
+    for _, one in got.groupby("repeat"):
+        assert sorted(one["drawn"].str[0]) == list(range(50)) and (one["drawn"].str[0] != one["x"].str[0]).any()
+
+
+def test_pruning_keeps_what_decides_the_label(spark):
+    labels = ["Declining", "Stable", "Rising"]
+    rng = np.random.default_rng(4)
+    made = [(i, labels[i % 3], float(i), float(i % 3), float(rng.normal()), int(rng.integers(0, 9))) for i in range(150)]
+    rows = spark.createDataFrame(made, "restaurant_id long, target_label string, internal_score double, signal double,"
+                                       " noise double, region_encoded int")
+    features = ["signal", "noise", "region_encoded"]
+    gain = {r["feature"]: r for r in selection.prune_by_gain(rows, features, rounds=5).collect()}
+    assert gain["signal"]["kept"] and gain["region_encoded"]["kept"] and gain["signal"]["gain"] > gain["noise"]["gain"]
+    fall = {r["feature"]: r for r in selection.prune_by_permutation(rows, features, trees=5, repeats=2).collect()}
+    assert fall["signal"]["importance"] > 0.2 and fall["region_encoded"]["kept"]
+    assert all(r["kept"] == (r["importance"] > 0) for f, r in fall.items() if f != "region_encoded")
+
+
+def test_selection_from_comparison_to_vote(rows):
+    features = ["web_views", "days_in_advance", "region_encoded", "cuisine_encoded"]
+    compared = selection.compare_models(rows, features, rounds=2).collect()
+    assert len(compared) == 4 and all(0 <= r["cv_macro_f1"] <= 1 for r in compared)
+    tuned = selection.tune_model(rows, features, rounds=2)
+    grid = tuned.toPandas()
+    assert len(grid.drop_duplicates(["learner", "learning_rate", "max_depth", "column_fraction"])) == 16
+    for _, one in grid.groupby("learner"):
+        assert one["best"].sum() == 1 and one["cv_macro_f1"].idxmax() == one["best"].idxmax()
+    votes = selection.soft_vote(rows, features, tuned, rounds=2).toPandas()
+    shares = votes.filter(like="prob_").to_numpy()
+    assert len(votes) == rows.count() and np.allclose(shares.sum(axis=1), 1, atol=1e-9)
+    assert np.allclose(votes["probability_score"], shares.max(axis=1))
