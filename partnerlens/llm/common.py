@@ -62,3 +62,18 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, folds:
         ids = ids.unionAll(part)
     return (documents.select("doc_id", "text")
             .join(F.broadcast(ids), F.col("doc_id") == F.col("id")).select("doc_id", "text", "y"))
+
+
+def _word_table(kept: bytes) -> bytes:
+    """A byte table that lower-cases A-Z, keeps the given ASCII bytes and all non-ASCII ones, and blanks the rest."""
+    return bytes(b if b >= 128 or b in kept else 32 for b in bytes(range(256)).lower())
+
+
+LETTERS = b"abcdefghijklmnopqrstuvwxyz"
+WORDS_OF_LETTERS = _word_table(LETTERS)
+WORDS_OF_LETTERS_AND_DIGITS = _word_table(LETTERS + b"0123456789")
+
+
+def word_bytes(text: bytes | None, table: bytes = WORDS_OF_LETTERS_AND_DIGITS) -> list[bytes]:
+    """The words of a text in UTF-8: longest runs of letters, digits and non-ASCII characters, A-Z lower-cased."""
+    return text.translate(table).split() if text else []

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlens.llm import (decontamination, licenses, line_dedup, pieces, quality, secret_scan, simhash, spotsigs,
-                             toxicity, warc)
+from partnerlens.llm import (decontamination, divergence, lexical_search, licenses, line_dedup, mixing, pieces, quality,
+                             secret_scan, simhash, spotsigs, toxicity, warc)
 from partnerlens.llm.common import held_out, read_corpus
 
 #: Score from which a document counts as good (quality) or toxic.
@@ -81,3 +81,18 @@ def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its SimHash and the smallest id of its group of near-duplicates."""
     found = simhash.near_duplicates(read_corpus(spark, base, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def best_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty best-scoring documents for each benchmark item."""
+    return lexical_search.search(read_corpus(spark, base, "documents"), read_corpus(spark, base, "benchmark"), 20)
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language differ, and the words that set each apart."""
+    return divergence.audit_sources(read_corpus(spark, base, "documents"))
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """How many words a mix by source weights takes of every document."""
+    return mixing.mix_sources(read_corpus(spark, base, "documents"))
