@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +24,15 @@ from pyspark.sql import functions as F
 from partnerlens.llm.common import WORDS_OF_LETTERS, word_bytes
 from partnerlens.session import cut_lineage
 
+#: The sources of each language, in order.
+Groups = dict[str, list[str]]
+
 #: Bytes of the prefixes counted before whole words.
-PREFIX_BYTES = (4, 8)
+PREFIX_BYTES = (3, 6)
 #: Bits of the map of surviving prefixes: 4 MB.
 MAP_BITS = 2 ** 25
 #: Counts that a task holds before it passes them on.
-COUNTS_AT_ONCE = 300_000
+COUNTS_AT_ONCE = 500_000
 BILLION = 1_000_000_000
 
 
@@ -41,37 +44,33 @@ def _named(documents: DataFrame) -> DataFrame:
     return documents.select(text("lang").alias("lang"), text("source").alias("source"), text("text").cast("binary").alias("text"))
 
 
-def _survives(bits: bytes | None, seed: int, prefix: bytes) -> bool:
+def _survivors(bits: bytes | None, lang: str, words: Iterable[bytes], length: int) -> list[bytes]:
+    """The words whose first ``length`` bytes survived in a language."""
     if bits is None:
-        return True
-    place = zlib.crc32(prefix, seed) % MAP_BITS
-    return bool(bits[place >> 3] & (1 << (place & 7)))
-
-
-def _seed(lang: str) -> int:
-    return zlib.crc32(lang.encode() + b"\0")
+        return list(words)
+    seed = zlib.crc32(lang.encode() + b"\0")
+    places = ((w, zlib.crc32(w[:length], seed) % MAP_BITS) for w in words)
+    return [w for w, place in places if bits[place >> 3] >> (place & 7) & 1]
 
 
 def prefix_counts(documents: DataFrame, length: int, earlier: int, bits: bytes | None) -> DataFrame:
     """Documents by language and word prefix (``lang, prefix, docs``, in parts), for prefixes whose beginning survived."""
+    def emit(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+        for lang, found in counts.items():
+            kept = _survivors(bits, lang, found, earlier)
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(kept), pa.string()), "prefix": pa.array(kept, pa.binary()),
+                                              "docs": pa.array([found[p] for p in kept], pa.int64())})
+        counts.clear()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, Counter] = defaultdict(Counter)
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                seed = _seed(lang)
-                prefixes = {w[:length] for w in set(word_bytes(text.as_py(), WORDS_OF_LETTERS))}
-                counts[lang].update(p for p in prefixes if _survives(bits, seed, p[:earlier]))
+                counts[lang].update({w[:length] for w in word_bytes(text.as_py(), WORDS_OF_LETTERS)})
                 if sum(map(len, counts.values())) > COUNTS_AT_ONCE:
                     yield from emit(counts)
         yield from emit(counts)
 
-    def emit(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
-        for lang, found in counts.items():
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()),
-                                              "prefix": pa.array(found.keys(), pa.binary()),
-                                              "docs": pa.array(found.values(), pa.int64())})
-        counts.clear()
-
     return documents.select("lang", "text").mapInArrow(run, "lang string, prefix binary, docs long")
 
 
@@ -86,48 +85,54 @@ def surviving(counts: DataFrame, least_docs: int) -> bytes:
     return b"".join(found.get(i, bytes(block // 8)) for i in range(MAP_BITS // block))
 
 
-def word_counts(documents: DataFrame, bits: bytes | None, deepest: int) -> DataFrame:
-    """Documents and occurrences by language, source and whole word, in parts, for words whose prefix survived."""
+def word_counts(documents: DataFrame, groups: Groups, bits: bytes | None, deepest: int) -> DataFrame:
+    """Documents and occurrences by language, source and whole word, in parts, for words whose prefix survived.
+
+    Languages and sources stand as their places in ``groups``.
+    """
+    langs = {lang: i for i, lang in enumerate(groups)}
+    places = {lang: {s: i for i, s in enumerate(sources)} for lang, sources in groups.items()}
+
+    def emit(docs: dict, times: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), found in times.items():
+            kept = _survivors(bits, lang, found, deepest)
+            yield pa.RecordBatch.from_pydict({
+                "lang": pa.array([langs[lang]] * len(kept), pa.int32()), "word": pa.array(kept, pa.binary()),
+                "source": pa.array([places[lang][source]] * len(kept), pa.int32()),
+                "docs": pa.array([docs[lang, source][w] for w in kept], pa.int64()),
+                "n": pa.array([found[w] for w in kept], pa.int64())})
+        docs.clear()
+        times.clear()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: dict[tuple[str, str], dict[bytes, list[int]]] = defaultdict(dict)
+        docs: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        times: dict[tuple[str, str], Counter] = defaultdict(Counter)
         held = 0
         for batch in batches:
             names = zip(batch.column("lang").to_pylist(), batch.column("source").to_pylist())
             for key, text in zip(names, batch.column("text")):
-                seed, mine = _seed(key[0]), counts[key]
-                held -= len(mine)
-                for word, n in Counter(word_bytes(text.as_py(), WORDS_OF_LETTERS)).items():
-                    if word in mine:
-                        mine[word][0] += 1
-                        mine[word][1] += n
-                    elif _survives(bits, seed, word[:deepest]):
-                        mine[word] = [1, n]
-                held += len(mine)
+                words = word_bytes(text.as_py(), WORDS_OF_LETTERS)
+                held -= len(times[key])
+                times[key].update(words)
+                docs[key].update(set(words))
+                held += len(times[key])
                 if held > COUNTS_AT_ONCE:
-                    yield from emit(counts)
+                    yield from emit(docs, times)
                     held = 0
-        yield from emit(counts)
-
-    def emit(counts: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), found in counts.items():
-            docs, n = zip(*found.values()) if found else ((), ())
-            yield pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang] * len(found), pa.string()), "source": pa.array([source] * len(found), pa.string()),
-                "word": pa.array(found.keys(), pa.binary()), "docs": pa.array(docs, pa.int64()), "n": pa.array(n, pa.int64())})
-        counts.clear()
+        yield from emit(docs, times)
 
-    return documents.mapInArrow(run, "lang string, source string, word binary, docs long, n long")
+    return documents.mapInArrow(run, "lang int, word binary, source int, docs long, n long")
 
 
-def kept_words(documents: DataFrame, least_docs: int = 3) -> DataFrame:
+def kept_words(documents: DataFrame, groups: Groups, least_docs: int = 3) -> DataFrame:
     """Words in at least so many documents of a language, with their occurrences by source in ``cells``."""
     bits, earlier = None, 0
     for length in PREFIX_BYTES:
         bits, earlier = surviving(prefix_counts(documents, length, earlier, bits), least_docs), length
-    by_source = word_counts(documents, bits, earlier).groupBy("lang", "word", "source").agg(
+    by_source = word_counts(documents, groups, bits, earlier).groupBy("lang", "word", "source").agg(
         F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     return (by_source.groupBy("lang", "word").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("cells"))
-            .where(F.col("docs") >= least_docs).select("lang", F.decode("word", "UTF-8").alias("word"), "cells"))
+            .where(F.col("docs") >= least_docs).select("lang", "word", "cells"))
 
 
 def share(count: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -136,43 +141,42 @@ def share(count: np.ndarray, total: np.ndarray) -> np.ndarray:
     return 1 + high * 10_000 + rest * 10_000 // total
 
 
-def compare_sources(words: DataFrame, groups: dict[str, dict[str, int]], vocabulary: dict[str, int]) -> DataFrame:
+def compare_sources(words: DataFrame, groups: Groups, sizes: dict[tuple[int, int], int], vocabulary: dict[int, int]) -> DataFrame:
     """Parts of the divergence between every two sources of a language, and the words that a source uses more than its
     language does: (lang, source, part, item, value)."""
-    places = {lang: {s: i for i, s in enumerate(sizes)} for lang, sizes in groups.items()}
-    totals = {lang: np.array([n + vocabulary.get(lang, 0) for n in sizes.values()]) for lang, sizes in groups.items()}
+    langs, names = list(groups), [list(sources) for sources in groups.values()]
+    occurrences = [np.array([sizes.get((i, j), 0) for j in range(len(n))]) for i, n in enumerate(names)]
+
+    def result(lang: int, source: np.ndarray, part: str, item: list, value: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([langs[lang]] * len(value), pa.string()), "source": pa.array([names[lang][s] for s in source], pa.string()),
+            "part": pa.array([part] * len(value), pa.string()), "item": pa.array(item, pa.binary()).cast(pa.string()),
+            "value": pa.array(value, pa.int64())})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[str, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
         for batch in batches:
-            by_lang: dict[str, list[dict]] = defaultdict(list)
-            for row in batch.to_pylist():
-                by_lang[row["lang"]].append(row)
-            for lang, rows in by_lang.items():
-                place, total, names = places[lang], totals[lang], list(groups[lang])
-                counts = np.zeros((len(rows), len(place)), dtype=np.int64)
-                for i, row in enumerate(rows):
-                    for cell in row["cells"]:
-                        counts[i, place[cell["source"]]] = cell["n"]
-                shares = share(counts, total)
-                sums.setdefault(lang, np.zeros((len(place), len(place)), dtype=np.int64))
-                for i in range(len(place)):  # one source against all, so memory grows with words times sources
+            cells, word = batch.column("cells"), batch.column("word")
+            row_lang = batch.column("lang").to_numpy()
+            row = np.repeat(np.arange(len(batch)), cells.value_lengths().to_numpy())
+            source, n = (cells.flatten().field(c).to_numpy() for c in ("source", "n"))
+            for lang in np.unique(row_lang).tolist():
+                mine = np.flatnonzero(row_lang == lang)
+                here = row_lang[row] == lang
+                counts = np.zeros((len(mine), len(names[lang])), dtype=np.int64)
+                counts[np.searchsorted(mine, row[here]), source[here]] = n[here]
+                shares = share(counts, occurrences[lang] + vocabulary[lang])
+                total = sums.setdefault(lang, np.zeros((len(names[lang]),) * 2, dtype=np.int64))
+                for i in range(len(total)):  # one source against all, so memory grows with words times sources
                     gap = shares[:, i, None] - shares
-                    sums[lang][i] += (gap * gap // shares).sum(axis=0)
-                whole = share(counts.sum(axis=1), total.sum() - (len(place) - 1) * vocabulary[lang])
-                word, source = np.nonzero((counts > 0) & (shares > whole[:, None]))
-                gap = shares[word, source] - whole[word]
-                yield result(lang, [names[s] for s in source], "term", [rows[w]["word"] for w in word], gap * gap // whole[word])
+                    total[i] += (gap * gap // shares).sum(axis=0)
+                whole = share(counts.sum(axis=1), occurrences[lang].sum() + vocabulary[lang])
+                w, s = np.nonzero((counts > 0) & (shares > whole[:, None]))
+                gap = shares[w, s] - whole[w]
+                yield result(lang, s, "term", word.take(pa.array(mine[w])), gap * gap // whole[w])
         for lang, values in sums.items():
-            names = list(groups[lang])
-            one, other = np.nonzero(~np.eye(len(names), dtype=bool))
-            yield result(lang, [names[i] for i in one], "pair", [names[i] for i in other], values[one, other])
-
-    def result(lang: str, source: list[str], part: str, item: list[str], value: np.ndarray) -> pa.RecordBatch:
-        n = len(source)
-        return pa.RecordBatch.from_pydict({"lang": pa.array([lang] * n, pa.string()), "source": pa.array(source, pa.string()),
-                                           "part": pa.array([part] * n, pa.string()), "item": pa.array(item, pa.string()),
-                                           "value": pa.array(value, pa.int64())})
+            one, other = np.nonzero(~np.eye(len(values), dtype=bool))
+            yield result(lang, one, "pair", [names[lang][i].encode() for i in other], values[one, other])
 
     return words.mapInArrow(run, "lang string, source string, part string, item string, value long")
 
@@ -181,17 +185,17 @@ def audit_sources(documents: DataFrame, least_docs: int = 3, top_terms: int = 20
     """For each source of a language its divergence from every other source (part ``pair``, all of them) and the words
     that set it apart from its language (part ``term``, the first ``top_terms``): lang, source, part, item, value, rank."""
     named = _named(documents)
-    words = cut_lineage(kept_words(named, least_docs), "divergence")
-    vocabulary = {r["lang"]: r["count"] for r in words.groupBy("lang").count().collect()}
-    sizes = words.select("lang", F.explode("cells").alias("cell")).groupBy("lang", "cell.source").agg(F.sum("cell.n").alias("n"))
-    pairs = cut_lineage(named.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").fillna(0, ["n"]),
-                        "divergence")
-    groups: dict[str, dict[str, int]] = defaultdict(dict)
+    pairs = cut_lineage(named.select("lang", "source").distinct(), "divergence")
+    groups: Groups = defaultdict(list)
     for r in pairs.orderBy("lang", "source").collect():  # one row a source; the result has one for every two of them
-        groups[r["lang"]][r["source"]] = r["n"]
-    found = compare_sources(words, dict(groups), vocabulary)
-    others = pairs.select("lang", "source").join(pairs.select("lang", F.col("source").alias("item")), "lang").where(
-        "source != item").select("lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
+        groups[r["lang"]].append(r["source"])
+    words = cut_lineage(kept_words(named, dict(groups), least_docs), "divergence")
+    vocabulary = {r["lang"]: r["count"] for r in words.groupBy("lang").count().collect()}
+    cells = words.select("lang", F.explode("cells").alias("cell")).groupBy("lang", "cell.source").agg(F.sum("cell.n").alias("n"))
+    sizes = {(r["lang"], r["source"]): r["n"] for r in cells.collect()}
+    found = cut_lineage(compare_sources(words, dict(groups), sizes, vocabulary), "divergence")
+    others = pairs.join(pairs.select("lang", F.col("source").alias("item")), "lang").where("source != item").select(
+        "lang", "source", F.lit("pair").alias("part"), "item", F.lit(0).cast("long").alias("value"))
     summed = found.where("part = 'pair'").unionByName(others).groupBy("lang", "source", "part", "item").agg(
         F.sum("value").alias("value"))
     order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")

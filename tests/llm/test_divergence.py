@@ -71,8 +71,8 @@ def test_small_memory_changes_nothing(spark, monkeypatch):
 def test_rare_prefixes_are_dropped_before_words_are_counted(spark):
     frame = spark.createDataFrame([("rarely common",), ("common",), ("common",)], "text string").selectExpr(
         "'en' AS lang", "'s' AS source", "CAST(text AS binary) AS text")
-    bits = divergence.surviving(divergence.prefix_counts(frame, 4, 0, None), 3)
-    assert [r["prefix"] for r in divergence.prefix_counts(frame.coalesce(1), 8, 4, bits).collect()] == [b"common"]
+    bits = divergence.surviving(divergence.prefix_counts(frame, 3, 0, None), 3)
+    assert [r["prefix"] for r in divergence.prefix_counts(frame.coalesce(1), 8, 3, bits).collect()] == [b"common"]
 
 
 def test_shares_are_exact_for_huge_counts():
