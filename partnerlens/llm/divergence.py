@@ -28,7 +28,7 @@ from partnerlens.session import cut_lineage
 Groups = dict[str, list[str]]
 
 #: Bytes of the prefixes counted before whole words.
-PREFIX_BYTES = (3, 6)
+PREFIX_BYTES = (6, 12)
 #: Bits of the map of surviving prefixes: 4 MB.
 MAP_BITS = 2 ** 25
 #: Counts that a task holds before it passes them on.
@@ -129,8 +129,8 @@ def kept_words(documents: DataFrame, groups: Groups, least_docs: int = 3) -> Dat
     bits, earlier = None, 0
     for length in PREFIX_BYTES:
         bits, earlier = surviving(prefix_counts(documents, length, earlier, bits), least_docs), length
-    by_source = word_counts(documents, groups, bits, earlier).groupBy("lang", "word", "source").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    counted = word_counts(documents, groups, bits, earlier).repartition("lang", "word")  # the one shuffle of both sums
+    by_source = counted.groupBy("lang", "word", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     return (by_source.groupBy("lang", "word").agg(F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("cells"))
             .where(F.col("docs") >= least_docs).select("lang", "word", "cells"))
 
