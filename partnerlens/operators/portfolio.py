@@ -181,16 +181,47 @@ def opportunity_points(view: DataFrame, scored: DataFrame) -> DataFrame:
                     F.coalesce("weighted_rating_score", F.lit(0.0)).alias("y"), "score", "display_name", "segment")
 
 
-def entity_profile(view: DataFrame, scored: DataFrame, name: str) -> DataFrame:
-    """Profile card of the best-ranked restaurant with exactly this display name: segment, rank, component
-    scores on a 0-100 scale and business metrics, one (metric, value) row each."""
+PROBABILITIES = ("prob_declining", "prob_stable", "prob_rising", "prob_hidden_gem")
+
+
+def predicted_view(predictions: DataFrame, scored: DataFrame) -> DataFrame:
+    """The serving table ranked by the classifier: every predicted restaurant with its class probabilities, component
+    scores and business metrics.
+
+    The latest stored snapshot counts, and of a restaurant's rows there the last prediction. Restaurants that the master
+    lacks keep their place, with stand-ins for name, region and cuisine and null metrics.
+    """
+    day = F.to_date("snapshot_date")
+    latest = predictions.agg(F.max(day).alias("latest"))
+    kept = ["ml_predicted_segment", *PROBABILITIES, "ml_priority_score"]
+    row = F.max(F.struct("prediction_id", *kept)).alias("row")
+    newest = (predictions.crossJoin(F.broadcast(latest)).where(day == F.col("latest"))
+              .groupBy("restaurant_id").agg(row).select("restaurant_id", "row.*"))
+    metrics = ["total_revenue", "total_bookings", "avg_revenue_per_booking", "no_show_rate", "web_views",
+               "weighted_rating_score", "internal_score", "momentum_score", "external_quality_score", "gmaps_rating",
+               "gmaps_reviews"]
+    known = newest.join(scored.select("restaurant_id", "restaurant_name_en", "name", "region_encoded", "cuisine_encoded",
+                                      *metrics), "restaurant_id", "left")
+    ranked = global_rank(known, [("ml_priority_score", True), ("restaurant_id", False)], "overall_rank")
+    return ranked.select(
+        "overall_rank", "restaurant_id",
+        display_name(F.col("restaurant_name_en"), F.col("name"), F.col("restaurant_id")).alias("display_name"),
+        F.col("ml_predicted_segment").alias("segment"), *PROBABILITIES, "ml_priority_score",
+        region_name(F.col("region_encoded")).alias("region_name"),
+        cuisine_name(F.col("cuisine_encoded")).alias("cuisine_name"), *metrics)
+
+
+def entity_profile(view: DataFrame, scored: DataFrame, predictions: DataFrame, name: str) -> DataFrame:
+    """Profile card of the best-ranked restaurant with exactly this display name: segment, rank, class probabilities
+    (of ``predicted_view``), component scores on a 0-100 scale and business metrics, one (metric, value) row each."""
     hit = view.filter(F.col("display_name") == F.lit(name))
     first = top_k(hit, [("overall_rank", False)], 1, "__r").drop("__r")
     extra = scored.select("restaurant_id", "internal_score", "momentum_score", "external_quality_score",
                           "stability_score", "total_guests", "no_show_rate", "avg_revenue_per_booking")
-    card = first.join(extra, "restaurant_id", "left").select(
+    shares = predictions.select("restaurant_id", *PROBABILITIES)
+    card = first.join(extra, "restaurant_id", "left").join(shares, "restaurant_id", "left").select(
         "restaurant_id", "display_name", "segment", "overall_rank",
-        F.col("score").alias("priority_score"), "internal_score", "momentum_score", "external_quality_score",
+        *PROBABILITIES, F.col("score").alias("priority_score"), "internal_score", "momentum_score", "external_quality_score",
         (F.col("weighted_rating_score") * 20.0).alias("customer_rating_score"),
         (F.col("gmaps_rating") * 20.0).alias("map_rating_score"),
         F.col("total_revenue").cast("double").alias("total_revenue"),
@@ -199,7 +230,7 @@ def entity_profile(view: DataFrame, scored: DataFrame, name: str) -> DataFrame:
         F.col("web_views").cast("double").alias("web_views"),
         F.col("no_show_rate").cast("double").alias("no_show_rate"),
         F.col("avg_revenue_per_booking").cast("double").alias("avg_revenue_per_booking"))
-    metrics = ["priority_score", "internal_score", "momentum_score", "external_quality_score",
+    metrics = [*PROBABILITIES, "priority_score", "internal_score", "momentum_score", "external_quality_score",
                "customer_rating_score", "map_rating_score", "total_revenue", "total_bookings", "total_guests",
                "web_views", "no_show_rate", "avg_revenue_per_booking"]
     return card.unpivot(["restaurant_id", "display_name", "segment", "overall_rank"], metrics, "metric", "value")

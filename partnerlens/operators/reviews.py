@@ -124,6 +124,23 @@ def sentiment_summary(scored: DataFrame) -> DataFrame:
     return agg.withColumn("sentiment_score", (F.col("raw_average_sentiment") + 1.0) / 2.0 * 100.0)
 
 
+def calibrate_lexicon(reviews: DataFrame, stars: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Each lexicon word against the stars of the reviews that use it.
+
+    ``star_gap`` is their mean less the mean of all starred reviews; ``conflicts`` marks a word whose valence points the
+    other way. A review counts once for a word, however often it repeats it.
+    """
+    rated = reviews.where("text_snippet IS NOT NULL").join(stars.where("stars BETWEEN 1 AND 5"), "review_id")
+    words = rated.select("stars", F.explode(F.array_distinct(_tokens(F.lower("text_snippet")))).alias("token"))
+    used = words.join(lexicon.select("token"), "token").groupBy("token").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("stars").alias("mean_stars"))
+    overall = F.broadcast(rated.agg(F.avg("stars").alias("overall")))
+    gap = F.col("mean_stars") - F.col("overall")
+    return lexicon.join(used, "token", "left").crossJoin(overall).select(
+        "token", "valence", F.coalesce("reviews", F.lit(0)).alias("reviews"), "mean_stars", gap.alias("star_gap"),
+        F.coalesce(F.signum("valence") * F.signum(gap) < 0, F.lit(False)).alias("conflicts"))
+
+
 def review_intents(listings: DataFrame, reviews: DataFrame) -> DataFrame:
     """Per listed restaurant: has_reviews and five keyword intent flags (plain substrings, any case)."""
     text = F.lower("text_snippet")

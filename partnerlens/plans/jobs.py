@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from partnerlens.operators import attribution, forecast
 from partnerlens.operators import bookings as bk
 from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
@@ -331,13 +332,18 @@ def opportunity_points(spark: SparkSession, base: str) -> DataFrame:
     return pf.opportunity_points(stages.serving_view(spark, base, scored), scored)
 
 
+def publish_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The serving table ranked by the latest stored predictions, published once for every dashboard query."""
+    return stages.published(spark, base, "predicted_view", lambda: pf.predicted_view(
+        _t(spark, base, "prediction_snapshots"), _scored(spark, base)), (*stages.SCORED_INPUTS, "prediction_snapshots"))
+
+
 def entity_profile(spark: SparkSession, base: str, name: str | None = None) -> DataFrame:
     """Profile card of one restaurant by exact display name (default: the top-ranked restaurant)."""
-    scored = _scored(spark, base)
-    view = stages.serving_view(spark, base, scored)
+    view = stages.serving_view(spark, base)
     if name is None:
         name = view.filter(F.col("overall_rank") == 1).select("display_name").first()[0]
-    return pf.entity_profile(view, scored, name)
+    return pf.entity_profile(view, _scored(spark, base), publish_predictions(spark, base), name)
 
 
 # ---- reviews --------------------------------------------------------------------------------------------
@@ -360,6 +366,11 @@ def review_sentiment(spark: SparkSession, base: str, out_root: str | None = None
     return spark.read.parquet(path)
 
 
+def calibrate_lexicon(spark: SparkSession, base: str) -> DataFrame:
+    """Each lexicon word against the stars of the reviews that use it."""
+    return rv.calibrate_lexicon(_t(spark, base, "reviews"), _t(spark, base, "review_stars"), _t(spark, base, "lexicon"))
+
+
 def review_intents(spark: SparkSession, base: str) -> DataFrame:
     """Per listed restaurant review intent flags."""
     return rv.review_intents(_t(spark, base, "listings"), _t(spark, base, "reviews"))
@@ -442,6 +453,24 @@ def build_master(spark: SparkSession, base: str, out_root: str | None = None) ->
     return spark.read.parquet(sinks.publish_table(m, root, "master"))
 
 
+# ---- attribution and forecast ---------------------------------------------------------------------------
+
+def audit_attribution(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """How much of each raw source reaches a restaurant; the lost rows are published for repair."""
+    tables = {name: _t(spark, base, name) for name in (*attribution.SOURCES, "listings")}
+    root = out_root or new_run_dir(spark, "published")
+    lost = spark.read.parquet(sinks.publish_table(attribution.lost_rows(tables, _names(spark, base)), root, "quarantine"))
+    return attribution.attribution_report(tables, lost)
+
+
+def forecast_bookings(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Next month's bookings per restaurant, beside forecasts for the last three months and their published errors."""
+    root = out_root or new_run_dir(spark, "published")
+    made = spark.read.parquet(sinks.publish_table(forecast.forecast_bookings(_t(spark, base, "bookings")), root, "forecasts"))
+    sinks.publish_table(forecast.forecast_errors(made).coalesce(1), root, "forecast_errors")
+    return made
+
+
 # ---- profiling ------------------------------------------------------------------------------------------
 
 def profile_table(spark: SparkSession, base: str) -> DataFrame:
@@ -474,11 +503,22 @@ def traffic_histogram(spark: SparkSession, base: str) -> DataFrame:
     return prof.traffic_histogram(_t(spark, base, "page_views"))
 
 
+CSV_EXPORTS = (*stages.MASTER_INPUTS, "reviews", "videos", "search_results", "map_ratings")
+
+
+def load_csv_exports(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Load every CSV export of a folder into a published typed table and profile all columns."""
+    root = out_root or new_run_dir(spark, "tables")
+    tables = {name: spark.read.parquet(sinks.publish_table(read_table(spark, folder, name, fmt="csv"), root, name))
+              for name in CSV_EXPORTS}
+    return prof.column_profile(tables)
+
+
 def profile_inputs(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
     """Stage zero: every profile of the raw inputs published; returns an index of what was written."""
     root = out_root or new_run_dir(spark, "profiles")
     parts = {
-        "booking_missing_values": profile_table(spark, base),
+        **{f"{name}_missing_values": prof.profile_table(_t(spark, base, name)) for name in CSV_EXPORTS},
         "lorenz_curve": lorenz_curve(spark, base),
         "revenue_concentration": revenue_concentration(spark, base),
         "traffic_histogram": traffic_histogram(spark, base),

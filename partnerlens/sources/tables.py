@@ -50,6 +50,7 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "lexicon": _schema(("token", _S), ("valence", _D)),
     "booking_diners": _schema(("booking_id", _L), ("diner_id", _L)),
+    "review_stars": _schema(("review_id", _L), ("stars", _I)),
     "prediction_snapshots": _schema(
         ("prediction_id", _L), ("snapshot_date", _TS), ("restaurant_id", _L), ("target_label", _S),
         ("ml_predicted_segment", _S), ("prob_declining", _D), ("prob_stable", _D), ("prob_rising", _D),
@@ -71,7 +72,7 @@ MISSING_CELLS = ("N/A", "NA", "n/a", "nan", "NaN", "null", "NULL", "None", "#N/A
 
 def _typed_cell(field: T.StructField) -> Column:
     """A text cell as its declared type; null where it is missing or cannot be read. Lists are JSON or Python text."""
-    cell = F.when(~F.col(field.name).isin(*MISSING_CELLS), F.col(field.name))
+    cell = F.when(~F.col(field.name).isin("", *MISSING_CELLS), F.col(field.name))
     if isinstance(field.dataType, T.ArrayType):
         cell = F.from_json(F.regexp_replace(F.lower(cell), "none", "null"), field.dataType)
     elif not isinstance(field.dataType, T.StringType):
