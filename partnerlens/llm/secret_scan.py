@@ -23,17 +23,25 @@ PATTERNS = (
 )
 #: A value in more repositories than this is a copied example, even if all belong to one owner.
 LIVE_REPOSITORIES = 10
+#: Matches placed in one array at a time.
+PIECE = 128
+
+
+def _bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
-    """Spans of one pattern. Offsets follow from the lengths of the matches and of the pieces between them."""
+    """Spans of one pattern. Offsets follow from the lengths of the matches and of the pieces between them.
+
+    Matches are placed piece by piece, since an array that grows by one match at a time is copied for each of them.
+    """
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.split(text, pattern, -1)
-    steps = F.transform(F.arrays_zip(matches.alias("m"), values.alias("v"), F.slice(gaps, 1, F.size(matches)).alias("g")),
-                        lambda s: F.struct(F.length(s["g"]).alias("gap"), F.length(s["m"]).alias("size"), s["v"].alias("v")))
+    zipped = _bind(matches, lambda m: F.arrays_zip(m.alias("m"), values.alias("v"), F.slice(F.split(text, pattern, -1), 1, F.size(m)).alias("g")))
+    steps = F.transform(zipped, lambda s: F.struct(F.length(s["g"]).alias("gap"), F.length(s["m"]).alias("size"), s["v"].alias("v")))
     none = F.expr("CAST(array() AS array<struct<start:int,ord:int,kind:string,end:int,hash:string,mixed:boolean>>)")
-    first = F.struct(F.lit(0).alias("at"), none.alias("out"))
 
     def step(acc: Column, s: Column) -> Column:
         start = acc["at"] + s["gap"]
@@ -44,7 +52,17 @@ def _spans(text: Column, order: int, kind: str, pattern: str, group: int, least:
         kept = F.when(F.length(s["v"]) >= least, F.concat(acc["out"], F.array(span))).otherwise(acc["out"])
         return F.struct(end.alias("at"), kept.alias("out"))
 
-    return F.when(text.rlike(pattern), F.aggregate(steps, first, step, lambda acc: acc["out"])).otherwise(none)
+    def cut(steps: Column) -> Column:
+        last = F.floor((F.size(steps) - 1) / PIECE).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(steps, i * PIECE + 1, F.lit(PIECE)))
+
+    def place(pieces: Column) -> Column:
+        lengths = F.transform(pieces, lambda p: F.aggregate(p, F.lit(0), lambda a, s: a + s["gap"] + s["size"]))
+        starts = F.aggregate(lengths, F.array(F.lit(0)), lambda a, n: F.concat(a, F.array(F.element_at(a, -1) + n)))
+        return F.flatten(F.zip_with(pieces, F.slice(starts, 1, F.size(pieces)), lambda p, at: F.aggregate(
+            p, F.struct(at.alias("at"), none.alias("out")), step, lambda acc: acc["out"])))
+
+    return F.when(text.rlike(pattern), _bind(_bind(steps, cut), place)).otherwise(none)
 
 
 def scan_secrets(documents: DataFrame, owner: str = "source", repository: str = "doc_id",

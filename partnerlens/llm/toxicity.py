@@ -24,7 +24,7 @@ from partnerlens.session import cut_lineage
 SAMPLE_ROWS = {1: 1500, 0: 9000}
 MAX_TERMS = 20_000
 #: Terms shorter than this must match exactly: one edit away from a short word lie too many others.
-FUZZY_LENGTH = 5
+FUZZY_LENGTH = 4
 #: Words on either side of a match that form its passage.
 CONTEXT = 12
 #: Weight left to a match within quotation marks or after a word of reporting.
@@ -32,7 +32,10 @@ QUOTED = 0.3
 REPORTING = frozenset("said says wrote called quoted quote alleged reportedly sagte schrieb nannte dit écrit appelé dijo "
                       "escribió llamó".split())
 _MARKS = "\"“”„«»‘’"
-_WORD = re.compile(r"[^\W\d_]+")
+#: Letters, where single digits or signs within a word stand for letters.
+_WORD = re.compile(r"[^\W\d_]+(?:[\d*@$!#][^\W\d_]+)*")
+#: An apostrophe within a word is no quotation mark.
+_APOSTROPHE = re.compile(r"(?<=\w)[’‘](?=\w)")
 #: Automaton states kept per task; beyond that they are built anew, with the same results.
 _MAX_STATES = 200_000
 
@@ -115,7 +118,7 @@ class FuzzyLexicon:
 
 def evidence(text: str | None, lexicon: FuzzyLexicon) -> tuple[float, float]:
     """Evidence of the strongest passage, and of the whole text."""
-    text = (text or "").lower()
+    text = _APOSTROPHE.sub("'", (text or "").lower())
     spans = [m.span() for m in _WORD.finditer(text)]
     words = [text[a:b] for a, b in spans]
     matched = {w: m for w in set(words) if (m := lexicon.match(w))}

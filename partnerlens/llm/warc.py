@@ -81,19 +81,26 @@ def parse(record: bytes) -> dict:
     length = int(fields["content-length"])
     if len(rest) != length + 4 or rest[length:] != b"\r\n\r\n":
         raise ValueError(f"Content-Length is {length}, the record holds {len(rest) - 4}")
-    http, mark, payload = rest[:length].partition(b"\r\n\r\n")
-    sizes = [int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")]
-    if not mark or not sizes:
-        raise ValueError("no HTTP header")
+    payload, declared = rest[:length], None
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        http, mark, payload = payload.partition(b"\r\n\r\n")
+        if not mark:
+            raise ValueError("no HTTP header")
+        declared = next((int(line.split(b":")[1]) for line in http.split(b"\r\n") if line.lower().startswith(b"content-length:")), None)
     digest = fields.get("warc-payload-digest", "").removeprefix("sha1:")
-    if fields["warc-type"] == "response" and (len(payload) != sizes[0] or digest and digest != digest_of(payload)):
-        raise ValueError("payload does not match its length or digest")
+    if fields["warc-type"] == "response":
+        checked = digest if fields.get("warc-payload-digest", "").startswith("sha1:") else ""
+        if declared not in (None, len(payload)) or checked and checked != digest_of(payload):
+            raise ValueError("payload does not match its length or digest")
 
     def plain(name: str) -> str | None:
-        return fields[name].removeprefix("<urn:page:").removesuffix(">") if name in fields else None
+        """An id as given, or the page id that ``render`` made it from."""
+        value = fields.get(name)
+        return value[len("<urn:page:"):-1] if value and value.startswith("<urn:page:") else value
 
     return {"record_id": plain("warc-record-id"), "record_type": fields["warc-type"], "uri": fields.get("warc-target-uri"),
-            "payload_bytes": sizes[0], "payload_digest": digest, "refers_to": plain("warc-refers-to"), "payload": payload}
+            "payload_bytes": len(payload) if declared is None else declared, "payload_digest": digest,
+            "refers_to": plain("warc-refers-to"), "payload": payload}
 
 
 def train_dictionary(samples: list[bytes]) -> bytes:

@@ -220,6 +220,22 @@ def test_damaged_archives_are_reported(tmp_path):
         warc.parse(records[0].replace(b"WARC-Type", b"WARC-Kind"))
 
 
+def test_records_of_other_writers_are_read():
+    def record(kind, content, block, *more):
+        head = ["WARC/1.0", f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2024-01-01T00:00:00Z",
+                f"Content-Type: {content}", *more, f"Content-Length: {len(block)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    info = warc.parse(record("warcinfo", "application/warc-fields", b"software: x"))
+    assert (info["record_id"], info["record_type"], info["payload_bytes"]) == ("<urn:uuid:1>", "warcinfo", 11)
+    request = warc.parse(record("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"))
+    assert request["payload"] == b"" and request["refers_to"] is None
+    answer = warc.parse(record("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\n\r\nhello", "WARC-Payload-Digest: md5:x"))
+    assert (answer["payload"], answer["payload_bytes"]) == (b"hello", 5)
+    with pytest.raises(ValueError, match="payload"):
+        warc.parse(record("response", "application/http", b"HTTP/1.1 200 OK\r\nContent-Length: 9\r\n\r\nhello"))
+
+
 def test_encoding_equals_the_library(spark):
     with open(MODEL, "rb") as file:
         encoder = pieces.PieceEncoder(file.read())
