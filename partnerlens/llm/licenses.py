@@ -10,13 +10,16 @@ rarest first, and then
 * positional filter: the first shared word's places bound the overlap still possible.
 
 Words outside every template never add to an overlap, so they are dropped before the filters.
+
+A block that meets a template holds a notice if the words also stand close together and agree on the version and on
+words such as "lesser" and "noncommercial", which tell similar licenses apart.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,20 +36,45 @@ PHRASES = (
 
 #: Public license notices as their licenses ask for them, and common one-line forms.
 TEMPLATES = (
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("gpl-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation"),
+    ("gpl-2.0", "licensed under the GNU General Public License, version 2."),
+    ("gpl-3.0", "licensed under the GNU General Public License, version 3."),
+    ("gpl-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation; either "
+                "version 2 of the License"),
+    ("gpl-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either "
+                "version 3 of the License"),
+    ("lgpl-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License"),
+    ("lgpl-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("agpl-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
     ("apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
     ("mit", "Released under the MIT License."),
-    ("cc-by-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted"),
+    ("cc-by-4.0", "licensed under a Creative Commons Attribution 4.0 International License."),
+    ("cc-by-sa-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("cc-by-nc-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("cc-by-nd-4.0", "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("cc-by-nc-sa-4.0", "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 "
+                        "International License."),
+    ("cc-by-nc-nd-4.0", "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 "
+                        "International License."),
+    ("cc-by-4.0", "Licensed under CC BY 4.0."),
+    ("cc-by-sa-4.0", "Licensed under CC BY-SA 4.0."),
     ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0."),
     ("bsd-3-clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
     ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 )
 
+#: Words that tell one license from another: a notice and its template must agree on them, besides single digits.
+TELLING = frozenset(b"lesser library affero noncommercial nc noderivatives nd sharealike sa".split())
+#: A notice may be longer than its template by this factor.
+SLACK = 1.3
+
 #: Templates are broadcast inside the tasks' code; beyond this many words the list no longer is a small side.
 MAX_TEMPLATE_WORDS = 200_000
 
@@ -69,12 +97,17 @@ def _word_frequencies(texts: Column, vocabulary: frozenset[bytes], documents: Da
     return {r["word"].encode(): r["n"] for r in found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 
+def _telling(words: Iterable[bytes]) -> set[bytes]:
+    return {w for w in words if w in TELLING or len(w) == 1 and w.isdigit()}
+
+
 class TemplateIndex:
     """Templates as sorted word ranks, with an inverted index over their prefixes."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], frequency: dict[bytes, int], threshold: float):
         self.labels = [label for label, _ in templates]
-        sets = [set(words_of(text)) for _, text in templates]
+        self.words = [words_of(text) for _, text in templates]
+        sets = [set(words) for words in self.words]
         order = sorted(set().union(*sets), key=lambda w: (frequency.get(w, 0), w))
         self.rank = {w: i for i, w in enumerate(order)}
         self.ranks = [sorted(self.rank[w] for w in s) for s in sets]
@@ -104,8 +137,30 @@ class TemplateIndex:
                     out.append((k, overlap / len(ranks)))
         return out
 
+    def confirmed(self, k: int, words: list[bytes]) -> bool:
+        """Whether a template's words stand close together among these, with its version and telling words."""
+        template = set(self.words[k])
+        telling, longest = _telling(template), math.ceil(SLACK * len(self.words[k]))
+        places = [i for i, w in enumerate(words) if w in template]
+        for n, first in enumerate(places):
+            seen: set[bytes] = set()
+            for last in places[n:]:
+                if last - first >= longest:
+                    break
+                seen.add(words[last])
+                if len(seen) >= self.need[k] and _telling(words[first:last + 1]) == telling:
+                    return True
+        return False
+
+    def notices(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
+        """The blocks that hold a notice: (label, first word, end, containment)."""
+        return [(self.labels[k], a, b, share) for k, a, b, share in self._met(words) if self.confirmed(k, words[a:b])]
+
     def blocks(self, words: list[bytes]) -> list[tuple[str, int, int, float]]:
         """Every (label, first word, end, containment) of a text's blocks that meet a template."""
+        return [(self.labels[k], a, b, share) for k, a, b, share in self._met(words)]
+
+    def _met(self, words: list[bytes]) -> list[tuple[int, int, int, float]]:
         hits = [(i, r) for i, r in enumerate(map(self.rank.get, words)) if r is not None]
         if len(hits) < self.least or not hits:
             return []
@@ -114,7 +169,7 @@ class TemplateIndex:
             members[i // self.width].add(r)
             if i >= self.width:
                 members[i // self.width - 1].add(r)
-        return [(self.labels[k], b * self.width, min(len(words), (b + 2) * self.width), share)
+        return [(k, b * self.width, min(len(words), (b + 2) * self.width), share)
                 for b in sorted(members) for k, share in self.meets(sorted(members[b]))]
 
 
@@ -155,7 +210,7 @@ def scan_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
             return {"n_words": len(words),
                     "places": [{"label": label, "word": i} for label, i in _places(words, split)],
                     "blocks": [{"label": label, "first": a, "end": b, "containment": c}
-                               for label, a, b, c in index.blocks(words)]}
+                               for label, a, b, c in index.notices(words)]}
         return lambda batch: [scan(t) for t in batch]
 
     scan = per_text(setup, "struct<n_words:bigint,places:array<struct<label:string,word:bigint>>,"
