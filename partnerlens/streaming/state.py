@@ -4,14 +4,21 @@
 A batch therefore writes its result as version ``v=<epoch>`` in a fresh folder and marks it complete
 (Spark's ``_SUCCESS``); a replayed epoch that finds its version complete does nothing. Readers use the
 newest complete version, so a stop at any point leaves the previous consistent state in place.
+
+Large stored tables are cut into key buckets. A version of such a table holds only the buckets that its batch touched; a
+list of (bucket, version), itself a versioned table, names the folder that is valid for each bucket.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partnerlens.sources.sinks import SUCCESS_MARKER
 
+BUCKETS_SCHEMA = T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("version", T.LongType())])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -64,3 +71,37 @@ def write_version(df: DataFrame, root: str, version: int, partition_by: list[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version_path(root, version))
+
+
+def key_bucket(key: Column, width: int, buckets: int) -> Column:
+    """Bucket of a whole-number key. ``width`` neighbouring keys share one, so recent ids lie in few buckets."""
+    return F.coalesce(F.pmod(F.floor(key / width), F.lit(buckets)), F.lit(0)).cast("int")
+
+
+def valid_buckets(spark: SparkSession, root: str, version: int | None) -> dict[int, int]:
+    """Bucket -> version of its valid folder, as of a version of the table."""
+    if version is None:
+        return {}
+    rows = spark.read.schema(BUCKETS_SCHEMA).parquet(version_path(f"{root}_buckets", version)).collect()
+    return {r["bucket"]: r["version"] for r in rows}
+
+
+def read_buckets(spark: SparkSession, root: str, valid: dict[int, int], schema: T.StructType,
+                 only: set[int] | None = None) -> DataFrame:
+    """The stored rows of all buckets, or of some."""
+    paths = [f"{version_path(root, v)}/bucket={b}" for b, v in sorted(valid.items()) if only is None or b in only]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def write_buckets(df: DataFrame, root: str, version: int, valid: dict[int, int], touched: set[int]) -> None:
+    """Write the rows of the touched buckets (column ``bucket``) and the list of folders valid from now on.
+
+    The other buckets keep their files. A bucket without rows leaves the list.
+    """
+    spark = df.sparkSession
+    write_version(df.hint("rebalance", "bucket"), root, version, ["bucket"])
+    fs, p, _ = _fs(spark, version_path(root, version))
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    written = {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+    rows = [(b, v) for b, v in valid.items() if b not in touched] + [(b, version) for b in written]
+    write_version(spark.createDataFrame(rows, BUCKETS_SCHEMA).coalesce(1), f"{root}_buckets", version)

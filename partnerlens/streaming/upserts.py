@@ -1,7 +1,7 @@
 """Incremental maintenance: typed booking ingest, current booking state and the master upsert.
 
-Each applied batch produces one complete version of the stored table (see ``state``), and a ledger of
-applied batch ids makes a rerun after a stop skip what was applied and apply the rest.
+Stored tables are cut into buckets of neighbouring ids, and a batch rewrites only the buckets it touches (see ``state``).
+A ledger of applied batch ids makes a rerun after a stop skip what was applied and apply the rest.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from partnerlens.functions.parsing import normalized_status
 from partnerlens.operators.bookings import typed_bookings
 from partnerlens.operators.entities import MASTER_COLUMNS, build_master
+from partnerlens.session import cut_lineage
 from partnerlens.sources.tables import SCHEMAS
 from partnerlens.streaming import state
 
@@ -39,6 +40,10 @@ CURRENT_SCHEMA = T.StructType([
     T.StructField("new_reservation_id", T.LongType()), T.StructField("latest_src_order", T.LongType()),
     T.StructField("rows_seen", T.LongType()),
 ])
+#: Most buckets of a stored table, and how many neighbouring ids share one.
+BUCKETS = 1024
+BOOKINGS_PER_BUCKET = 1_000_000
+RESTAURANTS_PER_BUCKET = 1_000
 LEDGER_SCHEMA = T.StructType([T.StructField("batch_id", T.StringType()), T.StructField("version", T.LongType())])
 
 
@@ -56,12 +61,20 @@ def _next_version(spark: SparkSession, root: str, tables: tuple[str, ...]) -> in
     return max(used, default=-1) + 1
 
 
-def _stored(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
-    """A table as of the last batch in the ledger; what a stopped attempt left behind is not seen."""
-    v = state.latest_version(spark, f"{root}/ledger")
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(state.version_path(f"{root}/{table}", v))
+def _buckets(spark: SparkSession, root: str, table: str) -> dict[int, int]:
+    """Valid buckets of a table as of the last batch in the ledger; what a stopped attempt left behind is not seen."""
+    return state.valid_buckets(spark, f"{root}/{table}", state.latest_version(spark, f"{root}/ledger"))
+
+
+def _commit(spark: SparkSession, root: str, batch_id: str, version: int) -> None:
+    """Enter a batch in the ledger, which makes its version count."""
+    ledger = _ledger(spark, root).unionByName(spark.createDataFrame([(batch_id, version)], LEDGER_SCHEMA))
+    state.write_version(ledger, f"{root}/ledger", version)
+
+
+def _touched_buckets(keys: DataFrame, bucket: F.Column) -> set[int]:
+    """Buckets that hold any of the keys; never more than the table has."""
+    return {r["bucket"] for r in keys.select(bucket.alias("bucket")).distinct().collect()}
 
 
 def content_id(tables: dict[str, DataFrame]) -> str:
@@ -76,7 +89,8 @@ def content_id(tables: dict[str, DataFrame]) -> str:
 
 def merge_booking_batch(batch: DataFrame, batch_id: str, root: str) -> bool:
     """Upsert one batch of raw booking rows into the current state by booking id; the row with the
-    highest src_order wins and rows_seen accumulates. Returns False when the batch was already applied."""
+    highest src_order wins and rows_seen accumulates. Only the buckets that hold the batch's ids are read and
+    rewritten. Returns False when the batch was already applied."""
     spark = batch.sparkSession
     if batch_id in _applied(spark, root):
         return False
@@ -87,23 +101,23 @@ def merge_booking_batch(batch: DataFrame, batch_id: str, root: str) -> bool:
     delta = delta.select("id", "r.restaurant_id", "r.status", "r.revenue", "r.date", "r.old_reservation_id",
                          "r.new_reservation_id", F.col("r.src_order").alias("latest_src_order"),
                          F.col("n").alias("rows_seen"))
-    prev = _stored(spark, root, "current", CURRENT_SCHEMA)
-    both = prev.unionByName(delta)
+    bucket = state.key_bucket(F.col("id"), BOOKINGS_PER_BUCKET, BUCKETS)
+    touched, valid = _touched_buckets(batch, bucket), _buckets(spark, root, "current")
+    both = state.read_buckets(spark, f"{root}/current", valid, CURRENT_SCHEMA, touched).unionByName(delta)
     best = F.struct("latest_src_order", "restaurant_id", "status", "revenue", "date", "old_reservation_id",
                     "new_reservation_id")
     merged = both.groupBy("id").agg(F.max_by(best, F.col("latest_src_order")).alias("r"),
                                     F.sum("rows_seen").alias("rows_seen"))
     merged = merged.select("id", "r.restaurant_id", "r.status", "r.revenue", "r.date", "r.old_reservation_id",
                            "r.new_reservation_id", "r.latest_src_order", "rows_seen")
-    state.write_version(merged, f"{root}/current", version)
-    ledger = _ledger(spark, root).unionByName(spark.createDataFrame([(batch_id, version)], LEDGER_SCHEMA))
-    state.write_version(ledger, f"{root}/ledger", version)
+    state.write_buckets(merged.withColumn("bucket", bucket), f"{root}/current", version, valid, touched)
+    _commit(spark, root, batch_id, version)
     return True
 
 
 def current_bookings(spark: SparkSession, root: str) -> DataFrame:
     """The stored current state with edit detection: a canceled booking whose successor id exists."""
-    cur = _stored(spark, root, "current", CURRENT_SCHEMA)
+    cur = state.read_buckets(spark, f"{root}/current", _buckets(spark, root, "current"), CURRENT_SCHEMA)
     ids = cur.select(F.col("id").alias("__succ"))
     linked = cur.filter((F.col("status") == "canceled") & F.col("new_reservation_id").isNotNull()) \
         .select("id", "new_reservation_id").join(ids, F.col("new_reservation_id") == F.col("__succ"), "left_semi") \
@@ -163,7 +177,8 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
     """Merge one batch of raw rows (any subset of the seven inputs) into the stored master.
 
     The batch is appended to the stored inputs; master rows are recomputed only for the restaurants the
-    batch touches (their facts filtered by a semi join) and replace those rows in the stored table.
+    batch touches (their facts filtered by a semi join) and replace those rows in the stored table, of which
+    only the buckets of these restaurants are rewritten.
     Returns False when the batch was already applied.
     """
     applied = _applied(spark, root)
@@ -173,7 +188,7 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
     for name, df in batch.items():
         state.write_version(df.select(*SCHEMAS[name].fieldNames()), f"{root}/inputs/{name}", version)
     inputs = _stored_inputs(spark, root, {*applied.values(), version})
-    touched = _touched_ids(batch, _stored_inputs(spark, root, set(applied.values())), inputs)
+    touched = cut_lineage(_touched_ids(batch, _stored_inputs(spark, root, set(applied.values())), inputs), "touched")
     from partnerlens.functions.parsing import whole_number_id
     from partnerlens.operators.web import catalog_slugs
     from partnerlens.functions.text import slug_from_path
@@ -192,14 +207,18 @@ def apply_master_batch(spark: SparkSession, batch: dict[str, DataFrame], batch_i
         .join(slugs.select("slug"), "slug", "left_semi").drop("slug"),
     }
     fresh = build_master(*(focused[n] for n in MASTER_INPUTS)).join(touched, "restaurant_id", "left_semi")
-    prev = _stored(spark, root, "master", fresh.schema)
-    merged = prev.join(touched, "restaurant_id", "left_anti").unionByName(fresh)
-    state.write_version(merged.select(*MASTER_COLUMNS), f"{root}/master", version)
-    ledger = _ledger(spark, root).unionByName(spark.createDataFrame([(batch_id, version)], LEDGER_SCHEMA))
-    state.write_version(ledger, f"{root}/ledger", version)
+    schema = fresh.select(*MASTER_COLUMNS).schema
+    bucket = state.key_bucket(F.col("restaurant_id"), RESTAURANTS_PER_BUCKET, BUCKETS)
+    buckets, valid = _touched_buckets(touched, bucket), _buckets(spark, root, "master")
+    prev = state.read_buckets(spark, f"{root}/master", valid, schema, buckets)
+    merged = prev.join(touched, "restaurant_id", "left_anti").unionByName(fresh.select(*MASTER_COLUMNS))
+    state.write_buckets(merged.withColumn("bucket", bucket), f"{root}/master", version, valid, buckets)
+    _commit(spark, root, batch_id, version)
     return True
 
 
 def stored_master(spark: SparkSession, root: str) -> DataFrame:
-    v = state.latest_version(spark, f"{root}/ledger")
-    return spark.read.parquet(state.version_path(f"{root}/master", v))
+    """The master as of the last applied batch."""
+    no_rows = {name: spark.createDataFrame([], SCHEMAS[name]) for name in MASTER_INPUTS}
+    schema = build_master(*no_rows.values()).select(*MASTER_COLUMNS).schema
+    return state.read_buckets(spark, f"{root}/master", _buckets(spark, root, "master"), schema)

@@ -50,6 +50,31 @@ def test_booking_state_survives_a_stop_between_writes(spark, tmp_path, monkeypat
     assert got == {1: 1, 2: 1, 3: 1}
 
 
+def test_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "BOOKINGS_PER_BUCKET", 10)
+    monkeypatch.setattr(upserts, "RESTAURANTS_PER_BUCKET", 10)
+    first = table(spark, "bookings", [dict(id=i, restaurant_id=i, src_order=i, status="ok") for i in (1, 2, 11, 25)])
+    second = table(spark, "bookings", [dict(id=11, restaurant_id=11, src_order=30, status="canceled"),
+                                       dict(id=12, restaurant_id=12, src_order=31)])
+    current, master = str(tmp_path / "current"), str(tmp_path / "master")
+
+    def files(df):
+        return {int(f.split("bucket=")[1].split("/")[0]): f for f in df.inputFiles()}
+
+    upserts.merge_booking_batch(first, "1", current)
+    upserts.apply_master_batch(spark, {"bookings": first}, "1", master)
+    before = [files(upserts.current_bookings(spark, current)), files(upserts.stored_master(spark, master))]
+    upserts.merge_booking_batch(second, "2", current)
+    upserts.apply_master_batch(spark, {"bookings": second}, "2", master)
+    after = [files(upserts.current_bookings(spark, current)), files(upserts.stored_master(spark, master))]
+    for old, new in zip(before, after):
+        assert set(old) == set(new) == {0, 1, 2}
+        assert {b for b in old if old[b] != new[b]} == {1}
+    rows = {r["id"]: (r["status"], r["rows_seen"]) for r in upserts.current_bookings(spark, current).collect()}
+    assert rows == {1: ("ok", 1), 2: ("ok", 1), 11: ("canceled", 2), 12: (None, 1), 25: ("ok", 1)}
+    assert {r["restaurant_id"] for r in upserts.stored_master(spark, master).collect()} == {1, 2, 11, 12, 25}
+
+
 def test_master_follows_a_slug_that_changes_owner(spark, tmp_path):
     def deliver(owner, order):
         return {"partner_catalog": table(spark, "partner_catalog", [
