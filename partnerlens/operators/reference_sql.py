@@ -8,7 +8,7 @@ generated from the same rule constants the jobs use.
 from __future__ import annotations
 
 from partnerlens import config as C
-from partnerlens.operators.bookings import BOOKING_KPIS_SQL
+from partnerlens.operators.bookings import BOOKING_KPIS_SQL, TRUE_CANCEL_RATE_SQL
 from partnerlens.operators.entities import ENTITY_METADATA_SQL, MASTER_WITHOUT_LOCATION_SQL
 
 
@@ -295,3 +295,27 @@ SELECT fm.matched_name, CAST(SUM(plays) AS BIGINT) AS tiktok_views, CAST(SUM(dig
   CAST(SUM(shares) AS BIGINT) AS tiktok_shares
 FROM per JOIN fm USING (hashtag) GROUP BY fm.matched_name
 """
+
+# Figures of declining restaurants against every single peer of the same region and cuisine.
+DIAGNOSE_DECLINING_SQL = _SCORED_CTES + f""", cancels AS ({TRUE_CANCEL_RATE_SQL}), starred AS (
+  SELECT restaurant_id, avg(stars) AS mean_stars FROM reviews JOIN review_stars USING (review_id)
+  WHERE stars BETWEEN 1 AND 5 AND restaurant_id IS NOT NULL GROUP BY restaurant_id
+), wide AS (
+  SELECT l.restaurant_id, COALESCE(target_label = 'Declining', false) AS declining,
+    {_decode('region_encoded', C.REGION_NAMES, 'Unknown')} AS region, {_decode('cuisine_encoded', C.CUISINE_NAMES, 'Other')} AS cuisine,
+    l.no_show_rate, c.true_cancel_rate, l.avg_revenue_per_booking, mean_stars
+  FROM labelled l LEFT JOIN cancels c USING (restaurant_id) LEFT JOIN starred USING (restaurant_id)
+), long AS (
+  SELECT restaurant_id, declining, region, cuisine, 'no_show_rate' AS metric, no_show_rate AS value, 1 AS sign FROM wide
+  UNION ALL SELECT restaurant_id, declining, region, cuisine, 'true_cancel_rate', true_cancel_rate, 1 FROM wide
+  UNION ALL SELECT restaurant_id, declining, region, cuisine, 'avg_revenue_per_booking', avg_revenue_per_booking, -1 FROM wide
+  UNION ALL SELECT restaurant_id, declining, region, cuisine, 'mean_stars', mean_stars, -1 FROM wide
+), judged AS (
+  SELECT d.restaurant_id, d.metric, d.value, count(p.value) AS peers, median(p.value) AS peer_median,
+    count(*) FILTER (WHERE p.value * p.sign < d.value * d.sign) / nullif(count(p.value), 0) AS better_share
+  FROM long d LEFT JOIN long p ON NOT p.declining AND p.region = d.region AND p.cuisine = d.cuisine AND p.metric = d.metric
+  WHERE d.declining AND d.value IS NOT NULL GROUP BY d.restaurant_id, d.metric, d.value
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY restaurant_id ORDER BY better_share DESC NULLS LAST, metric) AS INTEGER) AS problem_rank
+FROM judged
+"""

@@ -14,6 +14,7 @@ from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
 from partnerlens.operators import features as feat
 from partnerlens.operators import influencers as inf
+from partnerlens.operators import outcomes
 from partnerlens.operators import portfolio as pf
 from partnerlens.operators import profiling as prof
 from partnerlens.operators import ranking
@@ -555,3 +556,24 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
 def segment_drift(spark: SparkSession, base: str) -> DataFrame:
     """Restaurants that moved between segments from one prediction snapshot to the next."""
     return trends.segment_drift(_t(spark, base, "prediction_snapshots"))
+
+
+# ---- where marketing pays off -------------------------------------------------------------------------------
+
+def seat_pressure(spark: SparkSession, base: str) -> DataFrame:
+    """Partners near capacity: the usual daily peak of seated guests against the highest one."""
+    return outcomes.seat_pressure(_t(spark, base, "bookings"))
+
+
+def segment_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Whether restaurants gained bookings after each prediction snapshot, by predicted segment."""
+    return outcomes.segment_outcomes(_t(spark, base, "prediction_snapshots"), _t(spark, base, "bookings"))
+
+
+def diagnose_declining(spark: SparkSession, base: str) -> DataFrame:
+    """Figures in which declining restaurants fall behind others of their region and cuisine, worst first."""
+    cancels = bk.true_cancel_rate(_t(spark, base, "bookings")).select("restaurant_id", "true_cancel_rate")
+    stars = outcomes.mean_stars(_t(spark, base, "reviews"), _t(spark, base, "review_stars"))
+    rows = _scored(spark, base).withColumns({"region_name": feat.region_name(F.col("region_encoded")),
+                                             "cuisine_name": feat.cuisine_name(F.col("cuisine_encoded"))})
+    return outcomes.diagnose_declining(rows.join(cancels, "restaurant_id", "left").join(stars, "restaurant_id", "left"))

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ("bookings", "listings", "tags", "ratings", "partner_catalog", "posts", "page_views", "reviews", "videos",
-          "search_results", "map_ratings", "lexicon", "booking_diners", "prediction_snapshots")
+          "search_results", "map_ratings", "lexicon", "booking_diners", "prediction_snapshots", "review_stars")
 
 
 @pytest.fixture(scope="session")

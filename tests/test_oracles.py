@@ -7,6 +7,7 @@ import pytest
 from partnerlens.operators import bookings as bk
 from partnerlens.operators import entities as ent
 from partnerlens.operators import influencers as inf
+from partnerlens.operators import outcomes
 from partnerlens.operators import profiling as prof
 from partnerlens.operators import reference_sql as ref
 from partnerlens.operators import reviews as rv
@@ -70,6 +71,9 @@ CASES = [
     (jobs.traffic_booking_lag, trends.TRAFFIC_BOOKING_LAG_SQL, ["restaurant_id", "lag_weeks"]),
     (jobs.cohort_retention, trends.COHORT_RETENTION_SQL, ["restaurant_id", "cohort_month"]),
     (jobs.segment_drift, trends.SEGMENT_DRIFT_SQL, ["from_segment", "to_segment"]),
+    (jobs.seat_pressure, outcomes.SEAT_PRESSURE_SQL, "restaurant_id"),
+    (jobs.segment_outcomes, outcomes.SEGMENT_OUTCOMES_SQL, ["snapshot_date", "segment"]),
+    (jobs.diagnose_declining, ref.DIAGNOSE_DECLINING_SQL, ["restaurant_id", "metric"]),
 ]
 
 
