@@ -53,23 +53,39 @@ def seat_pressure(bookings: DataFrame) -> DataFrame:
             .withColumn("pressure", F.col("mean_peak") / F.col("peak_guests")))
 
 
+def daily_bookings(bookings: DataFrame) -> DataFrame:
+    """Bookings that were not cancelled, by restaurant and day (``n``)."""
+    rows = kept_bookings(bookings, ["restaurant_id", "date", "status"]).where(
+        F.col("restaurant_id").isNotNull() & F.col("date").isNotNull() & ~is_cancelled("status"))
+    return rows.groupBy("restaurant_id", F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def snapshot_rows(snapshots: DataFrame) -> DataFrame:
+    """Labels of each restaurant by the calendar day of the snapshot; its row with the highest prediction_id counts."""
+    row = F.max(F.struct("prediction_id", "target_label", "ml_predicted_segment")).alias("row")
+    return (snapshots.where("restaurant_id IS NOT NULL AND snapshot_date IS NOT NULL")
+            .groupBy("restaurant_id", F.to_date("snapshot_date").alias("snapshot_date")).agg(row)
+            .select("restaurant_id", "snapshot_date", "row.target_label", "row.ml_predicted_segment"))
+
+
+def near_snapshots(daily: DataFrame, snapshots: DataFrame, first: int, last: int) -> DataFrame:
+    """Daily rows with every snapshot to which they lie between ``first`` and ``last`` days away, joined by the day."""
+    span = F.sequence(F.date_add("snapshot_date", first), F.date_add("snapshot_date", last))
+    days = snapshots.select("snapshot_date").distinct().select("snapshot_date", F.explode(span).alias("day"))
+    return daily.join(days, "day")
+
+
 def segment_outcomes(snapshots: DataFrame, bookings: DataFrame) -> DataFrame:
     """Bookings in the 30 days before and after each prediction snapshot, by predicted segment.
 
     ``lift`` compares a segment's growth with that of all restaurants in the snapshot. ``complete`` tells whether the
     bookings reach the end of the later period.
     """
-    rows = kept_bookings(bookings, ["restaurant_id", "date", "status"]).where(
-        F.col("restaurant_id").isNotNull() & F.col("date").isNotNull() & ~is_cancelled("status"))
-    daily = cut_lineage(rows.groupBy("restaurant_id", F.to_date("date").alias("day")).agg(F.count(F.lit(1)).alias("n")), "outcomes")
+    daily = cut_lineage(daily_bookings(bookings), "outcomes")
     newest = daily.agg(F.max("day")).first()[0]
-    predicted = (snapshots.where("restaurant_id IS NOT NULL AND snapshot_date IS NOT NULL")
-                 .groupBy("restaurant_id", F.to_date("snapshot_date").alias("snapshot_date"))
-                 .agg(F.max(F.struct("prediction_id", "ml_predicted_segment"))["ml_predicted_segment"].alias("segment")))
-    span = F.sequence(F.date_sub("snapshot_date", OUTCOME_DAYS - 1), F.date_add("snapshot_date", OUTCOME_DAYS))
-    days = predicted.select("snapshot_date").distinct().select("snapshot_date", F.explode(span).alias("day"))
+    predicted = snapshot_rows(snapshots).select("restaurant_id", "snapshot_date", F.col("ml_predicted_segment").alias("segment"))
     earlier = F.col("day") <= F.col("snapshot_date")
-    counts = (daily.join(days, "day").groupBy("restaurant_id", "snapshot_date")
+    counts = (near_snapshots(daily, predicted, 1 - OUTCOME_DAYS, OUTCOME_DAYS).groupBy("restaurant_id", "snapshot_date")
               .agg(F.sum(F.when(earlier, F.col("n")).otherwise(0)).alias("before"),
                    F.sum(F.when(earlier, 0).otherwise(F.col("n"))).alias("after")))
     found = (predicted.join(counts, ["restaurant_id", "snapshot_date"], "left").groupBy("snapshot_date", "segment")

@@ -14,7 +14,7 @@ from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
 from partnerlens.operators import features as feat
 from partnerlens.operators import influencers as inf
-from partnerlens.operators import outcomes
+from partnerlens.operators import next_segment, outcomes
 from partnerlens.operators import portfolio as pf
 from partnerlens.operators import profiling as prof
 from partnerlens.operators import ranking
@@ -577,3 +577,15 @@ def diagnose_declining(spark: SparkSession, base: str) -> DataFrame:
     rows = _scored(spark, base).withColumns({"region_name": feat.region_name(F.col("region_encoded")),
                                              "cuisine_name": feat.cuisine_name(F.col("cuisine_encoded"))})
     return outcomes.diagnose_declining(rows.join(cancels, "restaurant_id", "left").join(stars, "restaurant_id", "left"))
+
+
+def predict_next_segments(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """The segment each restaurant will probably have next, for all snapshots but the first.
+
+    How good the predictions of past snapshots were is published beside them, as ``next_segment_quality``.
+    """
+    root = out_root or new_run_dir(spark, "published")
+    found = next_segment.predict_next_segments(_t(spark, base, "prediction_snapshots"), _t(spark, base, "bookings"))
+    made = spark.read.parquet(sinks.publish_table(found, root, "next_segments"))
+    sinks.publish_table(next_segment.prediction_quality(made).coalesce(1), root, "next_segment_quality")
+    return made
