@@ -17,7 +17,7 @@ from partnerlens.operators import influencers as inf
 from partnerlens.operators import next_segment, outcomes
 from partnerlens.operators import portfolio as pf
 from partnerlens.operators import profiling as prof
-from partnerlens.operators import ranking
+from partnerlens.operators import promotion, ranking
 from partnerlens.operators import reviews as rv
 from partnerlens.operators import scoring as sc
 from partnerlens.operators import trends
@@ -589,3 +589,8 @@ def predict_next_segments(spark: SparkSession, base: str, out_root: str | None =
     made = spark.read.parquet(sinks.publish_table(found, root, "next_segments"))
     sinks.publish_table(next_segment.prediction_quality(made).coalesce(1), root, "next_segment_quality")
     return made
+
+
+def cross_promotion(spark: SparkSession, base: str) -> DataFrame:
+    """Places to advertise each rising restaurant or hidden gem: the ten others that share most of its diners."""
+    return promotion.cross_promotion(_t(spark, base, "prediction_snapshots"), _t(spark, base, "bookings"), _t(spark, base, "booking_diners"))

@@ -9,6 +9,7 @@ from partnerlens.operators import entities as ent
 from partnerlens.operators import influencers as inf
 from partnerlens.operators import outcomes
 from partnerlens.operators import profiling as prof
+from partnerlens.operators import promotion
 from partnerlens.operators import reference_sql as ref
 from partnerlens.operators import reviews as rv
 from partnerlens.operators import trends
@@ -73,6 +74,7 @@ CASES = [
     (jobs.segment_drift, trends.SEGMENT_DRIFT_SQL, ["from_segment", "to_segment"]),
     (jobs.seat_pressure, outcomes.SEAT_PRESSURE_SQL, "restaurant_id"),
     (jobs.segment_outcomes, outcomes.SEGMENT_OUTCOMES_SQL, ["snapshot_date", "segment"]),
+    (jobs.cross_promotion, promotion.CROSS_PROMOTION_SQL, ["restaurant_id", "partner_rank"]),
     (jobs.diagnose_declining, ref.DIAGNOSE_DECLINING_SQL, ["restaurant_id", "metric"]),
 ]
 

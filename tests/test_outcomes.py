@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from partnerlens.operators import next_segment, outcomes
+from partnerlens.operators import next_segment, outcomes, promotion
 from partnerlens.sources.tables import empty_table, read_table
 from tests.test_reports import made
 
@@ -66,3 +67,20 @@ def test_guests_leaving_make_room_for_those_arriving(spark):
     found = outcomes.seat_pressure(made(spark, "bookings", rows)).first()
     assert (found["booked_days"], found["peak_guests"], found["peak_day"]) == (2, 7, day.date())
     assert found["mean_peak"] == 5 and np.isclose(found["pressure"], 5 / 7)
+
+
+def test_partners_do_not_depend_on_how_busy_diners_are_kept(spark):
+    rng = random.Random(5)
+    visits = [(r, d) for r in range(1, 61) for d in range(40) if rng.random() < (0.8 if d < 2 else 0.3 if d < 5 else 0.03)]
+    bookings = made(spark, "bookings", [{"id": i, "src_order": i, "restaurant_id": r} for i, (r, _) in enumerate(visits)])
+    diners = made(spark, "booking_diners", [{"booking_id": i, "diner_id": d} for i, (_, d) in enumerate(visits)])
+    snapshots = made(spark, "prediction_snapshots", [
+        {"prediction_id": r, "restaurant_id": r, "snapshot_date": dt.datetime(2024, 5, 1), "ml_predicted_segment": "Rising" if r % 3 else "Stable"}
+        for r in range(1, 61)])
+    of = {r: {d for s, d in visits if s == r} for r in range(1, 61)}
+    expected = set()
+    for r in (r for r in of if r % 3):
+        found = sorted((-len(of[r] & of[p]) / len(of[r] | of[p]), -len(of[r] & of[p]), p) for p in of if p != r and of[r] & of[p])
+        expected |= {(r, i + 1, p, -shared, -overlap) for i, (overlap, shared, p) in enumerate(found[:4])}
+    for many in (0, 8, 1000):
+        assert {tuple(row) for row in promotion.cross_promotion(snapshots, bookings, diners, 4, many).collect()} == expected
