@@ -61,6 +61,14 @@ def test_stored_scores_catch_up_with_late_trees(planted, monkeypatch):
     assert trees_of(boosting.fit(planted, [model]), 0) == trees_of(boosting.fit(planted, [model], rows_in_one_task=1), 0)
 
 
+def test_scores_of_a_distributed_fit_stay_in_memory(planted, monkeypatch):
+    written = []
+    monkeypatch.setattr(boosting, "cut_lineage", lambda df, kind: written.append(kind) or df)
+    model = boosting.Boosting(("a", "b"), rounds=11, max_depth=1)
+    assert boosting.fit(planted, [model], rows_in_one_task=1).trees.count() == 11
+    assert len(written) == 1  # the trees, and no scores between rounds
+
+
 def test_planted_classes_are_learned_by_rows_never_seen(planted):
     models = [boosting.Boosting(tuple(FEATURES), 30, 0.2, leave_out=("fold", f)) for f in range(5)]
     scored = boosting.fit(planted, models, frozenset({"code"})).score(planted, ["id", "fold", "label"]).toPandas()
