@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from partnerlens import config as C
 from partnerlens.operators import boosting, ml, selection
 from partnerlens.operators import segment_model as sm
+from partnerlens.operators.ranking import global_rank
 from partnerlens.plans import ml_jobs
 
 FEATURES = ["a", "b", "c", "code"]
@@ -201,3 +202,11 @@ def test_selection_from_comparison_to_vote(rows):
     shares = votes.filter(like="prob_").to_numpy()
     assert len(votes) == rows.count() and np.allclose(shares.sum(axis=1), 1, atol=1e-9)
     assert np.allclose(votes["probability_score"], shares.max(axis=1))
+
+
+def test_shuffled_copies_are_never_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(selection, "global_rank", lambda *args: global_rank(*args, rows_per_bucket=100))
+    rows = spark.range(200).select(F.col("id").alias("restaurant_id"), F.lit(1.0).alias("label"), F.col("id").alias("a"))
+    copies = selection.shuffled_copies(rows, ["a"], 2)
+    assert "SortMergeJoin [place" in copies._jdf.queryExecution().executedPlan().toString()
+    assert copies.groupBy("repeat").agg(F.sum(F.col("drawn")[0]).alias("s")).select("s").distinct().collect() == [(19900.0,)]
