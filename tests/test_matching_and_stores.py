@@ -8,7 +8,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from partnerlens.functions.text import name_similarity
+from partnerlens.functions.text import name_similarity, similarity_forms
 from partnerlens.operators import entities as ent
 from partnerlens.operators import external as ext
 from partnerlens.plans import jobs
@@ -31,6 +31,17 @@ def test_matches_equal_all_pairs_on_random_strings(spark, threshold):
     assert_frames_equal(ext.fuzzy_match(probes, names, threshold).toPandas(), best.toPandas(), "probe")
 
 
+def test_common_endings_make_no_candidates(spark):
+    """300 made-up names end alike; a string is looked up by its rare bigrams, not by those that all names share."""
+    rng = random.Random(3)
+    names = spark.createDataFrame([(i, "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=8)) + " kitchen") for i in range(300)],
+                                  "__id_n long, t string")
+    grams = ext._grams(names.select("__id_n", similarity_forms("t").alias("__f_n")), "n", 0.8)
+    counts = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("rows"))
+    kept = ext._telling_grams(grams, "n", counts, 0.8).groupBy("gram").count()
+    assert counts.agg(F.max("rows")).first()[0] >= 300 > kept.agg(F.max("count")).first()[0]
+
+
 def test_booking_state_survives_a_stop_between_writes(spark, tmp_path, monkeypatch):
     a = table(spark, "bookings", [dict(id=1, src_order=1, status="ok"), dict(id=2, src_order=2, status="ok")])
     b = table(spark, "bookings", [dict(id=3, src_order=3, status="ok")])
