@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from partnerlens.operators.profiling import column_profile
 from partnerlens.sources.tables import MISSING_CELLS, SCHEMAS, read_table
 
 
@@ -23,3 +24,12 @@ def test_csv_table_equals_parquet_table(spark, data_root, name):
     actual = read_table(spark, folder, name, fmt="csv")
     assert actual.schema == table.schema
     assert actual.exceptAll(expected).count() == 0 and expected.exceptAll(actual).count() == 0
+
+
+def test_profile_joins_sums_and_not_every_value(spark):
+    tables = {"a": spark.createDataFrame([(1, "x"), (1, None), (2, "X")], "n int, t string"), "b": spark.createDataFrame([], "n int")}
+    profile = column_profile(tables)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join") < plan.index("Aggregate")
+    assert sorted(tuple(r) for r in profile.collect()) == [
+        ("a", "n", 3, 0, 0.0, 2), ("a", "t", 3, 1, pytest.approx(100 / 3), 2), ("b", "n", 0, 0, 0.0, 0)]
