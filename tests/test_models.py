@@ -8,6 +8,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from partnerlens import config as C
@@ -70,6 +71,26 @@ def test_scores_of_a_distributed_fit_stay_in_memory(planted, monkeypatch):
     assert len(written) == 1  # the trees, and no scores between rounds
 
 
+def test_small_sums_need_no_shuffle_and_large_ones_give_the_same_trees(planted, monkeypatch):
+    shuffles, shuffle = [], RDD.reduceByKey
+    monkeypatch.setattr(RDD, "reduceByKey", lambda self, *args: shuffles.append(1) or shuffle(self, *args))
+    models = [boosting.Boosting(tuple(FEATURES), 2, max_depth=3), boosting.Boosting(("a", "b"), 2, target="number", classes=0)]
+    direct = boosting.fit(planted, models, frozenset({"code"}), rows_in_one_task=1)
+    assert not shuffles
+    monkeypatch.setattr(boosting, "DIRECT_BYTES", 0)
+    shuffled = boosting.fit(planted, models, frozenset({"code"}), rows_in_one_task=1)
+    assert shuffles and all(trees_of(direct, i) == trees_of(shuffled, i) for i in range(2))
+
+
+def test_sums_of_two_features_in_one_pass_equal_plain_sums():
+    rng = np.random.default_rng(5)
+    bins, slopes = rng.integers(0, boosting.BINS, (3000, 3)).astype(np.uint8), rng.integers(-9, 9, (3000, 2)).astype(float)
+    found = boosting.node_sums(bins, np.zeros(3000, int), boosting.Tree(1), slopes, np.arange(3))
+    for f, b in itertools.product(range(3), range(boosting.BINS)):
+        here = bins[:, f] == b
+        assert found[0, f, b].tolist() == [here.sum(), *slopes[here].sum(axis=0)]
+
+
 def test_planted_classes_are_learned_by_rows_never_seen(planted):
     models = [boosting.Boosting(tuple(FEATURES), 30, 0.2, leave_out=("fold", f)) for f in range(5)]
     scored = boosting.fit(planted, models, frozenset({"code"})).score(planted, ["id", "fold", "label"]).toPandas()
