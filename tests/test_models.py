@@ -91,6 +91,30 @@ def test_sums_of_two_features_in_one_pass_equal_plain_sums():
         assert found[0, f, b].tolist() == [here.sum(), *slopes[here].sum(axis=0)]
 
 
+def test_only_the_smaller_of_two_siblings_is_summed():
+    rng = np.random.default_rng(6)
+    bins, slopes = rng.integers(0, boosting.BINS, (3000, 3)).astype(np.uint8), rng.integers(-9, 9, (3000, 2)).astype(float)
+    slopes[:, 1] = 1
+    is_code, features, tree, above = np.zeros(3, bool), np.arange(3), boosting.Tree(1), {}
+    for level in range(3):
+        node = tree.leaves(bins, is_code)
+        assert len(tree.summed()) == (1, 1, 2)[level]
+        assert level == 0 or np.isin(node, tree.summed()).sum() <= len(node) / 2
+        above = tree.open_sums(boosting.node_sums(bins, node, tree, slopes, features), above)
+        assert list(above) == tree.open == [[0], [1, 2], [3, 4, 5, 6]][level]
+        for n, sums in above.items():
+            here = boosting.node_sums(bins[node == n], np.zeros((node == n).sum(), int), boosting.Tree(1), slopes[node == n], features)
+            assert (sums == here[0]).all()
+        tree.extend(boosting.best_splits(np.stack(list(above.values())), features, is_code))
+
+
+def test_models_of_a_large_table_grow_in_groups_of_like_work():
+    small, large = boosting.Boosting(("a",), 10), boosting.Boosting(("a",), 30)
+    groups = boosting._groups([small, large, small, small], 2 * boosting.LEAST_TASKS)
+    assert sorted(map(sorted, groups)) == [[0, 2, 3], [1]]
+    assert boosting._groups([small, large], 1) == [[1, 0]]
+
+
 def test_planted_classes_are_learned_by_rows_never_seen(planted):
     models = [boosting.Boosting(tuple(FEATURES), 30, 0.2, leave_out=("fold", f)) for f in range(5)]
     scored = boosting.fit(planted, models, frozenset({"code"})).score(planted, ["id", "fold", "label"]).toPandas()
