@@ -18,6 +18,16 @@ from tests.conftest import assert_frames_equal
 from tests.test_edge_rows import table
 
 
+def test_characters_of_two_texts_never_differ_by_more_than_their_edits(spark):
+    texts = ["", "aab", "baa", "abcabc", "willow dining", "willowdining", "dining willow 2", "ร้านอาหาร", "mali", "malii"]
+    bits = spark.createDataFrame([(t,) for t in texts], "t string").withColumn("bits", ext._letter_bits(F.col("t")))
+    pairs = bits.crossJoin(bits.toDF("u", "other")).select("t", "u", F.levenshtein("t", "u").alias("edits"), F.bit_count(
+        F.col("bits").bitwiseAND(F.bitwise_not("other"))).alias("alone")).collect()
+    assert all(p["alone"] <= p["edits"] for p in pairs)
+    alone = {(p["t"], p["u"]): p["alone"] for p in pairs}
+    assert alone["aab", "baa"] == 0 and alone["willow dining", "mali"] > 4
+
+
 @pytest.mark.parametrize("threshold", [60.0, 85.0])
 def test_matches_equal_all_pairs_on_random_strings(spark, threshold):
     rng = random.Random(int(threshold))
