@@ -119,6 +119,12 @@ def test_booking_scan_prunes_columns_and_no_python_udf(spark, sf01):
     assert scan and "status" not in scan[0] and "payment_flags" not in scan[0]
 
 
+def test_master_sources_are_grouped_after_their_shuffle_only(spark, sf001):
+    plan = stages.master_table(spark, sf001, materialise=False)._jdf.queryExecution().executedPlan().toString()
+    after, before = plan.split("Union", 1)[0].split("Exchange hashpartitioning(restaurant_id", 1)
+    assert "SortAggregate" in after and "Aggregate" not in before
+
+
 @pytest.mark.parametrize("values", [
     [5.0], [2.0, 2.0, 2.0], [None, 1.0, None, 3.0], [0.0, -1.5, 7.25, 7.25, 1e12, -3.0, 0.0, 4.0],
     list(range(1, 1001)) + [None] * 10, [None, None],
